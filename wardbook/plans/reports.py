@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from wardbook.functions import sqltext as _sql
 from wardbook.functions.dates import parse_text_date, shift_months
 from wardbook.functions.text import display_name
 from wardbook.operators.keys import drop_redeliveries
@@ -362,3 +363,151 @@ def normalize_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_admissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The admission batch as given, text dates converted to dates."""
     return _tables(spark, base_dir).typed("admission")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# Independent restatements of the reports above over the raw batches
+# (DuckDB dialect, tables registered as views by name); tests compare them.
+
+_ICU_STAYS = f"""
+  SELECT a.ssn, s.admission_num
+  FROM {_sql.current('stay_in')} s
+  JOIN (SELECT DISTINCT room_num FROM {_sql.current('room_service')}
+        WHERE service = 'Intensive Care Unit') r ON r.room_num = s.room_num
+  JOIN {_sql.current('admission')} a ON a.admission_num = s.admission_num
+  WHERE a.ssn IS NOT NULL"""
+
+_CRITICAL = f"""
+  SELECT p.ssn, p.first_name, p.last_name, c.icu_count
+  FROM (SELECT ssn, count(*) AS icu_count FROM ({_ICU_STAYS}) GROUP BY ssn) c
+  JOIN {_sql.current('patient')} p ON p.ssn = c.ssn"""
+
+_LOAD = f"""
+  SELECT d.doctor_id, d.gender,
+         CASE WHEN e.n > 10 THEN 'Overloaded' ELSE 'Underloaded' END AS load
+  FROM (SELECT doctor_id, count(*) AS n FROM {_sql.current('examine')} GROUP BY doctor_id) e
+  JOIN {_sql.current('doctor')} d ON d.doctor_id = e.doctor_id"""
+
+OCCUPIED_ROOMS_SQL = f"SELECT room_num FROM {_sql.current('room')} WHERE occupied_flag = 1"
+
+DIRECT_REPORTS_SQL = f"""
+SELECT employee_id, first_name, last_name, salary FROM {_sql.current('employee')}
+WHERE supervisor_id = 6"""
+
+HEADCOUNT_BY_RANK_SQL = f"""
+SELECT l.employee_type, count(*) AS employee_count
+FROM {_sql.current('employee')} e
+JOIN (VALUES (0, 'Regular employees'), (1, 'Division managers'), (2, 'General managers'))
+     AS l(emp_rank, employee_type) ON l.emp_rank = e.emp_rank
+GROUP BY l.employee_type"""
+
+COMMON_EQUIPMENT_TYPES_SQL = f"""
+SELECT t.type_id, t.model, u.quantity
+FROM (SELECT type_id, count(*) AS quantity FROM {_sql.current('equipment')}
+      WHERE type_id IS NOT NULL GROUP BY type_id HAVING count(*) > 3) u
+JOIN {_sql.current('equipment_type')} t ON t.type_id = u.type_id"""
+
+TYPES_BOUGHT_IN_BOTH_YEARS_SQL = f"""
+SELECT type_id FROM {_sql.current('equipment')} WHERE purchase_year = 2010
+INTERSECT
+SELECT type_id FROM {_sql.current('equipment')} WHERE purchase_year = 2011"""
+
+WIDEST_ROOM_ACCESS_SQL = f"""
+WITH c AS (SELECT employee_id, count(*) AS room_count FROM {_sql.current('room_access')}
+           GROUP BY employee_id)
+SELECT employee_id, room_count FROM c WHERE room_count = (SELECT max(room_count) FROM c)"""
+
+ROOM_SERVICE_LIMIT_AUDIT_SQL = """
+SELECT room_num, count(*) AS service_count
+FROM (SELECT DISTINCT room_num, service FROM room_service
+      WHERE room_num IS NOT NULL AND service IS NOT NULL)
+GROUP BY room_num HAVING count(*) > 3"""
+
+DISPLAY_NAMES_SQL = f"""
+SELECT 'patient' AS person_table, ssn AS person_id,
+       coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS display_name
+FROM {_sql.current('patient')}
+UNION ALL
+SELECT 'doctor', doctor_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '')
+FROM {_sql.current('doctor')}
+UNION ALL
+SELECT 'employee', employee_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '')
+FROM {_sql.current('employee')}"""
+
+INSURANCE_BY_PATIENT_SQL = f"""
+SELECT ssn, sum(insurance_payment) AS total_insurance FROM {_sql.current('admission')}
+GROUP BY ssn"""
+
+ADMISSIONS_PER_PATIENT_SQL = f"""
+SELECT p.ssn, p.first_name, p.last_name, c.admission_count
+FROM (SELECT ssn, count(*) AS admission_count FROM {_sql.current('admission')}
+      WHERE ssn IS NOT NULL GROUP BY ssn) c
+JOIN {_sql.current('patient')} p ON p.ssn = c.ssn"""
+
+SCHEDULED_VISITS_SQL = f"""
+SELECT p.ssn, p.first_name, p.last_name, a.future_visit
+FROM {_sql.current('admission')} a JOIN {_sql.current('patient')} p ON p.ssn = a.ssn
+WHERE a.future_visit IS NOT NULL"""
+
+REPEAT_DOCTORS_ALL_PATIENTS_SQL = f"""
+SELECT a.ssn, e.doctor_id, count(*) AS admission_count
+FROM {_sql.current('examine')} e
+JOIN {_sql.current('admission')} a ON a.admission_num = e.admission_num
+WHERE a.ssn IS NOT NULL
+GROUP BY a.ssn, e.doctor_id HAVING count(*) > 2"""
+
+CRITICAL_CASES_SQL = _CRITICAL
+
+CRITICAL_CASES_BY_ADMISSION_SQL = f"""
+SELECT p.ssn, p.first_name, p.last_name, c.icu_admissions
+FROM (SELECT ssn, count(DISTINCT admission_num) AS icu_admissions FROM ({_ICU_STAYS})
+      GROUP BY ssn) c
+JOIN {_sql.current('patient')} p ON p.ssn = c.ssn"""
+
+FREQUENT_CRITICAL_CASES_SQL = f"""
+SELECT ssn, first_name, last_name FROM ({_CRITICAL}) WHERE icu_count > 4"""
+
+DOCTORS_LOAD_SQL = _LOAD
+
+DOCTORS_LOAD_WITH_IDLE_SQL = f"""
+SELECT d.doctor_id, d.gender, coalesce(e.n, 0) AS examinations,
+       CASE WHEN coalesce(e.n, 0) > 10 THEN 'Overloaded' ELSE 'Underloaded' END AS load
+FROM {_sql.current('doctor')} d
+LEFT JOIN (SELECT doctor_id, count(*) AS n FROM {_sql.current('examine')}
+           GROUP BY doctor_id) e ON e.doctor_id = d.doctor_id"""
+
+OVERLOADED_DOCTORS_SQL = f"""
+SELECT d.doctor_id, d.first_name, d.last_name
+FROM ({_LOAD}) l JOIN {_sql.current('doctor')} d ON d.doctor_id = l.doctor_id
+WHERE l.load = 'Overloaded' AND l.gender = 'F'"""
+
+CRITICAL_CASE_COMMENTS_SQL = f"""
+SELECT e.doctor_id, a.ssn, e.doctor_comment
+FROM {_sql.current('examine')} e
+JOIN {_sql.current('admission')} a ON a.admission_num = e.admission_num
+WHERE a.ssn IN (SELECT ssn FROM ({_CRITICAL}))
+  AND e.doctor_id IN (SELECT doctor_id FROM ({_LOAD}) WHERE load = 'Underloaded')"""
+
+PATIENT_HISTORY_SQL = f"""
+WITH adm AS (SELECT admission_num, ssn FROM {_sql.current('admission')} WHERE ssn IS NOT NULL)
+SELECT p.ssn, p.first_name, p.last_name,
+  coalesce((SELECT list(a.admission_num ORDER BY a.admission_num) FROM adm a
+            WHERE a.ssn = p.ssn), []) AS admission_nums,
+  coalesce((SELECT list(DISTINCT e.doctor_id ORDER BY e.doctor_id)
+            FROM {_sql.current('examine')} e JOIN adm a ON a.admission_num = e.admission_num
+            WHERE a.ssn = p.ssn), []) AS doctor_ids,
+  (SELECT count(*) FROM {_sql.current('stay_in')} s JOIN adm a ON a.admission_num = s.admission_num
+   WHERE a.ssn = p.ssn) AS stay_count
+FROM {_sql.current('patient')} p"""
+
+SHIFT_MONTHS_SQL = f"""
+SELECT seq, start_date, {_sql.shift_months('start_date', 3)} AS shifted
+FROM (SELECT DISTINCT seq, {_sql.text_date('start_date')} AS start_date FROM stay_in)
+WHERE start_date IS NOT NULL"""
+
+NORMALIZE_DATES_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS raw, "
+    f"{_sql.text_date(c)} AS value FROM {t} WHERE {c} IS NOT NULL"
+    for t, cols in DATE_COLUMNS for c in cols)
+
+SCAN_ADMISSIONS_SQL = f"SELECT {_sql.typed('admission')} FROM admission"
