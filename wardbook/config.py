@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Text dates rely on the strict java.time parser (31-FEB-18 is invalid).
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
 }
 
 

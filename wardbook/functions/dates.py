@@ -5,8 +5,10 @@ Insert batches give dates as ``DD-MON-YY`` or ``D-MON-YY`` text (``03-JAN-18``,
 means 19YY, from 00 to 49 it means 20YY. Empty, malformed (``2019-04-11``,
 ``12/03/2017``) or impossible (``31-FEB-18``) texts give NULL.
 
-Parsing is a regular expression plus ``make_date`` on validated parts, so it
-stays inside whole-stage codegen and never raises under ANSI mode.
+Parsing is one ``rlike`` guard on the exact shape plus ``try_to_date`` with
+pattern ``d-MMM-yy`` (case-insensitive month, one- or two-digit day, strict
+calendar check), then a century pivot. It stays inside whole-stage codegen
+and never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -14,40 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Month abbreviations in calendar order; position + 1 is the month number.
-MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
-
 # Two-digit years at or above this value belong to the 1900s.
 CENTURY_PIVOT = 50
 
-_TEXT_DATE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
-
-
-def _month_number(abbrev: Column) -> Column:
-    upper = F.upper(abbrev)
-    expr = None
-    for number, name in enumerate(MONTHS, start=1):
-        expr = (F.when(upper == name, F.lit(number)) if expr is None
-                else expr.when(upper == name, F.lit(number)))
-    return expr
+_TEXT_DATE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
 
 
 def parse_text_date(text: Column | str) -> Column:
     """Parse a ``D-MON-YY`` / ``DD-MON-YY`` text column into a DateType column."""
     text = F.col(text) if isinstance(text, str) else text
-    matched = text.rlike(_TEXT_DATE)
-    day = F.when(matched, F.regexp_extract(text, _TEXT_DATE, 1)).cast("int")
-    month = _month_number(F.regexp_extract(text, _TEXT_DATE, 2))
-    yy = F.when(matched, F.regexp_extract(text, _TEXT_DATE, 3)).cast("int")
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    first_of_month = F.make_date(year, month, F.lit(1))
-    valid = (
-        matched
-        & month.isNotNull()
-        & (day >= 1)
-        & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    )
-    return F.when(valid, F.date_add(first_of_month, day - 1))
+    parsed = F.try_to_date(text, "d-MMM-yy")
+    # The pattern reads YY as 20YY; YY from the pivot up means 19YY.
+    pivoted = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT,
+                     F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(text.rlike(_TEXT_DATE), pivoted)
 
 
 def is_bad_date_text(text: Column | str) -> Column:
