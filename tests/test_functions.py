@@ -89,3 +89,14 @@ def test_insurance_share_is_exact_decimal(spark):
     assert str(out.schema["i"].dataType) == "DecimalType(20,4)"
     assert [r.i for r in out.collect()] == [Decimal("70.0000"), Decimal("2019.8010"), None,
                                             Decimal("69999999999.9930")]
+
+
+def test_published_views_answer_sql(spark, sf_small):
+    from wardbook.plans import reports, views
+
+    got = views.frequent_critical_cases_sql(spark, sf_small).collect()
+    want = reports.frequent_critical_cases(spark, sf_small).collect()
+    assert sorted(got) == sorted(want) and want
+    got = views.overloaded_doctors_sql(spark, sf_small).collect()
+    want = reports.overloaded_doctors(spark, sf_small).collect()
+    assert sorted(got) == sorted(want) and want
