@@ -73,10 +73,11 @@ def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
     Text-date key parts are compared as parsed dates (unparseable = NULL).
     Duplicates are found by a partially aggregated min/max of ``seq`` per
     key and a semi-join back, so a hot key never lands in one task whole.
+    Re-delivered copies share their ``seq`` and so never count as sharing.
     """
     key_cols = [parse_text_date(c).alias(c) if c in spec.date_columns else F.col(c)
                 for c in spec.key]
-    keyed = df.select("seq", *key_cols).distinct()
+    keyed = df.select("seq", *key_cols)
     has_null = None
     for c in spec.key:
         cond = F.col(c).isNull()
@@ -91,3 +92,32 @@ def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
                     .select("seq", F.lit("duplicate_key").alias("rule")))
     return (null_rows.unionByName(dup_rows).distinct()
             .select(F.lit(spec.name).alias("table_name"), "seq", "rule"))
+
+
+def row_rule_labels(spec: TableSpec) -> list[Column]:
+    """``(rule, column_name)`` structs (or NULL) for the row-local audits."""
+    labelled = []
+    for c in spec.required:
+        labelled.append(F.when(is_missing(c), F.struct(F.lit("not_null").alias("rule"),
+                                                       F.lit(c).alias("column_name"))))
+    for column, allowed in spec.domains:
+        value = F.col(column)
+        present = value.isNotNull() & (value.cast("string") != "")
+        labelled.append(F.when(present & ~value.isin(*allowed),
+                               F.struct(F.lit("domain").alias("rule"),
+                                        F.lit(column).alias("column_name"))))
+    for c, n in spec.limits:
+        labelled.append(F.when(too_long(c, n), F.struct(F.lit("type").alias("rule"),
+                                                         F.lit(c).alias("column_name"))))
+    for c in spec.date_columns:
+        labelled.append(F.when(is_bad_date_text(c), F.struct(F.lit("type").alias("rule"),
+                                                             F.lit(c).alias("column_name"))))
+    return labelled
+
+
+def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """All row-local violations of a table in one pass: table_name, seq, rule, column_name."""
+    labels = F.array_compact(F.array(*row_rule_labels(spec)))
+    return (df.select("seq", F.explode(labels).alias("v"))
+              .select(F.lit(spec.name).alias("table_name"), "seq", "v.rule", "v.column_name")
+              .distinct())

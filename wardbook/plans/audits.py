@@ -61,16 +61,20 @@ def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violations and distinct affected rows per table and rule."""
+    """Violations and distinct affected rows per table and rule.
+
+    The row-local rules (not NULL, domain, type) of a table are evaluated in
+    one pass over it; keys and references add one plan each.
+    """
+    t = HospitalTables(spark, base_dir)
+    row_rules = _union([checks.row_rule_violations(t.batch(n), TABLES[n])
+                        for n in AUDITED_TABLES]).select("table_name", "seq", "rule")
     labelled = [
         check_primary_keys(spark, base_dir).select("table_name", "seq",
                                                    F.lit("primary_key").alias("rule")),
         check_foreign_keys(spark, base_dir).select("table_name", "seq",
                                                    F.lit("foreign_key").alias("rule")),
-        check_not_null(spark, base_dir).select("table_name", "seq",
-                                               F.lit("not_null").alias("rule")),
-        check_domains(spark, base_dir).select("table_name", "seq", F.lit("domain").alias("rule")),
-        check_types(spark, base_dir).select("table_name", "seq", F.lit("type").alias("rule")),
+        row_rules,
     ]
     return (_union(labelled).groupBy("table_name", "rule")
             .agg(F.count(F.lit(1)).alias("violations"),

@@ -32,7 +32,7 @@ def approx_doctor_load_quantiles(spark: SparkSession, base_dir: str,
                                  quantiles: tuple[float, ...] = QUANTILES,
                                  accuracy: int = 10000) -> DataFrame:
     """Quantiles of examinations per doctor, one row per quantile."""
-    counts = (HospitalTables(spark, base_dir).current("examine")
+    counts = (HospitalTables(spark, base_dir).current_keys("examine")
               .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n")))
     est = counts.agg(F.percentile_approx("n", list(quantiles), accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"),
@@ -44,7 +44,7 @@ def approx_doctor_load_quantiles(spark: SparkSession, base_dir: str,
 
 def approx_busiest_rooms(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Rooms holding more than ``share`` of all stays, with their stay counts."""
-    stays = HospitalTables(spark, base_dir).current("stay_in")
+    stays = HospitalTables(spark, base_dir).current_keys("stay_in")
     per_room = stays.groupBy("room_num").agg(F.count(F.lit(1)).alias("stays"))
     total = per_room.agg(F.sum("stays").alias("_total"))
     # One-row total joined on a constant key: a single-row broadcast.

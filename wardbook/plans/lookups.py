@@ -46,7 +46,7 @@ def admission_stays(spark: SparkSession, base_dir: str, keys: DataFrame) -> Data
 
 def admission_doctors(spark: SparkSession, base_dir: str, keys: DataFrame) -> DataFrame:
     """Distinct doctors who examined each key admission."""
-    exams = HospitalTables(spark, base_dir).current("examine")
+    exams = HospitalTables(spark, base_dir).current_keys("examine")
     return (_keyed(exams, keys, "admission_num")
             .select("admission_num", "doctor_id").distinct())
 

@@ -93,7 +93,7 @@ def types_bought_in_both_years(spark: SparkSession, base_dir: str,
 
 def widest_room_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """Employees with access to the most rooms, all ties kept."""
-    access = _tables(spark, base_dir).current("room_access")
+    access = _tables(spark, base_dir).current_keys("room_access")
     counts = access.groupBy("employee_id").agg(F.count(F.lit(1)).alias("room_count"))
     top = counts.agg(F.max("room_count").alias("room_count"))
     return counts.join(top, "room_count").select("employee_id", "room_count")
@@ -159,7 +159,7 @@ def repeat_doctors_all_patients(spark: SparkSession, base_dir: str,
     """(ssn, doctor) pairs where the doctor examined the patient in more than
     ``more_than`` distinct admissions."""
     t = _tables(spark, base_dir)
-    exams = t.current("examine").select("doctor_id", "admission_num")
+    exams = t.current_keys("examine")
     adm = t.current("admission").where(F.col("ssn").isNotNull()).select("admission_num", "ssn")
     return (exams.join(adm, "admission_num")
                  .groupBy("ssn", "doctor_id")
@@ -173,7 +173,7 @@ def repeat_doctors(spark: SparkSession, base_dir: str, ssn: int,
     t = _tables(spark, base_dir)
     adm = (t.current("admission").where(F.col("ssn") == F.lit(ssn))
             .select("admission_num"))
-    exams = t.current("examine").select("doctor_id", "admission_num")
+    exams = t.current_keys("examine")
     return (exams.join(adm, "admission_num")
                  .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") > more_than).select("doctor_id"))
@@ -191,10 +191,10 @@ def patient_history(spark: SparkSession, base_dir: str) -> DataFrame:
     adm = t.current("admission").where(F.col("ssn").isNotNull()).select("admission_num", "ssn")
     admissions = adm.groupBy("ssn").agg(
         F.sort_array(F.collect_list("admission_num")).alias("admission_nums"))
-    doctors = (t.current("examine").select("doctor_id", "admission_num")
+    doctors = (t.current_keys("examine")
                .join(adm, "admission_num").select("ssn", "doctor_id").distinct()
                .groupBy("ssn").agg(F.sort_array(F.collect_list("doctor_id")).alias("doctor_ids")))
-    stays = (t.current("stay_in").select("admission_num").join(adm, "admission_num")
+    stays = (t.current_keys("stay_in").select("admission_num").join(adm, "admission_num")
              .groupBy("ssn").agg(F.count(F.lit(1)).alias("stay_count")))
     empty = F.array().cast("array<bigint>")
     return (patients.join(admissions, "ssn", "left")
@@ -209,7 +209,7 @@ def patient_history(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- intensive care ---------------------------------------------------------
 
 def _rooms_with_service(t: HospitalTables, service: str | None) -> DataFrame:
-    rs = t.current("room_service")
+    rs = t.current_keys("room_service")
     if service is not None:
         rs = rs.where(F.col("service") == F.lit(service))
     return rs.select("room_num").distinct()
@@ -221,7 +221,7 @@ def critical_stays(t: HospitalTables, service: str = ICU_SERVICE) -> DataFrame:
     The service filter shrinks room_service to a handful of rooms before the
     semi-join, so the hot ward room drops out of the stay side early.
     """
-    stays = t.current("stay_in").select("admission_num", "room_num")
+    stays = t.current_keys("stay_in").select("admission_num", "room_num")
     rooms = _rooms_with_service(t, service)
     adm = t.current("admission").where(F.col("ssn").isNotNull()).select("admission_num", "ssn")
     return stays.join(rooms, "room_num", "left_semi").join(adm, "admission_num")
@@ -274,7 +274,7 @@ def doctors_load(spark: SparkSession, base_dir: str, more_than: int = 10,
     Doctors without examinations are absent. Published as ``doctors_load``.
     """
     t = _tables(spark, base_dir)
-    counts = t.current("examine").groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = t.current_keys("examine").groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n"))
     doctors = t.current("doctor").select("doctor_id", "gender")
     result = counts.join(doctors, "doctor_id").select(
         "doctor_id", "gender", _load_label(F.col("n"), more_than).alias("load"))
@@ -286,7 +286,7 @@ def doctors_load(spark: SparkSession, base_dir: str, more_than: int = 10,
 def doctors_load_with_idle(spark: SparkSession, base_dir: str, more_than: int = 10) -> DataFrame:
     """Load label for every doctor; doctors without examinations are Underloaded."""
     t = _tables(spark, base_dir)
-    counts = t.current("examine").groupBy("doctor_id").agg(
+    counts = t.current_keys("examine").groupBy("doctor_id").agg(
         F.count(F.lit(1)).alias("examinations"))
     doctors = t.current("doctor").select("doctor_id", "gender")
     exams = F.coalesce(F.col("examinations"), F.lit(0).cast("bigint"))

@@ -220,3 +220,17 @@ class HospitalTables:
 
         spec = TABLES[table]
         return first_per_key(self.typed(table), list(spec.key))
+
+    def current_keys(self, table: str) -> DataFrame:
+        """Just the distinct primary keys of ``current(table)``.
+
+        The same rows as ``current(table).select(*key)``, computed as a
+        partially aggregated hash ``distinct`` instead of a sorted window.
+        """
+        spec = TABLES[table]
+        keys = self.typed(table).select(*spec.key)
+        not_null = None
+        for k in spec.key:
+            cond = F.col(k).isNotNull()
+            not_null = cond if not_null is None else not_null & cond
+        return keys.where(not_null).distinct()
