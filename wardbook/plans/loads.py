@@ -23,6 +23,7 @@ storage, which also cuts the lineage between jobs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -262,8 +263,10 @@ def decisions(decided: DataFrame, table: str) -> DataFrame:
 class Loader:
     """Runs load jobs in dependency order into one output folder.
 
-    Each job's results are written once and read back; children consume
-    their parents' stored tables from storage.
+    Each job writes its stored and quarantine tables once; children consume
+    their parents' stored tables read back from storage. The decision of
+    every row is the union of the two: stored rows are accepted, quarantined
+    rows carry their rule and error code.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None):
@@ -279,17 +282,20 @@ class Loader:
         self.run(table)
         return self.spark.read.parquet(self.path(table, "stored"))
 
-    def decided(self, table: str) -> DataFrame:
-        self.run(table)
-        return self.spark.read.parquet(self.path(table, "decided"))
-
-    def decisions(self, table: str) -> DataFrame:
-        return decisions(self.decided(table), table)
-
     def quarantine(self, table: str) -> DataFrame:
         self.run(table)
         return self.spark.read.parquet(self.path(table, "quarantine"))
 
+    def decisions(self, table: str) -> DataFrame:
+        """seq, the key, accepted, rule, error_code for every distinct row."""
+        keys = DECISION_KEYS[table]
+        accepted = self.stored(table).select(
+            "seq", *keys, F.lit(True).alias("accepted"),
+            F.lit(None).cast("string").alias("rule"),
+            F.lit(None).cast("bigint").alias("error_code"))
+        rejected = decisions(self.quarantine(table).withColumn("accepted", F.lit(False)), table)
+        return accepted.unionByName(rejected)
+
     def run(self, table: str) -> None:
         if table in self._done:
             return
@@ -297,12 +303,12 @@ class Loader:
         for _, parent in PARENTS.get(table, ()):
             parents[parent] = self.stored(parent)
         batch = read_batch(self.spark, self.base_dir, table)
-        decide(batch, table, parents).write.mode("errorifexists").parquet(
-            self.path(table, "decided"))
-        decided = self.spark.read.parquet(self.path(table, "decided"))
-        stored_rows(decided, table).write.parquet(self.path(table, "stored"))
+        decided = decide(batch, table, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        stored_rows(decided, table).write.mode("errorifexists").parquet(
+            self.path(table, "stored"))
         (decided.where(~F.col("accepted")).drop("accepted")
-         .write.parquet(self.path(table, "quarantine")))
+         .write.mode("errorifexists").parquet(self.path(table, "quarantine")))
+        decided.unpersist()
         self._done.add(table)
 
     def run_all(self) -> None:
@@ -321,7 +327,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str, out_dir: str | None =
     loader = Loader(spark, base_dir, out_dir)
     frames = []
     for table in LOAD_ORDER:
-        frames.append(loader.decided(table).where(~F.col("accepted"))
+        frames.append(loader.quarantine(table)
                       .select(F.lit(table).alias("table_name"), "rule", "error_code", "seq"))
     out = frames[0]
     for f in frames[1:]:
