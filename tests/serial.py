@@ -91,3 +91,92 @@ def serial_payments(totals, changes):
         old = state[a][0]
         state[a] = [c["total_payment"], None if old is None else old * 7 / 10, state[a][2] + 1]
     return {a: tuple(v) for a, v in state.items()}
+
+
+MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+
+
+def parse_date(text):
+    """The text-date rule: D-MON-YY / DD-MON-YY, YY >= 50 is 19YY, else NULL."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})", text)
+    if not m or m.group(2).upper() not in MONTHS:
+        return None
+    yy = int(m.group(3))
+    try:
+        return dt.date(1900 + yy if yy >= 50 else 2000 + yy,
+                       MONTHS.index(m.group(2).upper()) + 1, int(m.group(1)))
+    except ValueError:
+        return None
+
+
+def _bad_date(v):
+    return v is not None and parse_date(v) is None
+
+
+# Per table: required columns, byte limits, date columns, references, key.
+LOAD_RULES = {
+    "patient": (("ssn", "first_name", "last_name"),
+                {"first_name": 20, "last_name": 20, "address": 20}, (), (), ("ssn",)),
+    "doctor": (("doctor_id", "gender", "first_name", "last_name"),
+               {"specialty": 20, "first_name": 20, "last_name": 20}, (), (), ("doctor_id",)),
+    "room": (("room_num", "occupied_flag"), {}, (), (), ("room_num",)),
+    "equipment_type": (("type_id", "model"),
+                       {"description": 200, "model": 20, "instructions": 1000}, (), (),
+                       ("type_id",)),
+    "admission": (("admission_num", "admission_date"), {},
+                  ("admission_date", "leave_date", "future_visit"), (("ssn", "patient"),),
+                  ("admission_num",)),
+    "room_access": (("room_num", "employee_id"), {}, (),
+                    (("room_num", "room"), ("employee_id", "employee")),
+                    ("room_num", "employee_id")),
+    "equipment": (("serial_num", "purchase_year"), {"serial_num": 20}, ("last_inspection",),
+                  (("type_id", "equipment_type"), ("room_num", "room")), ("serial_num",)),
+    "stay_in": (("admission_num", "room_num", "start_date"), {}, ("start_date", "end_date"),
+                (("admission_num", "admission"), ("room_num", "room")),
+                ("admission_num", "room_num", "start_date")),
+    "examine": (("doctor_id", "admission_num"), {"doctor_comment": 255}, (),
+                (("doctor_id", "doctor"), ("admission_num", "admission")),
+                ("doctor_id", "admission_num")),
+}
+
+PARENT_KEY = {"patient": "ssn", "doctor": "doctor_id", "room": "room_num",
+              "equipment_type": "type_id", "admission": "admission_num",
+              "employee": "employee_id"}
+
+
+def serial_load(table, rows, parents):
+    """seq -> (rule, error_code), and the accepted rows, inserting one at a time.
+
+    ``parents``: table -> set of accepted parent keys.
+    """
+    required, limits, dates, refs, key = LOAD_RULES[table]
+    accepted_keys: set = set()
+    out, accepted = {}, []
+    for r in _distinct(rows):
+        k = tuple(parse_date(r[c]) if c in dates else r[c] for c in key)
+        if any(r[c] is None for c in required):
+            res = ("not_null", None)
+        elif table in ("doctor", "room") and (
+                (table == "doctor" and r["gender"] not in ("M", "F"))
+                or (table == "room" and r["occupied_flag"] not in (0, 1))):
+            res = ("domain", None)
+        elif any(_too_long(r[c], n) for c, n in limits.items()) or any(
+                _bad_date(r[c]) for c in dates):
+            res = ("type", None)
+        elif table == "equipment" and r["type_id"] == 2930 and r["purchase_year"] <= 2005:
+            res = ("equipment_age", -20001)
+        elif any(r[c] is not None and r[c] not in parents[p] for c, p in refs):
+            res = ("foreign_key", None)
+        elif k in accepted_keys:
+            res = ("primary_key", None)
+        else:
+            accepted_keys.add(k)
+            accepted.append(r)
+            res = (None, None)
+        out[r["seq"]] = res
+    return out, accepted
