@@ -178,3 +178,32 @@ def test_equipment_age_rule(spark):
                             parents={"equipment_type": types, "room": rooms}))
     assert got == {1: ("equipment_age", -20001), 2: (None, None), 3: (None, None),
                    4: ("not_null", None)}
+
+
+def serial_slots(rows, limit=3):
+    """The three-services rule alone: ignore NULLs, skip accepted pairs."""
+    pairs, per_room, out = set(), {}, {}
+    for r in sorted({r[-1]: r for r in rows}.values(), key=lambda r: r[-1]):
+        room, service, seq = r
+        if room is None or service is None or (room, service) in pairs:
+            continue
+        if per_room.get(room, 0) >= limit:
+            out[seq] = (False, -20000)
+        else:
+            pairs.add((room, service))
+            per_room[room] = per_room.get(room, 0) + 1
+            out[seq] = (True, None)
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_room_service_slots_alone(spark, seed):
+    from wardbook.plans.rules import room_service_slots
+
+    rnd = random.Random(seed)
+    rows = [_svc(seq, rnd.choice([1, 2, 3, None]), rnd.choice(["A", "B", "C", "D", "E", None]))
+            for seq in rnd.sample(range(1, 300), 50)]
+    df = spark.createDataFrame(rows, TABLES["room_service"].schema)
+    got = {r.seq: (r.accepted, r.error_code)
+           for r in room_service_slots(df.select("seq", "room_num", "service")).collect()}
+    assert got == serial_slots(rows)

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.conftest import as_multiset, duck_for
-from wardbook.plans import reports
+from wardbook.plans import audits, reports
 
 CASES = {
     "occupied_rooms": (reports.occupied_rooms, reports.OCCUPIED_ROOMS_SQL),
@@ -46,6 +46,12 @@ CASES = {
     "shift_months": (reports.shift_stay_months, reports.SHIFT_MONTHS_SQL),
     "normalize_dates": (reports.normalize_dates, reports.NORMALIZE_DATES_SQL),
     "scan_admissions": (reports.scan_admissions, reports.SCAN_ADMISSIONS_SQL),
+    "check_not_null": (audits.check_not_null, audits.CHECK_NOT_NULL_SQL),
+    "check_types": (audits.check_types, audits.CHECK_TYPES_SQL),
+    "check_domains": (audits.check_domains, audits.CHECK_DOMAINS_SQL),
+    "check_foreign_keys": (audits.check_foreign_keys, audits.CHECK_FOREIGN_KEYS_SQL),
+    "check_primary_keys": (audits.check_primary_keys, audits.CHECK_PRIMARY_KEYS_SQL),
+    "audit_all_tables": (audits.audit_all_tables, audits.AUDIT_ALL_TABLES_SQL),
 }
 
 

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions import sqltext
 from wardbook.operators import checks
 from wardbook.sources.tables import AUDITED_TABLES, TABLES, HospitalTables
 
@@ -79,3 +80,61 @@ def audit_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return (_union(labelled).groupBy("table_name", "rule")
             .agg(F.count(F.lit(1)).alias("violations"),
                  F.count_distinct("seq").alias("rows_affected")))
+
+
+# --- reference SQL ---------------------------------------------------------------
+# The audits restated over the raw batches (DuckDB dialect); tests compare them.
+
+def _sql_union(parts: list[str]) -> str:
+    return "\nUNION\n".join(parts)
+
+
+CHECK_NOT_NULL_SQL = _sql_union([
+    f"SELECT '{n}' AS table_name, seq, '{c}' AS column_name FROM {n} "
+    f"WHERE {c} IS NULL OR CAST({c} AS VARCHAR) = ''"
+    for n in AUDITED_TABLES for c in TABLES[n].required])
+
+CHECK_TYPES_SQL = _sql_union(
+    [f"SELECT '{n}' AS table_name, seq, '{c}' AS column_name FROM {n} "
+     f"WHERE octet_length(encode({c})) > {limit}"
+     for n in AUDITED_TABLES for c, limit in TABLES[n].limits]
+    + [f"SELECT '{n}', seq, '{c}' FROM {n} "
+       f"WHERE {c} IS NOT NULL AND {c} <> '' AND {sqltext.text_date(c)} IS NULL"
+       for n in AUDITED_TABLES for c in TABLES[n].date_columns])
+
+CHECK_DOMAINS_SQL = """
+SELECT 'doctor' AS table_name, seq, 'gender' AS column_name FROM doctor
+WHERE gender IS NOT NULL AND gender <> '' AND gender NOT IN ('M', 'F')
+UNION
+SELECT 'room', seq, 'occupied_flag' FROM room
+WHERE occupied_flag IS NOT NULL AND occupied_flag NOT IN (0, 1)"""
+
+CHECK_FOREIGN_KEYS_SQL = _sql_union([
+    f"SELECT '{n}' AS table_name, seq, '{r.column}' AS column_name FROM {n} "
+    f"WHERE {r.column} IS NOT NULL AND {r.column} NOT IN "
+    f"(SELECT {r.parent_key} FROM {r.parent} WHERE {r.parent_key} IS NOT NULL)"
+    for n in AUDITED_TABLES for r in TABLES[n].references])
+
+
+def _primary_key_sql(name: str) -> str:
+    spec = TABLES[name]
+    keys = [f"{sqltext.text_date(c)} AS {c}" if c in spec.date_columns else c for c in spec.key]
+    any_null = " OR ".join(f"{c} IS NULL" for c in spec.key)
+    cols = ", ".join(spec.key)
+    return (f"SELECT '{name}' AS table_name, seq, CASE WHEN {any_null} THEN 'null_key' "
+            f"ELSE 'duplicate_key' END AS rule FROM (SELECT DISTINCT seq, {', '.join(keys)} "
+            f"FROM {name}) k WHERE {any_null} OR ({cols}) IN (SELECT ({cols}) FROM "
+            f"(SELECT DISTINCT seq, {', '.join(keys)} FROM {name}) WHERE NOT ({any_null}) "
+            f"GROUP BY {cols} HAVING count(DISTINCT seq) > 1)")
+
+
+CHECK_PRIMARY_KEYS_SQL = _sql_union([_primary_key_sql(n) for n in AUDITED_TABLES])
+
+AUDIT_ALL_TABLES_SQL = f"""
+SELECT table_name, rule, count(*) AS violations, count(DISTINCT seq) AS rows_affected FROM (
+  SELECT table_name, seq, 'primary_key' AS rule FROM ({CHECK_PRIMARY_KEYS_SQL})
+  UNION ALL SELECT table_name, seq, 'foreign_key' FROM ({CHECK_FOREIGN_KEYS_SQL})
+  UNION ALL SELECT table_name, seq, 'not_null' FROM ({CHECK_NOT_NULL_SQL})
+  UNION ALL SELECT table_name, seq, 'domain' FROM ({CHECK_DOMAINS_SQL})
+  UNION ALL SELECT table_name, seq, 'type' FROM ({CHECK_TYPES_SQL}))
+GROUP BY table_name, rule"""
