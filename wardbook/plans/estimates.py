@@ -5,7 +5,7 @@
 * quantiles of examinations per doctor: exact per-doctor counts (a partial
   aggregate), then ``percentile_approx`` with a rank error far below 1%.
 * busiest rooms: per-room counts combined map-side; the share threshold is
-  applied against the total computed in the same aggregation stage. The
+  applied against their total, a scalar subquery over those counts. The
   number of rooms is bounded, so the counts are exact at any data size.
 """
 
@@ -46,9 +46,7 @@ def approx_busiest_rooms(spark: SparkSession, base_dir: str, share: float = 0.01
     """Rooms holding more than ``share`` of all stays, with their stay counts."""
     stays = HospitalTables(spark, base_dir).current_keys("stay_in")
     per_room = stays.groupBy("room_num").agg(F.count(F.lit(1)).alias("stays"))
-    total = per_room.agg(F.sum("stays").alias("_total"))
-    # One-row total joined on a constant key: a single-row broadcast.
-    return (per_room.withColumn("_k", F.lit(1))
-                    .join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-                    .where(F.col("stays") > F.col("_total") * share)
+    # The total is a scalar subquery over the same per-room counts.
+    total = per_room.agg(F.sum("stays")).scalar()
+    return (per_room.where(F.col("stays") > total * F.lit(share))
                     .select("room_num", F.col("stays").cast("double").alias("stays")))
