@@ -26,8 +26,12 @@ def _distinct(rows):
     return sorted(out, key=lambda r: r["seq"])
 
 
-def serial_employees(rows):
-    """seq -> (rule, error_code); rule None when accepted."""
+def serial_employees(rows, rules=True):
+    """seq -> (rule, error_code); rule None when accepted.
+
+    Without ``rules`` only the reference to an earlier accepted supervisor
+    is checked, not the ranks.
+    """
     accepted: dict = {}
     out = {}
     for r in _distinct(rows):
@@ -38,13 +42,13 @@ def serial_employees(rows):
         elif (_too_long(r["first_name"], 20) or _too_long(r["last_name"], 20)
               or _too_long(r["job_title"], 30)):
             res = ("type", None)
-        elif rank < 2 and sup is None:
+        elif rules and rank < 2 and sup is None:
             res = ("supervisor_required", -20056)
         elif sup is not None and sup not in accepted:
             res = ("unknown_supervisor", None)
-        elif rank == 0 and accepted[sup] != 1:
+        elif rules and rank == 0 and accepted[sup] != 1:
             res = ("supervisor_rank", -20057)
-        elif rank == 1 and accepted[sup] != 2:
+        elif rules and rank == 1 and accepted[sup] != 2:
             res = ("supervisor_rank", -20058)
         elif r["employee_id"] in accepted:
             res = ("primary_key", None)
@@ -56,6 +60,7 @@ def serial_employees(rows):
 
 
 def serial_room_services(rows, rooms, limit=3):
+    """``limit`` None applies no per-room limit."""
     """seq -> (rule, error_code) for room services against accepted ``rooms``."""
     pairs: set = set()
     per_room: dict = {}
@@ -70,7 +75,7 @@ def serial_room_services(rows, rooms, limit=3):
             res = ("foreign_key", None)
         elif (room, service) in pairs:
             res = ("primary_key", None)
-        elif per_room.get(room, 0) >= limit:
+        elif limit is not None and per_room.get(room, 0) >= limit:
             res = ("room_service_limit", -20000)
         else:
             pairs.add((room, service))
@@ -149,7 +154,7 @@ PARENT_KEY = {"patient": "ssn", "doctor": "doctor_id", "room": "room_num",
               "employee": "employee_id"}
 
 
-def serial_load(table, rows, parents):
+def serial_load(table, rows, parents, rules=True):
     """seq -> (rule, error_code), and the accepted rows, inserting one at a time.
 
     ``parents``: table -> set of accepted parent keys.
@@ -168,7 +173,8 @@ def serial_load(table, rows, parents):
         elif any(_too_long(r[c], n) for c, n in limits.items()) or any(
                 _bad_date(r[c]) for c in dates):
             res = ("type", None)
-        elif table == "equipment" and r["type_id"] == 2930 and r["purchase_year"] <= 2005:
+        elif (rules and table == "equipment" and r["type_id"] == 2930
+              and r["purchase_year"] <= 2005):
             res = ("equipment_age", -20001)
         elif any(r[c] is not None and r[c] not in parents[p] for c, p in refs):
             res = ("foreign_key", None)

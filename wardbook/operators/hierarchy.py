@@ -38,22 +38,25 @@ def _cut(df: DataFrame) -> DataFrame:
 
 # --- insert-time supervisor rules ----------------------------------------------
 
-def judge_supervisors(candidates: DataFrame, accepted: DataFrame) -> DataFrame:
+def judge_supervisors(candidates: DataFrame, accepted: DataFrame,
+                      rank_rules: bool = True) -> DataFrame:
     """Add ``_fail`` (rule, error_code) from the supervisor lookup.
 
     ``candidates``: seq, employee_id, emp_rank, supervisor_id.
     ``accepted``: employee_id, seq, emp_rank of accepted rows (one per id).
+    Without ``rank_rules`` only the reference itself is checked.
     """
     sup = accepted.select(F.col("employee_id").alias("supervisor_id"),
                           F.col("seq").alias("_sup_seq"), F.col("emp_rank").alias("_sup_rank"))
     j = candidates.join(sup, "supervisor_id", "left")
-    fail = first_failure([
-        Rule("unknown_supervisor", F.col("supervisor_id").isNotNull()
-             & (F.col("_sup_seq").isNull() | (F.col("_sup_seq") >= F.col("seq")))),
-        Rule("supervisor_rank", (F.col("emp_rank") == 0) & (F.col("_sup_rank") != 1), -20057),
-        Rule("supervisor_rank", (F.col("emp_rank") == 1) & (F.col("_sup_rank") != 2), -20058),
-    ])
-    return j.withColumn("_fail", fail).drop("_sup_seq", "_sup_rank")
+    rules = [Rule("unknown_supervisor", F.col("supervisor_id").isNotNull()
+                  & (F.col("_sup_seq").isNull() | (F.col("_sup_seq") >= F.col("seq"))))]
+    if rank_rules:
+        rules += [
+            Rule("supervisor_rank", (F.col("emp_rank") == 0) & (F.col("_sup_rank") != 1), -20057),
+            Rule("supervisor_rank", (F.col("emp_rank") == 1) & (F.col("_sup_rank") != 2), -20058),
+        ]
+    return j.withColumn("_fail", first_failure(rules)).drop("_sup_seq", "_sup_rank")
 
 
 def _accepted_in_round(judged: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -65,7 +68,7 @@ def _accepted_in_round(judged: DataFrame, existing: DataFrame | None) -> DataFra
 
 
 def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None = None,
-                            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                            max_rounds: int = MAX_ROUNDS, rank_rules: bool = True) -> DataFrame:
     """Judge employee rows under the supervisor rules, in arrival order.
 
     ``candidates``: seq, employee_id, emp_rank, supervisor_id; rows that
@@ -83,13 +86,13 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
             else spark.createDataFrame([], schema))
     accepted = spark.createDataFrame([], schema)
     for _ in range(max_rounds):
-        judged = judge_supervisors(candidates, base.unionByName(accepted))
+        judged = judge_supervisors(candidates, base.unionByName(accepted), rank_rules)
         new_accepted = _cut(_accepted_in_round(judged, existing))
         changed = (new_accepted.exceptAll(accepted).limit(1).count()
                    + accepted.exceptAll(new_accepted).limit(1).count())
         accepted = new_accepted
         if changed == 0:
-            final = judge_supervisors(candidates, base.unionByName(accepted))
+            final = judge_supervisors(candidates, base.unionByName(accepted), rank_rules)
             won = accepted.select("seq", F.lit(True).alias("accepted"))
             return (final.join(won, "seq", "left")
                          .withColumn("accepted", F.coalesce("accepted", F.lit(False))))

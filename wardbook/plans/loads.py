@@ -83,8 +83,12 @@ DECISION_KEYS = {
 }
 
 
-def local_rules(table: str) -> list[Rule]:
-    """Row-local rules of ``table`` in the order they are applied."""
+def local_rules(table: str, rules: bool = True) -> list[Rule]:
+    """Row-local rules of ``table`` in the order they are applied.
+
+    Without ``rules`` only the declared constraints apply (NOT NULL, domain,
+    type); the business rules (equipment age, supervisor required) are off.
+    """
     spec = TABLES[table]
     not_null = Rule("not_null", any_null(spec.required))
     if table == "doctor":
@@ -97,15 +101,15 @@ def local_rules(table: str) -> list[Rule]:
     if table == "equipment":
         old = (F.col("type_id").isin(*OLD_EQUIPMENT_TYPES)
                & (F.col("purchase_year") <= OLD_EQUIPMENT_LAST_YEAR))
-        return [not_null,
-                Rule("type", any_too_long(spec.limits) | any_bad_date(spec.date_columns)),
-                Rule("equipment_age", old, EQUIPMENT_AGE_CODE)]
+        out = [not_null,
+               Rule("type", any_too_long(spec.limits) | any_bad_date(spec.date_columns))]
+        return out + [Rule("equipment_age", old, EQUIPMENT_AGE_CODE)] if rules else out
     if table == "employee":
-        return [not_null,
-                Rule("type", any_too_long(spec.limits)),
-                Rule("supervisor_required",
-                     (F.col("emp_rank") < 2) & F.col("supervisor_id").isNull(),
-                     SUPERVISOR_REQUIRED_CODE)]
+        out = [not_null, Rule("type", any_too_long(spec.limits))]
+        required = Rule("supervisor_required",
+                        (F.col("emp_rank") < 2) & F.col("supervisor_id").isNull(),
+                        SUPERVISOR_REQUIRED_CODE)
+        return out + [required] if rules else out
     rules = [not_null]
     if spec.limits or spec.date_columns:
         rules.append(Rule("type", any_too_long(spec.limits) | any_bad_date(spec.date_columns)))
@@ -138,16 +142,19 @@ def _with_parent_flags(rows: DataFrame, table: str,
 
 
 def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None = None,
-           existing: DataFrame | None = None) -> DataFrame:
+           existing: DataFrame | None = None, rules: bool = True) -> DataFrame:
     """Every distinct row of ``batch`` with ``accepted``, ``rule``, ``error_code``.
 
     ``parents``: stored (accepted) tables of the parents, by table name.
     ``existing``: rows already stored for ``table`` (all with lower ``seq``),
     used when batches arrive one after another; None for an empty table.
+    ``rules``: apply the business rules; False checks the declared
+    constraints only (keys, references, NOT NULL, domains, types).
     """
     parents = parents or {}
+    business = rules
     rows = prepare(batch, table)
-    rules = local_rules(table)
+    rules = local_rules(table, business)
     rows, fk_failed = _with_parent_flags(rows, table, parents)
     if fk_failed:
         cond = fk_failed[0]
@@ -157,7 +164,7 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
     rows = rows.withColumn("_fail", first_failure(rules))
 
     if table == "employee":
-        return _decide_employees(rows, existing)
+        return _decide_employees(rows, existing, business)
 
     key = _key_columns(table)
     if existing is not None:
@@ -171,7 +178,7 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
     rows = rows.join(winners, "seq", "left")
     pk_lost = F.col("_fail").isNull() & F.col("_first").isNull()
 
-    if table == "room_service":
+    if table == "room_service" and business:
         rows = _room_service_limit(rows, existing)
         rule = (F.when(F.col("_fail").isNotNull(), F.col("_fail.rule"))
                 .when(pk_lost & (F.col("_pair_accepted") | F.col("_stored").isNotNull()),
@@ -223,9 +230,10 @@ def _room_service_limit(rows: DataFrame, existing: DataFrame | None) -> DataFram
                 .withColumn("_in_limit", F.col("_first").isNull() | F.col("_pair_accepted")))
 
 
-def _decide_employees(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+def _decide_employees(rows: DataFrame, existing: DataFrame | None,
+                      rank_rules: bool = True) -> DataFrame:
     local_ok = rows.where(F.col("_fail").isNull())
-    judged = accept_with_supervisors(local_ok, existing).select(
+    judged = accept_with_supervisors(local_ok, existing, rank_rules=rank_rules).select(
         "seq", F.col("_fail").alias("_sup_fail"), F.col("accepted").alias("_won"))
     rows = rows.join(judged, "seq", "left")
     fail = F.coalesce("_fail", "_sup_fail")
@@ -241,13 +249,13 @@ def _finish(rows: DataFrame, table: str) -> DataFrame:
     return out.select(*spec.column_names, "seq", "accepted", "rule", "error_code")
 
 
-def stored_rows(decided: DataFrame, table: str) -> DataFrame:
+def stored_rows(decided: DataFrame, table: str, rules: bool = True) -> DataFrame:
     """Accepted rows as stored: typed, dates parsed, ``seq`` kept."""
     spec = TABLES[table]
     out = decided.where(F.col("accepted")).select(*spec.column_names, "seq")
     if spec.date_columns:
         out = out.withColumns({c: parse_text_date(c) for c in spec.date_columns})
-    if table == "admission":
+    if table == "admission" and rules:
         # Insurance is 70% of the previous total, which an insert does not have.
         out = out.withColumn("insurance_payment", F.lit(None).cast("decimal(20,4)"))
     return out
@@ -267,14 +275,29 @@ class Loader:
     their parents' stored tables read back from storage. The decision of
     every row is the union of the two: stored rows are accepted, quarantined
     rows carry their rule and error code.
+
+    ``append_to``: the output folder of an earlier run. Its stored tables
+    are the current state: the new batches are checked against them (keys,
+    references, the room-service limit and supervisors carry over) and the
+    new stored tables hold the earlier rows plus the newly accepted ones.
+    Without it every table starts empty (a replacing load).
+    ``rules``: False loads with the declared constraints only.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 rules: bool = True, append_to: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.out_dir = out_dir or new_output_dir(spark, "load")
+        self.rules = rules
+        self.append_to = append_to
         self._done: set[str] = set()
 
+    def _earlier(self, table: str) -> DataFrame | None:
+        if self.append_to is None:
+            return None
+        return self.spark.read.parquet(f"{self.append_to.rstrip('/')}/{table}/stored")
+
     def path(self, table: str, part: str) -> str:
         return f"{self.out_dir}/{table}/{part}"
 
@@ -303,9 +326,13 @@ class Loader:
         for _, parent in PARENTS.get(table, ()):
             parents[parent] = self.stored(parent)
         batch = read_batch(self.spark, self.base_dir, table)
-        decided = decide(batch, table, parents).persist(StorageLevel.MEMORY_AND_DISK)
-        stored_rows(decided, table).write.mode("errorifexists").parquet(
-            self.path(table, "stored"))
+        earlier = self._earlier(table)
+        decided = decide(batch, table, parents, existing=earlier, rules=self.rules).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        stored = stored_rows(decided, table, self.rules)
+        if earlier is not None:
+            stored = earlier.unionByName(stored)
+        stored.write.mode("errorifexists").parquet(self.path(table, "stored"))
         (decided.where(~F.col("accepted")).drop("accepted")
          .write.mode("errorifexists").parquet(self.path(table, "quarantine")))
         decided.unpersist()
