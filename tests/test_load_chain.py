@@ -98,3 +98,15 @@ def test_append_run_equals_one_run(spark, data_root, tmp_path):
                 for r in one.decisions(table).select("seq", "rule", "error_code").collect()}
         assert got == want, table
         assert b.stored(table).count() == one.stored(table).count()
+
+
+def test_load_summary_adds_up(spark, data_root, tmp_path):
+    from wardbook.plans.loads import load_summary
+
+    folder = os.path.join(data_root, "odd")
+    rows = {r.table_name: r for r in load_summary(spark, folder, out_dir=str(tmp_path)).collect()}
+    assert set(rows) == set(LOAD_ORDER)
+    for table, r in rows.items():
+        assert r.stored + r.quarantined == r.distinct_rows, table
+        assert r.received >= r.distinct_rows
+        assert r.received == len(_rows(folder, table))

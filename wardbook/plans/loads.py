@@ -434,3 +434,28 @@ def load_stays(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 def load_examinations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate examinations against stored doctors and admissions."""
     return load_table(spark, base_dir, "examine", out_dir)
+
+
+def load_summary(spark: SparkSession, base_dir: str, rules: bool = True,
+                 out_dir: str | None = None) -> DataFrame:
+    """Per table: rows received, distinct rows, rows stored and rows quarantined.
+
+    Runs every load job parent-first; ``rules`` False loads with the
+    declared constraints only, which shows how many rows the business rules
+    alone refuse.
+    """
+    loader = Loader(spark, base_dir, out_dir, rules=rules)
+    frames = []
+    for table in LOAD_ORDER:
+        batch = read_batch(spark, base_dir, table)
+        # Each figure is a scalar subquery: one aggregate per table, no joins.
+        frames.append(spark.range(1).select(
+            F.lit(table).alias("table_name"),
+            batch.agg(F.count(F.lit(1))).scalar().alias("received"),
+            batch.agg(F.count_distinct("seq")).scalar().alias("distinct_rows"),
+            loader.stored(table).agg(F.count(F.lit(1))).scalar().alias("stored"),
+            loader.quarantine(table).agg(F.count(F.lit(1))).scalar().alias("quarantined")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
