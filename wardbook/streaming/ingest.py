@@ -44,7 +44,7 @@ from wardbook.functions.dates import parse_text_date
 from wardbook.functions.money import MONEY
 from wardbook.operators.keys import drop_redeliveries, first_per_key, last_per_key
 from wardbook.plans.followups import followup_dates, prior_doctor_names
-from wardbook.plans.loads import decide, decisions, stored_rows
+from wardbook.plans.loads import PARENTS, decide, decisions, stored_rows
 from wardbook.plans.payments import ADMISSION_COLUMNS, apply_changes
 from wardbook.sources.tables import TABLES
 
@@ -127,12 +127,41 @@ class IngestSink:
         return StructType([StructField(f.name, DateType(), True) if f.name in spec.date_columns
                            else f for f in spec.schema.fields])
 
+    def _narrow(self, batch: DataFrame, existing: DataFrame | None) -> tuple:
+        """Stored rows and parent keys that this micro-batch can touch.
+
+        Keeps per-micro-batch work proportional to the micro-batch: the
+        state and the parents are semi-joined with the (small) set of keys
+        the micro-batch references before any other join.
+        """
+        first_key = TABLES[self.table].key[0]
+        if existing is not None:
+            if self.table == "employee":
+                ids = (batch.select(F.col("employee_id").alias("_id"))
+                       .unionByName(batch.select(F.col("supervisor_id").alias("_id"))))
+                touched = ids.where(F.col("_id").isNotNull()).distinct()
+                existing = existing.join(touched.withColumnRenamed("_id", "employee_id"),
+                                         "employee_id", "left_semi")
+            else:
+                touched = batch.select(first_key).where(F.col(first_key).isNotNull()).distinct()
+                existing = existing.join(touched, first_key, "left_semi")
+        parents = {}
+        for column, parent in PARENTS.get(self.table, ()):
+            key = TABLES[parent].key[0]
+            wanted = (batch.select(F.col(column).alias(key)).where(F.col(key).isNotNull())
+                      .distinct())
+            parents[parent] = self.parents[parent].join(wanted, key, "left_semi")
+        return existing, parents
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         existing = self.log.read("stored", self._stored_schema(), before=batch_id)
         if existing is not None:
             existing = existing.drop(BATCH)
-        decided = self.log.write(decide(batch, self.table, self.parents, existing),
+        batch = batch.persist()
+        existing, parents = self._narrow(batch, existing)
+        decided = self.log.write(decide(batch, self.table, parents, existing),
                                  "decided", batch_id)
+        batch.unpersist()
         stored = self.log.write(stored_rows(decided, self.table), "stored", batch_id)
         self.log.write(decided.where(~F.col("accepted")).drop("accepted"),
                        "quarantine", batch_id)
