@@ -284,10 +284,12 @@ def stream_prior_doctors(stream: DataFrame, exams: DataFrame, doctors: DataFrame
         firsts = first_per_key(batch.select("admission_num", "ssn", "seq"), ["admission_num"])
         if earlier is not None:
             earlier = earlier.drop(BATCH)
-            firsts = firsts.join(earlier.select("admission_num"), "admission_num", "left_anti")
+            seen = earlier.join(firsts.select("admission_num"), "admission_num", "left_semi")
+            firsts = firsts.join(seen.select("admission_num"), "admission_num", "left_anti")
         arrivals = log.write(firsts, "seen", batch_id)
-        history = arrivals if earlier is None else earlier.unionByName(arrivals)
-        history = history.join(arrivals.select("ssn").distinct(), "ssn", "left_semi")
+        patients = arrivals.select("ssn").where(F.col("ssn").isNotNull()).distinct()
+        history = arrivals if earlier is None else (
+            earlier.join(patients, "ssn", "left_semi").unionByName(arrivals))
         log.write(prior_doctor_names(arrivals, history, exams, doctors), "rows", batch_id)
 
     run_stream(stream, handler, checkpoint)
@@ -309,19 +311,22 @@ def stream_payment_updates(stream: DataFrame, admissions: DataFrame, out_dir: st
     base = admissions.select(*ADMISSION_COLUMNS).withColumn("changes", F.lit(0).cast("bigint"))
     state_schema = base.schema
 
-    def current(before: int | None) -> DataFrame:
+    def current(before: int | None, keys: DataFrame | None = None) -> DataFrame:
+        """State per admission before micro-batch ``before`` (only ``keys`` if given)."""
         updates = log.read("state", state_schema, before=before)
+        start = base if keys is None else base.join(keys, "admission_num", "left_semi")
         if updates is None:
-            return base
+            return start
+        if keys is not None:
+            updates = updates.join(keys, "admission_num", "left_semi")
         latest = last_per_key(updates, ["admission_num"], order=BATCH).drop(BATCH)
-        return base.join(latest.select("admission_num"), "admission_num", "left_anti").unionByName(
-            latest)
+        return start.join(latest.select("admission_num"), "admission_num",
+                          "left_anti").unionByName(latest)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         changes = drop_redeliveries(batch).select("admission_num", "total_payment", "seq")
-        state = current(batch_id)
-        touched = state.join(changes.select("admission_num").distinct(), "admission_num",
-                             "left_semi")
+        keys = changes.select("admission_num").where(F.col("admission_num").isNotNull()).distinct()
+        touched = current(batch_id, keys)
         updated, _ = apply_changes(touched.select(*ADMISSION_COLUMNS), changes)
         prior = touched.select("admission_num", F.col("changes").alias("_before"))
         merged = updated.join(prior, "admission_num").select(
