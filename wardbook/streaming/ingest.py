@@ -7,10 +7,9 @@ row of micro-batch n+1.
 
 Sinks are ``foreachBatch`` handlers that reuse the batch jobs. Streaming
 state is the stored output itself: micro-batch n reads only what earlier
-micro-batches wrote, and writes its own ``batch=n`` folders with overwrite.
-A replayed micro-batch (after a failure, Spark re-runs the same batch id
-on the same offsets) therefore rewrites identical results and changes
-nothing. Progress is checkpointed in the query's checkpoint folder, so a
+micro-batches committed, and commits its own ``batch=n`` folders once. A
+replayed micro-batch (after a failure, Spark re-runs the same batch id on
+the same offsets) finds its committed output and changes nothing. Progress is checkpointed in the query's checkpoint folder, so a
 restart resumes after the last committed micro-batch.
 
 Running counts (doctor load, intensive-care stays) use Spark's own state:
@@ -25,6 +24,7 @@ commit log).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,33 +61,73 @@ def landing_stream(spark: SparkSession, folder: str, table: str,
 
 
 class BatchLog:
-    """Per-micro-batch output folders: ``<root>/<name>/batch=<id>``."""
+    """Per-micro-batch output folders: ``<root>/<name>/batch=<id>/attempt=<uid>``.
+
+    A micro-batch's output is written once into a fresh attempt folder; the
+    first attempt with a ``_SUCCESS`` marker is the committed one. A replay
+    of a committed micro-batch finds it and writes nothing, and a retry
+    after a failed attempt writes a new attempt beside the incomplete one,
+    so nothing is ever deleted or overwritten. Readers see committed
+    attempts only.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path):
+        return path.getFileSystem(self._conf)
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        hpath = self._path(path)
+        return self._fs(hpath).exists(hpath)
+
+    def _committed(self, name: str, batch_id: int) -> str | None:
+        base = self._path(f"{self.root}/{name}/{BATCH}={batch_id}")
+        fs = self._fs(base)
+        if not fs.exists(base):
+            return None
+        attempts = sorted((st.getPath() for st in fs.listStatus(base)
+                           if st.isDirectory() and st.getPath().getName().startswith("attempt=")),
+                          key=lambda p: p.getName())
+        for attempt in attempts:
+            if fs.exists(self._path(attempt, "_SUCCESS")):
+                return attempt.toString()
+        return None
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = f"{self.root}/{name}/{BATCH}={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        """Write micro-batch ``batch_id``'s ``name`` output unless already committed."""
+        path = self._committed(name, batch_id)
+        if path is None:
+            path = f"{self.root}/{name}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame | None:
-        """All rows written under ``name`` (by micro-batches below ``before``)."""
+        """Committed rows under ``name`` (of micro-batches below ``before``)."""
         base = f"{self.root}/{name}"
         if not self._exists(base):
             return None
+        hbase = self._path(base)
+        paths = []
+        for st in self._fs(hbase).listStatus(hbase):
+            folder = st.getPath().getName()
+            if not (st.isDirectory() and folder.startswith(f"{BATCH}=")):
+                continue
+            batch_id = int(folder.split("=", 1)[1])
+            if before is not None and batch_id >= before:
+                continue
+            committed = self._committed(name, batch_id)
+            if committed is not None:
+                paths.append(committed)
+        if not paths:
+            return None
         full = StructType(list(schema.fields) + [StructField(BATCH, IntegerType(), True)])
-        df = self.spark.read.schema(full).parquet(base)
-        if before is not None:
-            df = df.where(F.col(BATCH) < before)
-        return df
+        return (self.spark.read.option("basePath", base).schema(full).parquet(*paths)
+                .drop("attempt"))
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -173,6 +213,8 @@ class IngestSink:
 
     def decisions(self) -> DataFrame:
         decided = self.log.read("decided", self._decided_schema())
+        if decided is None:
+            decided = self.spark.createDataFrame([], self._decided_schema())
         return decisions(decided, self.table)
 
     def _decided_schema(self) -> StructType:
