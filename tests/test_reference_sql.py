@@ -68,3 +68,15 @@ def test_matches_reference_sql(spark, folder, name):
     assert len(got.columns) == len(want[0]) if want else True
     assert as_multiset(got.collect()) == as_multiset(want)
     assert want, f"{name} is empty on {folder}; the comparison would be vacuous"
+
+
+
+@pytest.mark.parametrize("name", ["schedule_followups", "icu_followups", "prior_doctors"])
+def test_followup_rules_match_sql(spark, folder, name):
+    from wardbook.plans import followups
+
+    job = getattr(followups, name)
+    sql = getattr(followups, f"{name.upper()}_SQL")
+    want = duck_for(folder).execute(sql).fetchall()
+    assert want
+    assert as_multiset(job(spark, folder).collect()) == as_multiset(want)

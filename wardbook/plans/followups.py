@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions import sqltext as _sql
 from wardbook.functions.dates import shift_months
 from wardbook.functions.text import display_name
 from wardbook.sources.tables import HospitalTables
@@ -46,8 +47,8 @@ def schedule_followups(spark: SparkSession, base_dir: str, service: str | None =
                        months: int = FOLLOWUP_MONTHS) -> DataFrame:
     """Follow-up dates set by the last inserted stay in a room with a service."""
     t = HospitalTables(spark, base_dir)
-    stays = t.current("stay_in").select("admission_num", "room_num", "start_date", "seq")
-    return followup_dates(stays, t.current("room_service"), t.current("admission"),
+    stays = t.current_keys("stay_in", with_seq=True)
+    return followup_dates(stays, t.current_keys("room_service"), t.current_keys("admission"),
                           service, months).select("admission_num", "future_visit")
 
 
@@ -91,4 +92,33 @@ def prior_doctors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each admission, names of doctors who examined the patient earlier."""
     t = HospitalTables(spark, base_dir)
     adm = t.current("admission").select("admission_num", "ssn", "seq")
-    return prior_doctor_names(adm, adm, t.current("examine"), t.current("doctor"))
+    return prior_doctor_names(adm, adm, t.current_keys("examine"), t.current("doctor"))
+
+
+# --- reference SQL ---------------------------------------------------------------
+# The rules above restated over the raw batches (DuckDB dialect); tests compare them.
+
+def _followups_sql(service_filter: str) -> str:
+    return f"""
+SELECT s.admission_num,
+       {_sql.shift_months("arg_max(s.start_date, s.seq)", FOLLOWUP_MONTHS)} AS future_visit
+FROM {_sql.current('stay_in')} s
+WHERE s.room_num IN (SELECT room_num FROM {_sql.current('room_service')} {service_filter})
+  AND s.admission_num IN (SELECT admission_num FROM {_sql.current('admission')})
+GROUP BY s.admission_num"""
+
+
+SCHEDULE_FOLLOWUPS_SQL = _followups_sql("")
+
+ICU_FOLLOWUPS_SQL = _followups_sql("WHERE service = 'Intensive Care Unit'")
+
+PRIOR_DOCTORS_SQL = f"""
+WITH a AS (SELECT admission_num, ssn, seq FROM {_sql.current('admission')}),
+     named AS (
+  SELECT a.ssn, d.first_name, d.last_name, a.seq
+  FROM {_sql.current('examine')} e
+  JOIN {_sql.current('doctor')} d ON d.doctor_id = e.doctor_id
+  JOIN a ON a.admission_num = e.admission_num WHERE a.ssn IS NOT NULL)
+SELECT DISTINCT x.admission_num,
+       coalesce(n.first_name, '') || ' ' || coalesce(n.last_name, '') AS doctor_name
+FROM a x JOIN named n ON n.ssn = x.ssn AND n.seq < x.seq"""

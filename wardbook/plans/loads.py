@@ -415,7 +415,8 @@ def load_admissions(spark: SparkSession, base_dir: str, out_dir: str | None = No
     result = loader.decisions("admission")
     t = HospitalTables(spark, base_dir)
     arrivals = loader.stored("admission").select("admission_num", "ssn", "seq")
-    prior_doctor_names(arrivals, arrivals, t.current("examine"), t.current("doctor")).write.parquet(
+    prior_doctor_names(arrivals, arrivals, t.current_keys("examine"),
+                       t.current("doctor")).write.parquet(
         f"{loader.out_dir}/admission/prior_doctors")
     return result
 

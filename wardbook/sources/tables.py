@@ -221,16 +221,20 @@ class HospitalTables:
         spec = TABLES[table]
         return first_per_key(self.typed(table), list(spec.key))
 
-    def current_keys(self, table: str) -> DataFrame:
+    def current_keys(self, table: str, with_seq: bool = False) -> DataFrame:
         """Just the distinct primary keys of ``current(table)``.
 
-        The same rows as ``current(table).select(*key)``, computed as a
-        partially aggregated hash ``distinct`` instead of a sorted window.
+        The same rows as ``current(table).select(*key)`` (plus ``seq`` of the
+        kept row when ``with_seq``), computed as a partially aggregated hash
+        aggregate instead of a sorted window.
         """
         spec = TABLES[table]
-        keys = self.typed(table).select(*spec.key)
+        keys = self.typed(table).select(*spec.key, "seq")
         not_null = None
         for k in spec.key:
             cond = F.col(k).isNotNull()
             not_null = cond if not_null is None else not_null & cond
-        return keys.where(not_null).distinct()
+        keys = keys.where(not_null)
+        if with_seq:
+            return keys.groupBy(*spec.key).agg(F.min("seq").alias("seq"))
+        return keys.select(*spec.key).distinct()
