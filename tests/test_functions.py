@@ -100,3 +100,16 @@ def test_published_views_answer_sql(spark, sf_small):
     got = views.overloaded_doctors_sql(spark, sf_small).collect()
     want = reports.overloaded_doctors(spark, sf_small).collect()
     assert sorted(got) == sorted(want) and want
+
+
+def test_parse_text_date_under_exception_parser_policy(spark):
+    key = "spark.sql.legacy.timeParserPolicy"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "EXCEPTION")
+    try:
+        df = spark.createDataFrame([(t,) for t in ODD_TEXTS], "t string")
+        got = {r.t: r.d for r in df.select("t", parse_text_date("t").alias("d")).collect()}
+    finally:
+        spark.conf.set(key, before)
+    for text in ODD_TEXTS:
+        assert got[text] == explicit_parse(text), text
