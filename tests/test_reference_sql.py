@@ -80,3 +80,25 @@ def test_followup_rules_match_sql(spark, folder, name):
     want = duck_for(folder).execute(sql).fetchall()
     assert want
     assert as_multiset(job(spark, folder).collect()) == as_multiset(want)
+
+
+LOAD_CASES = {
+    "load_patients": "LOAD_PATIENTS_SQL", "load_doctors": "LOAD_DOCTORS_SQL",
+    "load_rooms": "LOAD_ROOMS_SQL", "load_equipment_types": "LOAD_EQUIPMENT_TYPES_SQL",
+    "load_equipment": "LOAD_EQUIPMENT_SQL", "load_admissions": "LOAD_ADMISSIONS_SQL",
+    "load_stays": "LOAD_STAYS_SQL", "load_examinations": "LOAD_EXAMINATIONS_SQL",
+}
+
+
+@pytest.mark.parametrize("name", sorted(LOAD_CASES))
+def test_load_jobs_match_sql(spark, folder, name, tmp_path):
+    from wardbook.plans import loads
+
+    table = {"load_patients": "patient", "load_doctors": "doctor", "load_rooms": "room",
+             "load_equipment_types": "equipment_type", "load_equipment": "equipment",
+             "load_admissions": "admission", "load_stays": "stay_in",
+             "load_examinations": "examine"}[name]
+    got = loads.Loader(spark, folder, str(tmp_path)).decisions(table)
+    want = duck_for(folder).execute(getattr(loads, LOAD_CASES[name])).fetchall()
+    assert want and any(not r[-3] for r in want)
+    assert as_multiset(got.collect()) == as_multiset(want)

@@ -460,3 +460,62 @@ def load_summary(spark: SparkSession, base_dir: str, rules: bool = True,
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --- reference SQL ---------------------------------------------------------------
+# The load decisions restated over the raw batches (DuckDB dialect) for the
+# jobs without the supervisor fixpoint or the room-service limit; tests
+# compare them. Parents are nested as the accepted keys of their own SQL.
+
+def _load_sql(table: str) -> str:
+    from wardbook.functions import sqltext
+
+    spec = TABLES[table]
+    strings = {n for n, t in spec.columns if t.typeName() == "string"}
+    cols = ", ".join(f"nullif({c}, '') AS {c}" if c in strings else c
+                     for c in spec.column_names)
+    checks = [("not_null", " OR ".join(f"{c} IS NULL" for c in spec.required), None)]
+    if table == "doctor":
+        checks.append(("domain", "gender NOT IN ('M', 'F')", None))
+        limits = [("specialty", 20), ("first_name", 20), ("last_name", 20)]
+    elif table == "room":
+        checks.append(("domain", "occupied_flag NOT IN (0, 1)", None))
+        limits = []
+    else:
+        limits = list(spec.limits)
+    bad = [f"octet_length(encode({c})) > {n}" for c, n in limits]
+    bad += [f"({c} IS NOT NULL AND {sqltext.text_date(c)} IS NULL)" for c in spec.date_columns]
+    if bad:
+        checks.append(("type", " OR ".join(bad), None))
+    if table == "equipment":
+        checks.append(("equipment_age",
+                       f"type_id IN ({', '.join(map(str, OLD_EQUIPMENT_TYPES))}) "
+                       f"AND purchase_year <= {OLD_EQUIPMENT_LAST_YEAR}", EQUIPMENT_AGE_CODE))
+    fks = [f"({c} IS NOT NULL AND {c} NOT IN (SELECT {TABLES[p].key[0]} FROM "
+           f"({_load_sql(p)}) WHERE accepted))" for c, p in PARENTS.get(table, ())]
+    if fks:
+        checks.append(("foreign_key", " OR ".join(fks), None))
+    rule = " ".join(f"WHEN {cond} THEN '{name}'" for name, cond, _ in checks)
+    code = " ".join(f"WHEN {cond} THEN {c if c is not None else 'NULL'}"
+                    for name, cond, c in checks)
+    key = [sqltext.text_date(c) if c in spec.date_columns else c for c in spec.key]
+    out_keys = [f"{sqltext.text_date(c)} AS {c}" if c in spec.date_columns else c
+                for c in DECISION_KEYS[table]]
+    return f"""
+WITH b AS (SELECT DISTINCT {cols}, seq FROM {table}),
+     f AS (SELECT *, CASE {rule} END AS _fail, CAST(CASE {code} END AS BIGINT) AS _code FROM b),
+     w AS (SELECT seq, row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY seq) AS _rn
+           FROM f WHERE _fail IS NULL)
+SELECT seq, {', '.join(out_keys)}, (_fail IS NULL AND _rn = 1) AS accepted,
+       coalesce(_fail, CASE WHEN _rn > 1 THEN 'primary_key' END) AS rule, _code AS error_code
+FROM f LEFT JOIN w USING (seq)"""
+
+
+LOAD_PATIENTS_SQL = _load_sql("patient")
+LOAD_DOCTORS_SQL = _load_sql("doctor")
+LOAD_ROOMS_SQL = _load_sql("room")
+LOAD_EQUIPMENT_TYPES_SQL = _load_sql("equipment_type")
+LOAD_EQUIPMENT_SQL = _load_sql("equipment")
+LOAD_ADMISSIONS_SQL = _load_sql("admission")
+LOAD_STAYS_SQL = _load_sql("stay_in")
+LOAD_EXAMINATIONS_SQL = _load_sql("examine")
