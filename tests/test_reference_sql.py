@@ -102,3 +102,26 @@ def test_load_jobs_match_sql(spark, folder, name, tmp_path):
     want = duck_for(folder).execute(getattr(loads, LOAD_CASES[name])).fetchall()
     assert want and any(not r[-3] for r in want)
     assert as_multiset(got.collect()) == as_multiset(want)
+
+
+WRITING_CASES = {
+    "validate_equipment_age": ("rules", "validate_equipment_age", "VALIDATE_EQUIPMENT_AGE_SQL"),
+    "validate_supervisors": ("rules", "validate_supervisors", "VALIDATE_SUPERVISORS_SQL"),
+    "limit_room_services": ("rules", "limit_room_services", "LIMIT_ROOM_SERVICES_SQL"),
+    "upsert_admissions": ("payments", "upsert_admissions", "UPSERT_ADMISSIONS_SQL"),
+    "upsert_admissions_new_basis": ("payments", "upsert_admissions_new_basis",
+                                    "UPSERT_ADMISSIONS_NEW_BASIS_SQL"),
+    "apply_payment_updates": ("payments", "apply_payment_updates", "APPLY_PAYMENT_UPDATES_SQL"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_rules_and_payments_match_sql(spark, folder, name):
+    import importlib
+
+    module, job, sql = WRITING_CASES[name]
+    mod = importlib.import_module(f"wardbook.plans.{module}")
+    got = getattr(mod, job)(spark, folder)
+    want = duck_for(folder).execute(getattr(mod, sql)).fetchall()
+    assert want
+    assert as_multiset(got.collect()) == as_multiset(want)

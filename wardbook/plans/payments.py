@@ -146,3 +146,52 @@ def upsert_admissions_new_basis(spark: SparkSession, base_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """As ``upsert_admissions``, insurance from the final version's own total."""
     return upsert_admissions(spark, base_dir, basis="new", out_dir=out_dir)
+
+
+# --- reference SQL ---------------------------------------------------------------
+# Upserts and payment changes restated over the raw batches (DuckDB dialect).
+
+def _upsert_sql(basis: str) -> str:
+    from wardbook.functions import sqltext
+
+    insurance = ("CAST(prev_total * 0.7 AS DECIMAL(20,4))" if basis == "old"
+                 else "CAST(total_payment * 0.7 AS DECIMAL(20,4))")
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM admission WHERE admission_num IS NOT NULL),
+     v AS (SELECT *, row_number() OVER w AS rn, lead(total_payment) OVER w AS prev_total,
+                  count(*) OVER (PARTITION BY admission_num) AS versions
+           FROM r WINDOW w AS (PARTITION BY admission_num ORDER BY seq DESC))
+SELECT admission_num, {sqltext.text_date('admission_date')} AS admission_date,
+       {sqltext.text_date('leave_date')} AS leave_date, total_payment,
+       {insurance} AS insurance_payment, ssn,
+       {sqltext.text_date('future_visit')} AS future_visit, versions
+FROM v WHERE rn = 1"""
+
+
+UPSERT_ADMISSIONS_SQL = _upsert_sql("old")
+UPSERT_ADMISSIONS_NEW_BASIS_SQL = _upsert_sql("new")
+
+
+def _payments_sql() -> str:
+    from wardbook.plans.loads import LOAD_ADMISSIONS_SQL
+
+    return f"""
+WITH adm AS (SELECT a.admission_num, a.total_payment
+             FROM (SELECT DISTINCT * FROM admission) a
+             JOIN ({LOAD_ADMISSIONS_SQL}) d ON d.seq = a.seq WHERE d.accepted),
+     ch AS (SELECT DISTINCT * FROM payment_update
+            WHERE admission_num IN (SELECT admission_num FROM adm)),
+     c AS (SELECT admission_num, total_payment, row_number() OVER w AS rn,
+                  lead(total_payment) OVER w AS prev,
+                  count(*) OVER (PARTITION BY admission_num) AS n
+           FROM ch WINDOW w AS (PARTITION BY admission_num ORDER BY seq DESC))
+SELECT adm.admission_num,
+       CASE WHEN c.n IS NULL THEN adm.total_payment ELSE c.total_payment END AS total_payment,
+       CASE WHEN c.n IS NULL THEN NULL
+            WHEN c.n = 1 THEN CAST(adm.total_payment * 0.7 AS DECIMAL(20,4))
+            ELSE CAST(c.prev * 0.7 AS DECIMAL(20,4)) END AS insurance_payment,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS changes
+FROM adm LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (admission_num)"""
+
+
+APPLY_PAYMENT_UPDATES_SQL = _payments_sql()

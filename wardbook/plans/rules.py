@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.config import new_output_dir
+from wardbook.functions import sqltext as _sql
 from wardbook.operators.keys import drop_redeliveries
 from wardbook.operators.rules import Rule, first_failure
 from wardbook.plans.loads import (
@@ -104,3 +105,43 @@ def validate_equipment_age(spark: SparkSession, base_dir: str,
                             F.lit(EQUIPMENT_AGE_CODE).cast("bigint").alias("error_code")))
     refused.write.parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+# --- reference SQL ---------------------------------------------------------------
+# The rules above restated over the raw batches (DuckDB dialect); tests compare them.
+
+VALIDATE_EQUIPMENT_AGE_SQL = f"""
+SELECT DISTINCT seq, serial_num, CAST({EQUIPMENT_AGE_CODE} AS BIGINT) AS error_code FROM equipment
+WHERE type_id IN ({', '.join(map(str, OLD_EQUIPMENT_TYPES))})
+  AND purchase_year <= {OLD_EQUIPMENT_LAST_YEAR}"""
+
+VALIDATE_SUPERVISORS_SQL = f"""
+WITH e AS {_sql.current('employee')},
+     j AS (SELECT e.employee_id,
+             CASE WHEN e.emp_rank < 2 AND e.supervisor_id IS NULL THEN 'supervisor_required'
+                  WHEN e.emp_rank IS NOT NULL AND e.supervisor_id IS NOT NULL
+                       AND s.employee_id IS NULL THEN 'unknown_supervisor'
+                  WHEN e.emp_rank = 0 AND s.emp_rank IS DISTINCT FROM 1 THEN 'supervisor_rank'
+                  WHEN e.emp_rank = 1 AND s.emp_rank IS DISTINCT FROM 2 THEN 'supervisor_rank'
+             END AS rule,
+             CASE WHEN e.emp_rank < 2 AND e.supervisor_id IS NULL THEN {SUPERVISOR_REQUIRED_CODE}
+                  WHEN e.emp_rank IS NOT NULL AND e.supervisor_id IS NOT NULL
+                       AND s.employee_id IS NULL THEN NULL
+                  WHEN e.emp_rank = 0 AND s.emp_rank IS DISTINCT FROM 1 THEN -20057
+                  WHEN e.emp_rank = 1 AND s.emp_rank IS DISTINCT FROM 2 THEN -20058
+             END AS error_code
+           FROM e LEFT JOIN e s ON s.employee_id = e.supervisor_id)
+SELECT employee_id, rule, CAST(error_code AS BIGINT) AS error_code FROM j WHERE rule IS NOT NULL"""
+
+LIMIT_ROOM_SERVICES_SQL = f"""
+WITH r AS (SELECT DISTINCT room_num, service, seq FROM room_service
+           WHERE room_num IS NOT NULL AND service IS NOT NULL),
+     f AS (SELECT *, row_number() OVER (PARTITION BY room_num, service ORDER BY seq) AS prn FROM r),
+     firsts AS (SELECT *, row_number() OVER (PARTITION BY room_num ORDER BY seq) AS slot
+                FROM f WHERE prn = 1),
+     ok AS (SELECT room_num, service, true AS ok FROM firsts WHERE slot <= {ROOM_SERVICE_LIMIT})
+SELECT f.seq, f.room_num, f.service, (f.prn = 1 AND ok.ok IS NOT NULL) AS accepted,
+       CAST(CASE WHEN NOT (f.prn = 1 AND ok.ok IS NOT NULL) THEN {ROOM_SERVICE_LIMIT_CODE}
+            END AS BIGINT) AS error_code
+FROM f LEFT JOIN ok USING (room_num, service)
+WHERE f.prn = 1 OR ok.ok IS NULL"""
