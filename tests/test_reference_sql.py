@@ -112,6 +112,11 @@ WRITING_CASES = {
     "upsert_admissions_new_basis": ("payments", "upsert_admissions_new_basis",
                                     "UPSERT_ADMISSIONS_NEW_BASIS_SQL"),
     "apply_payment_updates": ("payments", "apply_payment_updates", "APPLY_PAYMENT_UPDATES_SQL"),
+    "load_room_services": ("loads", "load_room_services", "LOAD_ROOM_SERVICES_SQL"),
+    "build_admission_snapshot": ("payments", "build_admission_snapshot",
+                                 "BUILD_ADMISSION_SNAPSHOT_SQL"),
+    "insurance_by_patient_rules_on": ("payments", "insurance_by_patient_rules_on",
+                                      "INSURANCE_BY_PATIENT_RULES_ON_SQL"),
 }
 
 

@@ -519,3 +519,33 @@ LOAD_EQUIPMENT_SQL = _load_sql("equipment")
 LOAD_ADMISSIONS_SQL = _load_sql("admission")
 LOAD_STAYS_SQL = _load_sql("stay_in")
 LOAD_EXAMINATIONS_SQL = _load_sql("examine")
+
+
+def _room_services_sql() -> str:
+    rooms = f"(SELECT room_num FROM ({LOAD_ROOMS_SQL}) WHERE accepted)"
+    return f"""
+WITH b AS (SELECT DISTINCT room_num, nullif(service, '') AS service, seq FROM room_service),
+     f AS (SELECT *, CASE WHEN room_num IS NULL OR service IS NULL THEN 'not_null'
+                          WHEN octet_length(encode(service)) > 20 THEN 'type'
+                          WHEN room_num NOT IN {rooms} THEN 'foreign_key' END AS _fail FROM b),
+     s AS (SELECT seq, room_num, service,
+                  row_number() OVER (PARTITION BY room_num, service ORDER BY seq) AS prn
+           FROM f WHERE _fail IS NULL),
+     slots AS (SELECT room_num, service,
+                      row_number() OVER (PARTITION BY room_num ORDER BY seq) AS slot
+               FROM s WHERE prn = 1),
+     ok AS (SELECT room_num, service, slot <= {ROOM_SERVICE_LIMIT} AS ok FROM slots),
+     d AS (SELECT f.seq, f.room_num, f.service, f._fail, s.prn, ok.ok
+           FROM f LEFT JOIN s USING (seq) LEFT JOIN ok
+           ON ok.room_num = f.room_num AND ok.service = f.service AND f._fail IS NULL)
+SELECT seq, room_num, service, (_fail IS NULL AND prn = 1 AND ok) AS accepted,
+       CASE WHEN _fail IS NOT NULL THEN _fail
+            WHEN prn > 1 AND ok THEN 'primary_key'
+            WHEN NOT ok THEN 'room_service_limit' END AS rule,
+       CAST(CASE WHEN _fail IS NULL AND NOT (prn = 1 AND ok)
+                 AND NOT (prn > 1 AND ok) THEN {ROOM_SERVICE_LIMIT_CODE} END AS BIGINT)
+           AS error_code
+FROM d"""
+
+
+LOAD_ROOM_SERVICES_SQL = _room_services_sql()

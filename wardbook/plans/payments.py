@@ -195,3 +195,57 @@ FROM adm LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (admission_num)"""
 
 
 APPLY_PAYMENT_UPDATES_SQL = _payments_sql()
+
+
+def _snapshot_sql() -> str:
+    from wardbook.functions import sqltext
+    from wardbook.plans.loads import (
+        LOAD_ADMISSIONS_SQL,
+        LOAD_ROOM_SERVICES_SQL,
+        LOAD_STAYS_SQL,
+    )
+
+    cols = ("admission_num, admission_date, leave_date, total_payment, insurance_payment, "
+            "ssn, future_visit")
+    return f"""
+WITH adm AS (SELECT a.admission_num, {sqltext.text_date('a.admission_date')} AS admission_date,
+                    {sqltext.text_date('a.leave_date')} AS leave_date, a.total_payment,
+                    a.ssn, {sqltext.text_date('a.future_visit')} AS future_visit
+             FROM (SELECT DISTINCT * FROM admission) a
+             JOIN ({LOAD_ADMISSIONS_SQL}) d ON d.seq = a.seq WHERE d.accepted),
+     stays AS (SELECT admission_num, arg_max(start_date, seq) AS start_date
+               FROM ({LOAD_STAYS_SQL}) WHERE accepted AND room_num IN
+                    (SELECT room_num FROM ({LOAD_ROOM_SERVICES_SQL}) WHERE accepted)
+               GROUP BY admission_num),
+     after_stays AS (
+       SELECT adm.admission_num, admission_date, leave_date, total_payment,
+              CASE WHEN s.admission_num IS NOT NULL
+                   THEN CAST(total_payment * 0.7 AS DECIMAL(20,4)) END AS insurance_payment,
+              ssn,
+              CASE WHEN s.admission_num IS NOT NULL
+                   THEN {sqltext.shift_months('s.start_date', 3)} ELSE future_visit END
+                AS future_visit
+       FROM adm LEFT JOIN stays s USING (admission_num)),
+     ch AS (SELECT DISTINCT * FROM payment_update
+            WHERE admission_num IN (SELECT admission_num FROM adm)),
+     c AS (SELECT admission_num, total_payment, row_number() OVER w AS rn,
+                  lead(total_payment) OVER w AS prev,
+                  count(*) OVER (PARTITION BY admission_num) AS n
+           FROM ch WINDOW w AS (PARTITION BY admission_num ORDER BY seq DESC)),
+     final AS (
+       SELECT x.admission_num, x.admission_date, x.leave_date,
+              CASE WHEN c.n IS NULL THEN x.total_payment ELSE c.total_payment END
+                AS total_payment,
+              CASE WHEN c.n IS NULL THEN x.insurance_payment
+                   WHEN c.n = 1 THEN CAST(x.total_payment * 0.7 AS DECIMAL(20,4))
+                   ELSE CAST(c.prev * 0.7 AS DECIMAL(20,4)) END AS insurance_payment,
+              x.ssn, x.future_visit
+       FROM after_stays x LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (admission_num))
+SELECT {cols} FROM final"""
+
+
+BUILD_ADMISSION_SNAPSHOT_SQL = _snapshot_sql()
+
+INSURANCE_BY_PATIENT_RULES_ON_SQL = f"""
+SELECT ssn, sum(insurance_payment) AS total_insurance FROM ({BUILD_ADMISSION_SNAPSHOT_SQL})
+GROUP BY ssn"""
