@@ -117,6 +117,9 @@ WRITING_CASES = {
                                  "BUILD_ADMISSION_SNAPSHOT_SQL"),
     "insurance_by_patient_rules_on": ("payments", "insurance_by_patient_rules_on",
                                       "INSURANCE_BY_PATIENT_RULES_ON_SQL"),
+    "reporting_chain": ("staff", "reporting_chain", "REPORTING_CHAIN_SQL"),
+    "headcount_under_manager": ("staff", "headcount_under_manager",
+                                "HEADCOUNT_UNDER_MANAGER_SQL"),
 }
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions import sqltext as _sql
 from wardbook.operators.hierarchy import chain_summary, staff_below
 from wardbook.sources.tables import HospitalTables
 
@@ -35,3 +36,31 @@ def headcount_under_manager(spark: SparkSession, base_dir: str) -> DataFrame:
     return (staff_below(supervisor_edges(spark, base_dir))
             .where(F.col("staff_count") > 0)
             .select(F.col("id").alias("employee_id"), "staff_count"))
+
+
+# --- reference SQL ---------------------------------------------------------------
+# A recursive walk that carries its path and stops before a revisit (DuckDB
+# dialect); tests compare the pointer-doubling plans with it.
+
+_WALK = f"""
+WITH RECURSIVE e AS (SELECT employee_id, supervisor_id FROM {_sql.current('employee')}),
+     edges AS (SELECT e.employee_id AS id,
+                      CASE WHEN s.employee_id IS NOT NULL THEN e.supervisor_id END AS nxt
+               FROM e LEFT JOIN e s ON s.employee_id = e.supervisor_id),
+     walk(start, node, depth, path) AS (
+       SELECT id, id, 0, [id] FROM edges
+       UNION ALL
+       SELECT w.start, g.nxt, w.depth + 1, list_append(w.path, g.nxt)
+       FROM walk w JOIN edges g ON g.id = w.node
+       WHERE g.nxt IS NOT NULL AND NOT list_contains(w.path, g.nxt))"""
+
+REPORTING_CHAIN_SQL = f"""{_WALK}
+SELECT w.start AS employee_id, w.node AS top_id, CAST(w.depth AS BIGINT) AS depth,
+       (g.nxt IS NOT NULL) AS cyclic
+FROM (SELECT *, row_number() OVER (PARTITION BY start ORDER BY depth DESC) AS rn FROM walk) w
+JOIN edges g ON g.id = w.node
+WHERE w.rn = 1"""
+
+HEADCOUNT_UNDER_MANAGER_SQL = f"""{_WALK}
+SELECT node AS employee_id, count(DISTINCT start) AS staff_count
+FROM walk WHERE depth > 0 GROUP BY node"""
