@@ -10,10 +10,20 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import neighbours, passages, tokenfiles
+from wardbook.llm import (
+    contamination,
+    languages,
+    mixing,
+    neighbours,
+    passages,
+    personal,
+    tokenfiles,
+    work,
+    wrappers,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,19 +36,91 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents as token-id files, read back by key.
+def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``docs`` written as token-id files, each with the end id 2, and read back by key.
 
     ``tokenizer``: path of a tokenizer file; by default ``byte_bpe_50k.json`` in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    docs = table(spark, folder, "documents")
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    written = tokenfiles.write_token_files(docs, path.read_text(encoding="utf-8"), end_id=2)
-    found = tokenfiles.read_token_files(written, docs)
+    folder = tokenfiles.write_token_files(docs, path.read_text(encoding="utf-8"), end_id=2)
+    found = tokenfiles.read_token_files(folder, docs)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token-id files, read back by key."""
+    return tokenized(table(spark, folder, "documents"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 of 4-word shingles."""
     return neighbours.link_components(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data spans of each document, as counts and positions."""
+    found = personal.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin("email", "ip", "card", "phone"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, lambda k: k == F.lit(kind))).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of it that they hold."""
+    return contamination.find_items(table(spark, folder, "documents"),
+                                    table(spark, folder, "benchmark"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a fourth of the documents is held out of the learning."""
+    docs = table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    identify = languages.identifier(languages.learn_profiles(docs.where("not held_out")))
+    return docs.select("doc_id", "held_out", identify("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+        F.col("found.score").alias("score"))
+
+
+def count_words(text: Column) -> Column:
+    """Number of words between blanks, tabs and line ends; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+def mixture(docs: DataFrame, share: float, weights: tuple[float, ...] = (5, 2, 1),
+            repeats: int = 2) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of each document.
+
+    Sources by code point, null last, have the given weights in turn.
+    """
+    sized = work.written(docs.select("doc_id", F.array("source").alias("sources"),
+                                     count_words(F.col("text")).alias("size")), "sizes")
+    sizes = mixing.source_sizes(sized)
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    goals = mixing.targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(ordered)},
+                           share, repeats)
+    goal_rows = docs.sparkSession.createDataFrame(
+        [(s, sizes[s], float(goals[s])) for s in ordered],
+        "source string, source_size long, target double")
+    taken = mixing.take_words(sized, goals, repeats)
+    return taken.join(goal_rows, F.col("sources")[0].eqNullSafe(goal_rows["source"])).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of half as many words again takes from each document."""
+    return mixture(table(spark, folder, "documents"), share=1.5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = wrappers.main_texts(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
