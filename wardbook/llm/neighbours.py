@@ -7,15 +7,16 @@ from a size-aware join:
 * A small set lists the hashes of all its subsets that a partner must share. Two
   linked small sets always meet at such a subset.
 * For a large set that would be far too many subsets, so it joins inverted lists
-  keyed by triples of its min-hashes. Two sets at the threshold meet in at least one
-  of the lists but for one pair in about ten million (``LISTS`` says how many).
+  keyed by four of its min-hashes. Of two sets that share 85 % of their union, one
+  pair in a billion meets in none of its ``LISTS`` lists; at 80 %, one in two million.
 
 The boundary is the largest size whose subsets cost no more rows than the lists do.
 Sets near it use both. All candidate pairs are then checked on their whole sets.
 
 In a first round every list links its members to its smallest one, so a group of
-thousands of near copies gives one pair per member, not all pairs. Only members of a
-list that are still in different components are compared with each other after that.
+thousands of near copies gives one pair per member, not all pairs. Only lists whose
+members are still in different components are looked at again: pair by pair if they are
+short, else by scanning the inverted lists of their shingles block by block.
 """
 
 from __future__ import annotations
@@ -34,7 +35,10 @@ from wardbook.llm import work
 from wardbook.llm.components import components
 from wardbook.llm.words import mix, slices, split_words, windows
 
-LISTS = 24
+LISTS = 28
+FOLD = 4     # min-hashes that make the key of a list
+SHORT = 16   # members of a list that is compared pair by pair
+BLOCK = 1000  # members of a long list that are compared in one task
 _KEPT = 6  # bytes of each shingle hash that the exact check compares
 
 
@@ -74,12 +78,14 @@ def list_keys(shingles: np.ndarray, percent: int, small: int) -> np.ndarray:
             keys += [np.delete(spread, x).sum(dtype=np.uint64)
                      for x in combinations(range(len(shingles)), d)]
     if len(shingles) >= least_overlap(small + 1, percent):
-        factors = mix(np.arange(3 * LISTS, dtype=np.uint64)) | np.uint64(1)
-        least = np.empty(3 * LISTS, np.uint64)
+        factors = mix(np.arange(FOLD * LISTS, dtype=np.uint64)) | np.uint64(1)
+        least = np.empty(FOLD * LISTS, np.uint64)
         for a in range(0, len(factors), 8):  # a few rows at a time stay in the cache
             least[a:a + 8] = (factors[a:a + 8, None] * shingles).min(axis=1)
-        triples = mix(mix(mix(least[::3]) + least[1::3]) + least[2::3])
-        keys += list(triples + np.arange(LISTS, dtype=np.uint64))
+        folded = np.arange(LISTS, dtype=np.uint64)
+        for k in range(FOLD):
+            folded = mix(folded + least[k::FOLD])
+        keys += list(folded)
     return np.array(keys, np.uint64)
 
 
@@ -118,15 +124,16 @@ def _setter(words: int):
     return pack
 
 
+def _unpacked(raw: bytes) -> np.ndarray:
+    wide = np.zeros((len(raw) // _KEPT, 8), np.uint8)
+    wide[:, 8 - _KEPT:] = np.frombuffer(raw, np.uint8).reshape(-1, _KEPT)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 @F.arrow_udf(LongType())
 def _shared(one: pa.Array, other: pa.Array) -> pa.Array:
     """How many shingles two packed sets share."""
-    def unpacked(raw: bytes) -> np.ndarray:
-        wide = np.zeros((len(raw) // _KEPT, 8), np.uint8)
-        wide[:, 8 - _KEPT:] = np.frombuffer(raw, np.uint8).reshape(-1, _KEPT)
-        return wide.view(">u8").ravel().astype(np.uint64)
-
-    return pa.array([len(np.intersect1d(unpacked(a.as_py()), unpacked(b.as_py()),
+    return pa.array([len(np.intersect1d(_unpacked(a.as_py()), _unpacked(b.as_py()),
                                         assume_unique=True))
                      for a, b in zip(one, other, strict=True)], pa.int64())
 
@@ -141,6 +148,49 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _scanner(percent: int):
+    """Per block of a long list: one row for each member, with a member it is connected to."""
+    def scan(members: pa.Table) -> pa.Table:
+        docs = members.column("doc").to_numpy()
+        sets = [_unpacked(x) for x in members.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(docs)), sizes)
+        distinct, place, count = np.unique(np.concatenate(sets), return_inverse=True,
+                                           return_counts=True)
+        common = count > 1  # a shingle of one member adds to no overlap
+        place, owner = (np.cumsum(common) - 1)[place][common[place]], owner[common[place]]
+        order = np.argsort(place, kind="stable")
+        place, owner = place[order], owner[order]
+        shared = np.zeros((len(docs), len(docs)), np.float32)
+        for start in range(0, int(common.sum()), 4096):
+            a, b = np.searchsorted(place, [start, start + 4096])
+            holds = np.zeros((len(docs), 4096), np.float32)
+            holds[owner[a:b], place[a:b] - start] = 1
+            shared += holds @ holds.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        np.fill_diagonal(linked, True)
+        label, before = np.arange(len(docs)), None
+        while before is None or (label != before).any():
+            before = label
+            label = np.where(linked, label, len(docs)).min(axis=1)
+        return pa.table({"a": docs[label], "b": docs}).filter(pa.array(label != np.arange(len(docs))))
+
+    return scan
+
+
+def _scanned(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Connected members (a, b) of the long lists in ``lists`` (key, doc, members)."""
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
+    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("own")),
+        lambda i: F.least(i, "own").cast("long") * F.col("blocks") + F.greatest(i, "own")))
+    dealt = (lists.withColumn("blocks", blocks).withColumn("own", own)
+             .select("key", "doc", F.explode(pairs).alias("pair")))
+    return (dealt.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+            .groupBy("key", "pair").applyInArrow(_scanner(percent), "a long, b long"))
+
+
 def link_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -174,16 +224,19 @@ def link_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     placed = lists.join(found, lists["doc"] == found["node"], "left").select(
         "key", "doc", "leader", "n_shingles", F.coalesce("component", "doc").alias("component"))
-    split = (placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("key"))
-    open_ = placed.where("doc <> leader").join(split, "key")
-    one = open_.select("key", F.col("doc").alias("a"), F.col("n_shingles").alias("n_a"),
+    split = (placed.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"),
+        F.count("*").alias("members")).where("x < y").select("key", "members"))
+    open_ = work.written(placed.join(split, "key"), "open")
+    short = open_.where(F.col("members") <= SHORT)
+    one = short.select("key", F.col("doc").alias("a"), F.col("n_shingles").alias("n_a"),
                        F.col("component").alias("of_a"))
-    other = open_.select("key", F.col("doc").alias("b"), F.col("n_shingles").alias("n_b"),
+    other = short.select("key", F.col("doc").alias("b"), F.col("n_shingles").alias("n_b"),
                          F.col("component").alias("of_b"))
     crossing = one.join(other, "key").where(
         (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & near)
-    more = _linked(crossing.select("a", "b").distinct(), sets, percent)
+    more = _linked(crossing.select("a", "b").distinct(), sets, percent).unionByName(
+        _scanned(open_.where(F.col("members") > SHORT), sets, percent))
     found = components(links.unionByName(more))
 
     labels = classes.join(found, classes["doc"] == found["node"], "left").select(
