@@ -34,7 +34,7 @@ from wardbook.llm.words import hash_ranges, is_space, mix, slices, text_bytes
 SHARD_BYTES = 24 << 20
 NULL_KEY = np.iinfo(np.int64).min
 _MANIFEST = "path string, first_key long, n_docs long, n_ids long"
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 1_000_000
 
 
 def build_hash(keys: np.ndarray) -> dict[str, np.ndarray]:
@@ -82,8 +82,9 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
 class Encoder:
     """Byte-level BPE ids of many texts.
 
-    Such a tokenizer always starts a new piece at a single space between two other
-    characters. So texts are cut there, and each distinct piece is encoded once.
+    Such a tokenizer always starts a new piece at a single space or line end between two
+    other characters. So texts are cut there, and each distinct piece is encoded once.
+    Plain pieces are encoded many at a time, one on a line.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -91,50 +92,84 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
+        (self.line_end,) = self._ids(["\n"])[0]
+        self._forget()
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # of the known pieces, sorted
+        self.begins = self.lengths = np.zeros(0, np.int64)  # where their ids are
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, raw: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray,
+               plain: np.ndarray) -> None:
+        """Encode new pieces and add them to the known ones."""
+        flat, lengths = [self.ids], np.zeros(len(hashes), np.int64)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        spans = list(zip(starts[order].tolist(), ends[order].tolist(), strict=True))
+        n = int(plain.sum())
+        for at in range(0, n, 1000):
+            joined = b"".join(raw[a:b] + b"\n" for a, b in spans[at:min(at + 1000, n)]).decode()
+            ids = np.array(self._ids([joined])[0], np.uint32)
+            stops = np.flatnonzero(ids == self.line_end)
+            lengths[at:at + len(stops)] = np.diff(stops, prepend=-1) - 1
+            flat.append(ids[ids != self.line_end])
+        for i, ids in enumerate(self._ids([raw[a:b].decode() for a, b in spans[n:]])):
+            lengths[n + i] = len(ids)
+            flat.append(np.array(ids, np.uint32))
+        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        hashes = np.concatenate([self.hashes, hashes[order]])
+        sorted_ = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[sorted_]
+        self.begins = np.concatenate([self.begins, begins])[sorted_]
+        self.lengths = np.concatenate([self.lengths, lengths])[sorted_]
+        self.ids = np.concatenate(flat)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
         data, bounds = text_bytes(column)
-        starts, ends, hashes = _pieces(data, bounds)
+        starts, ends, hashes, plain = _pieces(data, bounds)
         distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > _KNOWN_PIECES:
-            self.forget()
-        number = [self.known.get(h, -1) for h in distinct.tolist()]
-        new = [i for i, n in enumerate(number) if n < 0]
-        raw = data.tobytes()
-        texts = [raw[starts[first[i]]:ends[first[i]]].decode() for i in new]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False),
-                            strict=True):
-            number[i] = self.known[int(distinct[i])] = len(self.ids)
-            self.ids.append(np.array(found.ids, np.uint32))
-        table = [self.ids[n] for n in number]
-        lengths = np.array([len(x) for x in table], np.int64)
-        flat = np.concatenate([*table, np.zeros(0, np.uint32)])
-        begins = np.cumsum(lengths) - lengths
-        each = lengths[inverse]
-        shift = np.repeat(begins[inverse] - (np.cumsum(each) - each), each)
+        if len(self.hashes) > _KNOWN_PIECES:
+            self._forget()
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[place] != distinct
+        new |= place == len(self.hashes)
+        if new.any():
+            first = first[new]
+            self._learn(data.tobytes(), starts[first], ends[first], distinct[new], plain[first])
+            place = np.searchsorted(self.hashes, distinct)
+        each, begins = self.lengths[place][inverse], self.begins[place][inverse]
         total = np.concatenate([[0], np.cumsum(each)])
-        return flat[np.arange(len(shift)) + shift], np.diff(total[np.searchsorted(starts, bounds)])
+        ids = self.ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], each)]
+        return ids, np.diff(total[np.searchsorted(starts, bounds)])
 
 
 def _pieces(data: np.ndarray, bounds: np.ndarray):
-    """Ranges of the texts between safe cuts, and a hash of each range's bytes."""
+    """Ranges of the texts between safe cuts, a hash of each, and which are plain.
+
+    A plain piece has no white space but for one leading space.
+    """
     # Letters are ASCII or start with byte C3 here; other characters may be white space.
-    latin = data == 0xC3
-    first = (data < 0x80) & ~is_space(data) | latin
+    space, latin = is_space(data), data == 0xC3
+    first = (data < 0x80) & ~space | latin
     last = first & ~latin
     last[1:] |= latin[:-1]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (data[1:-1] == 0x20) & last[:-2] & first[2:]
+    between = np.zeros(len(data), bool)
+    between[1:-1] = last[:-2] & first[2:]
+    cut[:-1] = between & ((data == 0x20) | (data == 0x0A))
+    cut[1:] |= between & (data == 0x0A)
     cut[bounds] = True
     edges = np.flatnonzero(cut)
     starts, ends = edges[:-1], edges[1:]
-    return starts, ends, hash_ranges(data, starts, ends)
+    lead = data[starts] == 0x20
+    begin = np.minimum(starts + lead, len(data) - 1)
+    spaces = np.concatenate([[0], np.cumsum(space)])
+    plain = first[begin] & last[ends - 1] & (spaces[ends] - spaces[starts] == lead)
+    return starts, ends, hash_ranges(data, starts, ends), plain
 
 
 def _writer(folder: str, tokenizer_json: str, end_id: int | None):

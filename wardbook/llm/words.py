@@ -19,7 +19,7 @@ import pyarrow as pa
 _MASK = (1 << 64) - 1
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
