@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 
 from wardbook.operators.rules import Rule, first_failure
 
-MAX_ROUNDS = 200
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -68,7 +66,7 @@ def _accepted_in_round(judged: DataFrame, existing: DataFrame | None) -> DataFra
 
 
 def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None = None,
-                            max_rounds: int = MAX_ROUNDS, rank_rules: bool = True) -> DataFrame:
+                            rank_rules: bool = True) -> DataFrame:
     """Judge employee rows under the supervisor rules, in arrival order.
 
     ``candidates``: seq, employee_id, emp_rank, supervisor_id; rows that
@@ -78,6 +76,9 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
     Returns the candidates with ``_fail`` (NULL, or the supervisor rule
     failed) and ``accepted``; rows that pass the supervisor rules but lose
     on the key get ``_fail`` NULL and ``accepted`` false.
+
+    Each round settles one more level of the hierarchy, so a chain of any
+    depth ends after as many rounds as it is long.
     """
     spark = candidates.sparkSession
     candidates = _cut(candidates.select("seq", "employee_id", "emp_rank", "supervisor_id"))
@@ -85,7 +86,7 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
     base = (existing.select("employee_id", "seq", "emp_rank") if existing is not None
             else spark.createDataFrame([], schema))
     accepted = spark.createDataFrame([], schema)
-    for _ in range(max_rounds):
+    while True:
         judged = judge_supervisors(candidates, base.unionByName(accepted), rank_rules)
         new_accepted = _cut(_accepted_in_round(judged, existing))
         changed = (new_accepted.exceptAll(accepted).limit(1).count()
@@ -96,7 +97,6 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
             won = accepted.select("seq", F.lit(True).alias("accepted"))
             return (final.join(won, "seq", "left")
                          .withColumn("accepted", F.coalesce("accepted", F.lit(False))))
-    raise RuntimeError(f"supervisor rules did not converge in {max_rounds} rounds")
 
 
 # --- pointer doubling ----------------------------------------------------------------
@@ -192,16 +192,14 @@ def subtree_sizes(forest: DataFrame) -> DataFrame:
     """
     state = _cut(forest.select("id", F.col("nxt").alias("up"),
                                F.lit(1).cast("bigint").alias("h")))
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("up").isNotNull()).limit(1).count() == 0:
-            return state.select("id", F.col("h").alias("size"))
+    while state.where(F.col("up").isNotNull()).limit(1).count():
         contrib = (state.where(F.col("up").isNotNull())
                    .groupBy(F.col("up").alias("id")).agg(F.sum("h").alias("_add")))
         hop = state.select(F.col("id").alias("up"), F.col("up").alias("_up"))
         state = _cut(state.join(contrib, "id", "left").join(hop, "up", "left").select(
             "id", F.col("_up").alias("up"),
             (F.col("h") + F.coalesce("_add", F.lit(0))).alias("h")))
-    raise RuntimeError("hierarchy deeper than 2^MAX_ROUNDS")
+    return state.select("id", F.col("h").alias("size"))
 
 
 def staff_below(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from wardbook.sources.tables import HospitalTables
 
 
 def _keyed(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    return df.join(keys.select(column).where(F.col(column).isNotNull()), column, "left_semi")
+    # Distinct keys: a key that repeats very often would land in one task.
+    wanted = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    return df.join(wanted, column, "left_semi")
 
 
 def patient_report(spark: SparkSession, base_dir: str, keys: DataFrame) -> DataFrame:
