@@ -21,6 +21,7 @@ from wardbook.llm.words import mix, slices, text_bytes
 
 LANES = 1024
 UNKNOWN = "und"
+PARTS = 256
 
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -98,10 +99,14 @@ def learn_profiles(docs: DataFrame, per_language: int = 2000) -> dict[str, list[
     Each is learnt from at most ``per_language`` texts, chosen by a hash of ``doc_id``. Rows
     without language, text or ``doc_id`` are not learnt from.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = (docs.where("lang is not null and text is not null and doc_id is not null")
-              .select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("doc_id", "lang"))
+              .select("doc_id", "lang", F.pmod(F.crc32(F.col("doc_id").cast("string")),
+                                               F.lit(PARTS)).alias("part")))
+    for group in (["lang", "part"], ["lang"]):  # parts first: a language may hold most rows
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= per_language)
+    chosen = chosen.select("doc_id", "lang")
     # At most per_language ids for each language are broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = sample.select("lang", "text").groupBy("lang").applyInArrow(

@@ -20,6 +20,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -199,7 +200,7 @@ def _partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pages, known = found.get(host.as_py(), (0, own))
             found[host.as_py()] = pages + 1, align(known, own)
         yield pa.RecordBatch.from_pylist(
-            [{"host": h, "part": (hash(json.dumps(w)) + number) % 64, "pages": n,
+            [{"host": h, "part": (crc32(json.dumps(w).encode()) + number) % 64, "pages": n,
               "wrapper": json.dumps(w)} for h, (n, w) in found.items()], schema=_PARTIAL_SCHEMA)
 
 
