@@ -30,7 +30,7 @@ def serial_employees(rows, rules=True):
     """seq -> (rule, error_code); rule None when accepted.
 
     Without ``rules`` only the reference to an earlier accepted supervisor
-    is checked, not the ranks.
+    is checked, not the ranks, and a row may name itself.
     """
     accepted: dict = {}
     out = {}
@@ -44,7 +44,8 @@ def serial_employees(rows, rules=True):
             res = ("type", None)
         elif rules and rank < 2 and sup is None:
             res = ("supervisor_required", -20056)
-        elif sup is not None and sup not in accepted:
+        elif (sup is not None and sup not in accepted
+              and (rules or sup != r["employee_id"])):
             res = ("unknown_supervisor", None)
         elif rules and rank == 0 and accepted[sup] != 1:
             res = ("supervisor_rank", -20057)

@@ -66,7 +66,7 @@ def test_load_without_business_rules(spark, data_root, tmp_path):
                for r in loader.decisions(table).select("seq", "rule", "error_code").collect()}
         assert got == want[table], table
     supplied = {r["seq"]: r["insurance_payment"] for r in _rows(folder, "admission")}
-    stored = loader.stored("admission").select("seq", "insurance_payment").collect()
+    stored = loader.rows_stored("admission").select("seq", "insurance_payment").collect()
     assert any(r.insurance_payment is not None for r in stored)
     assert all(r.insurance_payment == supplied[r.seq] for r in stored)
 
@@ -107,6 +107,6 @@ def test_load_summary_adds_up(spark, data_root, tmp_path):
     rows = {r.table_name: r for r in load_summary(spark, folder, out_dir=str(tmp_path)).collect()}
     assert set(rows) == set(LOAD_ORDER)
     for table, r in rows.items():
-        assert r.stored + r.quarantined == r.distinct_rows, table
-        assert r.received >= r.distinct_rows
-        assert r.received == len(_rows(folder, table))
+        assert r.rows_stored + r.rows_quarantined == r.distinct_rows, table
+        assert r.rows_received >= r.distinct_rows
+        assert r.rows_received == len(_rows(folder, table))

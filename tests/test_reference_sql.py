@@ -11,9 +11,13 @@ import os
 import pytest
 
 from tests.conftest import as_multiset, duck_for
-from wardbook.plans import audits, reports
+from wardbook.plans import audits, occupancy, reports, views
 
 CASES = {
+    "peak_room_occupancy": (occupancy.peak_room_occupancy, occupancy.PEAK_ROOM_OCCUPANCY_SQL),
+    "readmissions": (occupancy.readmissions, occupancy.READMISSIONS_SQL),
+    "frequent_critical_cases_sql": (views.frequent_critical_cases_sql,
+                                    reports.FREQUENT_CRITICAL_CASES_SQL),
     "occupied_rooms": (reports.occupied_rooms, reports.OCCUPIED_ROOMS_SQL),
     "direct_reports": (reports.direct_reports, reports.DIRECT_REPORTS_SQL),
     "headcount_by_rank": (reports.headcount_by_rank, reports.HEADCOUNT_BY_RANK_SQL),

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.dates import is_bad_date_text, parse_text_date
-from wardbook.functions.text import is_missing, too_long
+from wardbook.functions.text import empty_as_null, is_missing, too_long
 from wardbook.sources.tables import TableSpec
 
-_VIOLATION_COLUMNS = ["table_name", "seq", "column_name"]
-
 
 def _explode_labels(df: DataFrame, spec: TableSpec, labelled: list[Column]) -> DataFrame:
     if not labelled:
@@ -70,12 +68,15 @@ def check_foreign_key(child: DataFrame, spec: TableSpec, column: str,
 def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose key has a NULL part, or whose key another ``seq`` shares.
 
-    Text-date key parts are compared as parsed dates (unparseable = NULL).
+    Text-date key parts are compared as parsed dates (unparseable = NULL), and
+    an empty string counts as NULL.
     Duplicates are found by a partially aggregated min/max of ``seq`` per
     key and a semi-join back, so a hot key never lands in one task whole.
     Re-delivered copies share their ``seq`` and so never count as sharing.
     """
-    key_cols = [parse_text_date(c).alias(c) if c in spec.date_columns else F.col(c)
+    types = dict(spec.columns)
+    key_cols = [parse_text_date(c).alias(c) if c in spec.date_columns else
+                empty_as_null(c).alias(c) if types[c].typeName() == "string" else F.col(c)
                 for c in spec.key]
     keyed = df.select("seq", *key_cols)
     has_null = None

@@ -8,7 +8,7 @@ Two kinds of work:
   candidates against the accepted set of the previous round. Every
   decision depends only on rows with a lower ``seq``, so the rounds
   converge to the unique serial outcome after at most (longest dependency
-  chain + 1) rounds; convergence is checked, and a round limit fails loudly.
+  chain + 1) rounds.
 
 * ``reporting_chain`` / ``staff_below``: climbing ``supervisor_id``
   pointers by pointer doubling (each round squares the jump), so a chain of
@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 from wardbook.operators.rules import Rule, first_failure
 
 
+BEFORE_ALL = -(1 << 62)  # stands for the seq of rows stored earlier
+
+
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -47,8 +50,11 @@ def judge_supervisors(candidates: DataFrame, accepted: DataFrame,
     sup = accepted.select(F.col("employee_id").alias("supervisor_id"),
                           F.col("seq").alias("_sup_seq"), F.col("emp_rank").alias("_sup_rank"))
     j = candidates.join(sup, "supervisor_id", "left")
-    rules = [Rule("unknown_supervisor", F.col("supervisor_id").isNotNull()
-                  & (F.col("_sup_seq").isNull() | (F.col("_sup_seq") >= F.col("seq"))))]
+    unknown = F.col("supervisor_id").isNotNull() & (
+        F.col("_sup_seq").isNull() | (F.col("_sup_seq") >= F.col("seq")))
+    if not rank_rules:  # a plain reference may point at the row itself
+        unknown &= F.col("supervisor_id") != F.col("employee_id")
+    rules = [Rule("unknown_supervisor", unknown)]
     if rank_rules:
         rules += [
             Rule("supervisor_rank", (F.col("emp_rank") == 0) & (F.col("_sup_rank") != 1), -20057),
@@ -70,8 +76,8 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
     """Judge employee rows under the supervisor rules, in arrival order.
 
     ``candidates``: seq, employee_id, emp_rank, supervisor_id; rows that
-    passed the row-local rules. ``existing``: employee_id, seq, emp_rank of
-    rows accepted earlier (all with lower ``seq``), or None.
+    passed the row-local rules. ``existing``: employee_id, emp_rank of rows
+    accepted before all of these, or None.
 
     Returns the candidates with ``_fail`` (NULL, or the supervisor rule
     failed) and ``accepted``; rows that pass the supervisor rules but lose
@@ -83,7 +89,7 @@ def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None =
     spark = candidates.sparkSession
     candidates = _cut(candidates.select("seq", "employee_id", "emp_rank", "supervisor_id"))
     schema = "employee_id bigint, seq bigint, emp_rank bigint"
-    base = (existing.select("employee_id", "seq", "emp_rank") if existing is not None
+    base = (existing.select("employee_id", F.lit(BEFORE_ALL).alias("seq"), "emp_rank") if existing is not None
             else spark.createDataFrame([], schema))
     accepted = spark.createDataFrame([], schema)
     while True:

@@ -118,7 +118,9 @@ CHECK_FOREIGN_KEYS_SQL = _sql_union([
 
 def _primary_key_sql(name: str) -> str:
     spec = TABLES[name]
-    keys = [f"{sqltext.text_date(c)} AS {c}" if c in spec.date_columns else c for c in spec.key]
+    types = dict(spec.columns)
+    keys = [f"{sqltext.text_date(c)} AS {c}" if c in spec.date_columns else
+            f"nullif({c}, '') AS {c}" if types[c].typeName() == "string" else c for c in spec.key]
     any_null = " OR ".join(f"{c} IS NULL" for c in spec.key)
     cols = ", ".join(spec.key)
     return (f"SELECT '{name}' AS table_name, seq, CASE WHEN {any_null} THEN 'null_key' "

@@ -31,10 +31,16 @@ def approx_distinct_critical_patients(spark: SparkSession, base_dir: str,
 def approx_doctor_load_quantiles(spark: SparkSession, base_dir: str,
                                  quantiles: tuple[float, ...] = QUANTILES,
                                  accuracy: int = 10000) -> DataFrame:
-    """Quantiles of examinations per doctor, one row per quantile."""
+    """Quantiles of examinations per doctor, one row per quantile.
+
+    The count at the nearest rank: with few doctors the next rank up would be too far off.
+    """
     counts = (HospitalTables(spark, base_dir).current_keys("examine")
               .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n")))
-    est = counts.agg(F.percentile_approx("n", list(quantiles), accuracy).alias("v"))
+    doctors = max(1, counts.count())
+    ranks = [min(max(round(q * doctors), 1), doctors) for q in quantiles]
+    est = counts.agg(F.percentile_approx("n", [(r - 0.5) / doctors for r in ranks],
+                                         accuracy).alias("v"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(q)) for q in quantiles]).alias("quantile"),
                          F.col("v").alias("examinations"))
     return (est.select(F.explode(pairs).alias("p"))

@@ -14,15 +14,16 @@ order would do:
 
 Re-delivered copies are dropped first and empty strings count as NULL.
 
-Outputs, under one run folder: ``<table>/decided`` (every distinct row with
-its decision), ``<table>/stored`` (accepted rows, typed, dates parsed) and
-``<table>/quarantine`` (rejected rows with rule and error code). Parent
+Outputs, under one run folder: ``<table>/stored`` (accepted rows, typed, dates
+parsed) and ``<table>/quarantine`` (rejected rows with rule and error code). Parent
 jobs run first and children read the parents' stored tables back from
 storage, which also cuts the lineage between jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -141,30 +142,37 @@ def _with_parent_flags(rows: DataFrame, table: str,
     return rows, failed
 
 
+def rows_of(mixed: DataFrame, table: str) -> DataFrame:
+    """The rows of ``table`` in a batch that holds several tables (``table_name``)."""
+    return mixed.where(F.col("table_name") == table).select(*TABLES[table].column_names, "seq")
+
+
+def judge(batch: DataFrame, table: str, parents: dict[str, DataFrame],
+          rules: bool = True) -> DataFrame:
+    """Every distinct row with ``_fail``: the first row-local or reference rule it fails."""
+    rows, fk_failed = _with_parent_flags(prepare(batch, table), table, parents)
+    checks = local_rules(table, rules)
+    if fk_failed:
+        cond = fk_failed[0]
+        for c in fk_failed[1:]:
+            cond = cond | c
+        checks.append(Rule("foreign_key", cond))
+    return rows.withColumn("_fail", first_failure(checks))
+
+
 def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None = None,
            existing: DataFrame | None = None, rules: bool = True) -> DataFrame:
     """Every distinct row of ``batch`` with ``accepted``, ``rule``, ``error_code``.
 
     ``parents``: stored (accepted) tables of the parents, by table name.
-    ``existing``: rows already stored for ``table`` (all with lower ``seq``),
-    used when batches arrive one after another; None for an empty table.
+    ``existing``: rows already stored for ``table``, which count as earlier
+    whatever their ``seq``; None for an empty table.
     ``rules``: apply the business rules; False checks the declared
     constraints only (keys, references, NOT NULL, domains, types).
     """
-    parents = parents or {}
-    business = rules
-    rows = prepare(batch, table)
-    rules = local_rules(table, business)
-    rows, fk_failed = _with_parent_flags(rows, table, parents)
-    if fk_failed:
-        cond = fk_failed[0]
-        for c in fk_failed[1:]:
-            cond = cond | c
-        rules.append(Rule("foreign_key", cond))
-    rows = rows.withColumn("_fail", first_failure(rules))
-
+    rows = judge(batch, table, parents or {}, rules)
     if table == "employee":
-        return _decide_employees(rows, existing, business)
+        return _decide_employees(rows, existing, rules)
 
     key = _key_columns(table)
     if existing is not None:
@@ -178,7 +186,7 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
     rows = rows.join(winners, "seq", "left")
     pk_lost = F.col("_fail").isNull() & F.col("_first").isNull()
 
-    if table == "room_service" and business:
+    if table == "room_service" and rules:
         rows = _room_service_limit(rows, existing)
         rule = (F.when(F.col("_fail").isNotNull(), F.col("_fail.rule"))
                 .when(pk_lost & (F.col("_pair_accepted") | F.col("_stored").isNotNull()),
@@ -276,43 +284,59 @@ class Loader:
     every row is the union of the two: stored rows are accepted, quarantined
     rows carry their rule and error code.
 
-    ``append_to``: the output folder of an earlier run. Its stored tables
-    are the current state: the new batches are checked against them (keys,
-    references, the room-service limit and supervisors carry over) and the
-    new stored tables hold the earlier rows plus the newly accepted ones.
-    Without it every table starts empty (a replacing load).
+    ``append_to``: the output folder of an earlier run, or several, oldest
+    first. Their stored tables are the current state: the new batches are
+    checked against them (keys, references, the room-service limit and
+    supervisors carry over). Only newly accepted rows are written;
+    ``stored`` reads all runs. Without it every table starts empty.
+    ``mixed``: a batch with rows of several tables, told apart by
+    ``table_name``, to load instead of one file per table.
     ``rules``: False loads with the declared constraints only.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                 rules: bool = True, append_to: str | None = None):
+                 rules: bool = True, append_to: str | Sequence[str] | None = None,
+                 mixed: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.out_dir = out_dir or new_output_dir(spark, "load")
         self.rules = rules
-        self.append_to = append_to
+        self.earlier = [append_to] if isinstance(append_to, str) else list(append_to or [])
+        self.mixed = mixed
         self._done: set[str] = set()
 
+    def _batch(self, table: str) -> DataFrame:
+        if self.mixed is None:
+            return read_batch(self.spark, self.base_dir, table)
+        if set(TABLES[table].column_names) <= set(self.mixed.columns):
+            return rows_of(self.mixed, table)
+        return self.spark.createDataFrame([], TABLES[table].schema)
+
     def _earlier(self, table: str) -> DataFrame | None:
-        if self.append_to is None:
-            return None
-        return self.spark.read.parquet(f"{self.append_to.rstrip('/')}/{table}/stored")
+        folders = [f"{run.rstrip('/')}/{table}/stored" for run in self.earlier]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def path(self, table: str, part: str) -> str:
         return f"{self.out_dir}/{table}/{part}"
 
-    def stored(self, table: str) -> DataFrame:
+    def added(self, table: str) -> DataFrame:
+        """The rows that this run accepted."""
         self.run(table)
         return self.spark.read.parquet(self.path(table, "stored"))
 
+    def stored(self, table: str) -> DataFrame:
+        """All rows stored so far, those of earlier runs included."""
+        added, earlier = self.added(table), self._earlier(table)
+        return added if earlier is None else earlier.unionByName(added)
+
     def quarantine(self, table: str) -> DataFrame:
         self.run(table)
         return self.spark.read.parquet(self.path(table, "quarantine"))
 
     def decisions(self, table: str) -> DataFrame:
-        """seq, the key, accepted, rule, error_code for every distinct row."""
+        """seq, the key, accepted, rule, error_code for every distinct row of this run."""
         keys = DECISION_KEYS[table]
-        accepted = self.stored(table).select(
+        accepted = self.added(table).select(
             "seq", *keys, F.lit(True).alias("accepted"),
             F.lit(None).cast("string").alias("rule"),
             F.lit(None).cast("bigint").alias("error_code"))
@@ -325,14 +349,9 @@ class Loader:
         parents = {}
         for _, parent in PARENTS.get(table, ()):
             parents[parent] = self.stored(parent)
-        batch = read_batch(self.spark, self.base_dir, table)
-        earlier = self._earlier(table)
-        decided = decide(batch, table, parents, existing=earlier, rules=self.rules).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        stored = stored_rows(decided, table, self.rules)
-        if earlier is not None:
-            stored = earlier.unionByName(stored)
-        stored.write.mode("errorifexists").parquet(self.path(table, "stored"))
+        decided = decide(self._batch(table), table, parents, existing=self._earlier(table),
+                         rules=self.rules).persist(StorageLevel.MEMORY_AND_DISK)
+        stored_rows(decided, table, self.rules).write.mode("errorifexists").parquet(self.path(table, "stored"))
         (decided.where(~F.col("accepted")).drop("accepted")
          .write.mode("errorifexists").parquet(self.path(table, "quarantine")))
         decided.unpersist()
@@ -452,16 +471,22 @@ def load_summary(spark: SparkSession, base_dir: str, rules: bool = True,
         # Each figure is a scalar subquery: one aggregate per table, no joins.
         frames.append(spark.range(1).select(
             F.lit(table).alias("table_name"),
-            batch.agg(F.count(F.lit(1))).scalar().alias("received"),
+            batch.agg(F.count(F.lit(1))).scalar().alias("rows_received"),
             batch.agg(F.count_distinct("seq")).scalar().alias("distinct_rows"),
-            loader.stored(table).agg(F.count(F.lit(1))).scalar().alias("stored"),
-            loader.quarantine(table).agg(F.count(F.lit(1))).scalar().alias("quarantined")))
+            loader.stored(table).agg(F.count(F.lit(1))).scalar().alias("rows_stored"),
+            loader.quarantine(table).agg(F.count(F.lit(1))).scalar().alias("rows_quarantined")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def load_summary_constraints_only(spark: SparkSession, base_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """``load_summary`` with the business rules off."""
+    return load_summary(spark, base_dir, rules=False, out_dir=out_dir)
+
+
 # --- reference SQL ---------------------------------------------------------------
 # The load decisions restated over the raw batches (DuckDB dialect) for the
 # jobs without the supervisor fixpoint or the room-service limit; tests

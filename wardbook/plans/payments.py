@@ -36,11 +36,9 @@ def apply_changes(admissions: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     Returns (updated admissions with a ``changes`` count, unknown changes).
     A change with a NULL or unknown admission number changes nothing.
     """
-    changes = changes.where(F.col("admission_num").isNotNull())
-    keys = admissions.select("admission_num")
-    known = changes.join(keys, "admission_num", "left_semi")
-    unknown = changes.join(keys, "admission_num", "left_anti")
-    applied = last_two_versions(known, ["admission_num"], ["total_payment"])
+    unknown = changes.join(admissions.select("admission_num"), "admission_num", "left_anti")
+    applied = last_two_versions(changes.where(F.col("admission_num").isNotNull()),
+                                ["admission_num"], ["total_payment"])
     joined = admissions.join(applied, "admission_num", "left")
     has_changes = F.col("versions").isNotNull()
     replaced = F.when(F.col("prev").isNotNull(), F.col("prev.total_payment")).otherwise(
@@ -66,14 +64,16 @@ def apply_payment_updates(spark: SparkSession, base_dir: str,
     """Stored admissions after all payment changes, with the number applied.
 
     Starts from the admissions accepted by the admission load job (insurance
-    NULL). Writes the updated admission table and the unknown changes.
+    NULL). Writes the updated admission table, the changes whose admission is
+    unknown or NULL, and their number.
     """
     out_dir = out_dir or new_output_dir(spark, "payments")
     loader = Loader(spark, base_dir, f"{out_dir}/load")
     admissions = loader.stored("admission").select(*ADMISSION_COLUMNS)
     changes = drop_redeliveries(read_batch(spark, base_dir, "payment_update"))
     updated, unknown = apply_changes(admissions, changes)
-    unknown.write.parquet(f"{out_dir}/unknown_changes")
+    unknown = _write_read(spark, unknown, f"{out_dir}/unknown_changes")
+    unknown.agg(F.count("*").alias("unknown_changes")).write.parquet(f"{out_dir}/unknown_count")
     stored = _write_read(spark, updated, f"{out_dir}/admission")
     return stored.select("admission_num", "total_payment", "insurance_payment", "changes")
 

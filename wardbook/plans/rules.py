@@ -77,12 +77,10 @@ def validate_supervisors(spark: SparkSession, base_dir: str) -> DataFrame:
     fail = first_failure([
         Rule("supervisor_required",
              (F.col("emp_rank") < 2) & F.col("supervisor_id").isNull(), SUPERVISOR_REQUIRED_CODE),
-        Rule("unknown_supervisor", F.col("emp_rank").isNotNull()
-             & F.col("supervisor_id").isNotNull() & F.col("_sup_found").isNull()),
-        Rule("supervisor_rank", (F.col("emp_rank") == 0) & ~F.col("_sup_rank").eqNullSafe(1),
-             -20057),
-        Rule("supervisor_rank", (F.col("emp_rank") == 1) & ~F.col("_sup_rank").eqNullSafe(2),
-             -20058),
+        Rule("unknown_supervisor", F.col("supervisor_id").isNotNull()
+             & F.col("_sup_found").isNull()),
+        Rule("supervisor_rank", (F.col("emp_rank") == 0) & (F.col("_sup_rank") != 1), -20057),
+        Rule("supervisor_rank", (F.col("emp_rank") == 1) & (F.col("_sup_rank") != 2), -20058),
     ])
     return (emp.join(sup, "supervisor_id", "left")
                .withColumn("_fail", fail).where(F.col("_fail").isNotNull())
@@ -119,16 +117,14 @@ VALIDATE_SUPERVISORS_SQL = f"""
 WITH e AS {_sql.current('employee')},
      j AS (SELECT e.employee_id,
              CASE WHEN e.emp_rank < 2 AND e.supervisor_id IS NULL THEN 'supervisor_required'
-                  WHEN e.emp_rank IS NOT NULL AND e.supervisor_id IS NOT NULL
-                       AND s.employee_id IS NULL THEN 'unknown_supervisor'
-                  WHEN e.emp_rank = 0 AND s.emp_rank IS DISTINCT FROM 1 THEN 'supervisor_rank'
-                  WHEN e.emp_rank = 1 AND s.emp_rank IS DISTINCT FROM 2 THEN 'supervisor_rank'
+                  WHEN e.supervisor_id IS NOT NULL AND s.employee_id IS NULL THEN 'unknown_supervisor'
+                  WHEN e.emp_rank = 0 AND s.emp_rank <> 1 THEN 'supervisor_rank'
+                  WHEN e.emp_rank = 1 AND s.emp_rank <> 2 THEN 'supervisor_rank'
              END AS rule,
              CASE WHEN e.emp_rank < 2 AND e.supervisor_id IS NULL THEN {SUPERVISOR_REQUIRED_CODE}
-                  WHEN e.emp_rank IS NOT NULL AND e.supervisor_id IS NOT NULL
-                       AND s.employee_id IS NULL THEN NULL
-                  WHEN e.emp_rank = 0 AND s.emp_rank IS DISTINCT FROM 1 THEN -20057
-                  WHEN e.emp_rank = 1 AND s.emp_rank IS DISTINCT FROM 2 THEN -20058
+                  WHEN e.supervisor_id IS NOT NULL AND s.employee_id IS NULL THEN NULL
+                  WHEN e.emp_rank = 0 AND s.emp_rank <> 1 THEN -20057
+                  WHEN e.emp_rank = 1 AND s.emp_rank <> 2 THEN -20058
              END AS error_code
            FROM e LEFT JOIN e s ON s.employee_id = e.supervisor_id)
 SELECT employee_id, rule, CAST(error_code AS BIGINT) AS error_code FROM j WHERE rule IS NOT NULL"""

@@ -9,8 +9,10 @@ Sinks are ``foreachBatch`` handlers that reuse the batch jobs. Streaming
 state is the stored output itself: micro-batch n reads only what earlier
 micro-batches committed, and commits its own ``batch=n`` folders once. A
 replayed micro-batch (after a failure, Spark re-runs the same batch id on
-the same offsets) finds its committed output and changes nothing. Progress is checkpointed in the query's checkpoint folder, so a
-restart resumes after the last committed micro-batch.
+the same offsets) finds its committed output and changes nothing. A row that
+is delivered again in a later micro-batch is known by its ``seq`` and dropped.
+Progress is checkpointed in the query's checkpoint folder, so a restart
+resumes after the last committed micro-batch.
 
 Running counts (doctor load, intensive-care stays) use Spark's own state:
 streaming de-duplication on the table key, then a streaming aggregate in
@@ -142,6 +144,18 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return query
 
 
+def unseen(batch: DataFrame, handled: DataFrame | None) -> DataFrame:
+    """``batch`` without the rows whose ``seq`` an earlier micro-batch has handled.
+
+    Rows arrive in ``seq`` order, so only files that reach this micro-batch's first ``seq``
+    are read; the others are skipped by their statistics.
+    """
+    first = None if handled is None else batch.agg(F.min("seq")).first()[0]
+    if first is None:
+        return batch
+    return batch.join(handled.where(F.col("seq") >= first).select("seq"), "seq", "left_anti")
+
+
 # --- load jobs on a stream ---------------------------------------------------------
 
 class IngestSink:
@@ -170,9 +184,8 @@ class IngestSink:
     def _narrow(self, batch: DataFrame, existing: DataFrame | None) -> tuple:
         """Stored rows and parent keys that this micro-batch can touch.
 
-        Keeps per-micro-batch work proportional to the micro-batch: the
-        state and the parents are semi-joined with the (small) set of keys
-        the micro-batch references before any other join.
+        The state and the parents are read whole, but semi-joined with the
+        (small) set of keys the micro-batch references before any other join.
         """
         first_key = TABLES[self.table].key[0]
         if existing is not None:
@@ -197,6 +210,7 @@ class IngestSink:
         existing = self.log.read("stored", self._stored_schema(), before=batch_id)
         if existing is not None:
             existing = existing.drop(BATCH)
+        batch = unseen(batch, self.log.read("decided", self._decided_schema(), before=batch_id))
         batch = batch.persist()
         existing, parents = self._narrow(batch, existing)
         decided = self.log.write(decide(batch, self.table, parents, existing),
@@ -288,14 +302,13 @@ def stream_critical_cases(stream: DataFrame, critical_rooms: DataFrame, admissio
     ``patients``: ssn, first_name, last_name (current).
     """
     log = BatchLog(stream.sparkSession, out_dir)
-    stays = (stream.withColumn("start_date", parse_text_date("start_date"))
+    critical = stream.join(critical_rooms.select("room_num").distinct(), "room_num", "left_semi")
+    stays = (critical.withColumn("start_date", parse_text_date("start_date"))
              .where(F.col("admission_num").isNotNull() & F.col("room_num").isNotNull()
                     & F.col("start_date").isNotNull())
              .dropDuplicates(["admission_num", "room_num", "start_date"]))
     adm = admissions.where(F.col("ssn").isNotNull()).select("admission_num", "ssn")
-    counts = (stays.join(critical_rooms.select("room_num").distinct(), "room_num", "left_semi")
-              .join(adm, "admission_num")
-              .groupBy("ssn").agg(F.count(F.lit(1)).alias("icu_count")))
+    counts = (stays.join(adm, "admission_num").groupBy("ssn").agg(F.count(F.lit(1)).alias("icu_count")))
     patients = patients.select("ssn", "first_name", "last_name")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -332,7 +345,9 @@ def stream_prior_doctors(stream: DataFrame, exams: DataFrame, doctors: DataFrame
         patients = arrivals.select("ssn").where(F.col("ssn").isNotNull()).distinct()
         history = arrivals if earlier is None else (
             earlier.join(patients, "ssn", "left_semi").unionByName(arrivals))
-        log.write(prior_doctor_names(arrivals, history, exams, doctors), "rows", batch_id)
+        examined = exams.join(history.select("admission_num").distinct(), "admission_num",
+                              "left_semi")
+        log.write(prior_doctor_names(arrivals, history, examined, doctors), "rows", batch_id)
 
     run_stream(stream, handler, checkpoint)
     rows_schema = StructType([StructField("admission_num", LongType()),
@@ -352,6 +367,7 @@ def stream_payment_updates(stream: DataFrame, admissions: DataFrame, out_dir: st
     log = BatchLog(spark, out_dir)
     base = admissions.select(*ADMISSION_COLUMNS).withColumn("changes", F.lit(0).cast("bigint"))
     state_schema = base.schema
+    applied_schema = StructType([StructField("seq", LongType())])
 
     def current(before: int | None, keys: DataFrame | None = None) -> DataFrame:
         """State per admission before micro-batch ``before`` (only ``keys`` if given)."""
@@ -366,6 +382,7 @@ def stream_payment_updates(stream: DataFrame, admissions: DataFrame, out_dir: st
                           "left_anti").unionByName(latest)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
+        batch = unseen(batch, log.read("applied", applied_schema, before=batch_id))
         changes = drop_redeliveries(batch).select("admission_num", "total_payment", "seq")
         keys = changes.select("admission_num").where(F.col("admission_num").isNotNull()).distinct()
         touched = current(batch_id, keys)
@@ -374,6 +391,7 @@ def stream_payment_updates(stream: DataFrame, admissions: DataFrame, out_dir: st
         merged = updated.join(prior, "admission_num").select(
             *ADMISSION_COLUMNS, (F.col("changes") + F.col("_before")).alias("changes"))
         log.write(merged, "state", batch_id)
+        log.write(changes.select("seq"), "applied", batch_id)
 
     run_stream(stream, handler, checkpoint)
     return current(None).select("admission_num", F.col("total_payment").cast(MONEY),
