@@ -11,9 +11,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
+
+from wardbook.llm import work
 
 # Notices by which projects put their files under a licence, with the names of the SPDX list.
 TEMPLATES = [
@@ -37,25 +42,67 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
-SPEAKS = r"(?i)licen[cs]e|copyright|spdx|permission is hereby|redistribution and use"
+SPEAKS = ("license", "licence", "copyright", "spdx", "permission is hereby",
+          "redistribution and use")
 FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 MIN_COSINE = 0.6
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[a-z0-9.]*[a-z0-9]", text.lower())
+WORD = re.compile(r"[a-z0-9.]*[a-z0-9]")
+
+
+class Templates:
+    """TF-IDF vectors of the templates, as a list of (template, weight) for each word."""
+
+    def __init__(self) -> None:
+        bags = [Counter(WORD.findall(text.lower())) for _, text in TEMPLATES]
+        seen = Counter(word for bag in bags for word in bag)
+        self.idf = {word: math.log((1 + len(bags)) / n) for word, n in seen.items()}
+        self.rare = math.log(1 + len(bags))
+        self.holders: dict[str, list[tuple[int, float]]] = {}
+        for number, bag in enumerate(bags):
+            length = math.sqrt(sum((n * self.idf[word]) ** 2 for word, n in bag.items()))
+            for word, n in bag.items():
+                self.holders.setdefault(word, []).append((number, n * self.idf[word] / length))
+
+    def nearest(self, passage: str) -> tuple[float, str]:
+        """The largest cosine of a lower-case passage with a template, and its licence."""
+        dots = [0.0] * len(TEMPLATES)
+        square = 0.0
+        for word, n in Counter(WORD.findall(passage)).items():
+            weight = n * self.idf.get(word, self.rare)
+            square += weight * weight
+            for number, own in self.holders.get(word, ()):
+                dots[number] += weight * own
+        length = math.sqrt(square) or 1.0
+        return max((dot / length, name) for dot, (name, _) in zip(dots, TEMPLATES, strict=True))
+
+
+def _notices(text: str, whole: bool) -> set[str]:
+    """The distinct passages to compare: a licence file whole, else the lines that speak of one."""
+    text = text.lower()
+    if whole:
+        return {text}
+    if not any(word in text for word in SPEAKS):
+        return set()
+    return {line for line in text.split("\n") if any(word in line for word in SPEAKS)}
+
+
+@F.arrow_udf(StructType().add("score", DoubleType()).add("licence", StringType()))
+def own_licence(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The licence that each text gives itself; null if no notice is near enough to a template."""
+    templates = Templates()
+    for texts, whole in columns:
+        found = []
+        for text, file in zip(texts, whole, strict=True):
+            near = max(map(templates.nearest, _notices(text.as_py() or "", file.as_py())),
+                       default=(0.0, ""))
+            found.append({"score": near[0], "licence": near[1]} if near[0] >= MIN_COSINE else None)
+        yield pa.array(found, pa.struct([("score", pa.float64()), ("licence", pa.string())]))
 
 
-def template_weights() -> tuple[list[tuple[int, str, str, float]], float]:
-    """Unit TF-IDF weights (template, licence, word, weight, idf), and the idf of other words."""
-    bags = [Counter(_words(text)) for _, text in TEMPLATES]
-    seen = Counter(w for bag in bags for w in bag)
-    idf = {w: math.log((1 + len(bags)) / n) for w, n in seen.items()}
-    rows = []
-    for i, bag in enumerate(bags):
-        length = math.sqrt(sum((n * idf[w]) ** 2 for w, n in bag.items()))
-        rows += [(i, TEMPLATES[i][0], w, n * idf[w] / length, idf[w]) for w, n in bag.items()]
-    return rows, math.log(1 + len(bags))
+def _folder(path: Column) -> Column:
+    return F.regexp_replace(path, "/?[^/]*$", "")
 
 
 def file_licences(files: DataFrame) -> DataFrame:
@@ -64,56 +111,29 @@ def file_licences(files: DataFrame) -> DataFrame:
     ``origin`` is ``header`` for a notice in the file, ``file`` for a licence file, and
     ``inherited`` for the nearest licensed directory above; a file without any has three
     nulls. The whole text of a file is read, line by line. Null texts have no notice; rows
-    without ``path`` are left out; texts with the same path count together. ``files`` needs
-    ``path`` and ``text``; other columns are ignored. An empty table gives an empty result.
+    without ``path`` are left out; of texts with the same path the nearest to a template
+    counts. ``files`` needs ``path`` and ``text``; other columns are ignored. An empty table
+    gives an empty result.
     """
-    spark = files.sparkSession
-    rows, rare = template_weights()
-    weights = spark.createDataFrame(
-        rows, "template int, licence string, word string, weight double, idf double")
-    known = weights.select("word", "idf").distinct()
-    name = F.regexp_extract("path", "([^/]*)$", 1)
-    licence_file = name.rlike(FILES)
-    passages = files.where("path is not null").select("path", F.when(
-        licence_file, F.array("text")).otherwise(F.filter(
-            F.split("text", "\n"), lambda line: line.rlike(SPEAKS))).alias("lines"))
-    # Passages are numbered per row, so equal paths keep theirs apart.
-    said = passages.select("path", F.posexplode("lines").alias("line", "said")).where(
-        "said is not null").withColumn("line", F.xxhash64("line", "said"))
-    counts = (said.select("path", "line", F.explode(F.regexp_extract_all(
-        F.lower("said"), F.lit("[a-z0-9.]*[a-z0-9]"), F.lit(0))).alias("word"))
-        .groupBy("path", "line", "word").agg(F.count("*").alias("n")))
-    lengths = (counts.join(known, "word", "left").groupBy("path", "line").agg(F.sqrt(F.sum(
-        F.pow(F.col("n") * F.coalesce("idf", F.lit(rare)), 2))).alias("length")))
-    near = (counts.join(weights, "word").groupBy("path", "line", "template", "licence")
-            .agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("dot"))
-            .join(lengths, ["path", "line"])
-            .withColumn("score", F.col("dot") / F.col("length")).where(F.col("score") >= MIN_COSINE))
-    best = F.max(F.struct("score", "licence")).alias("best")
-    own = near.groupBy("path").agg(best).select(
-        "path", F.col("best.licence").alias("licence"), F.col("best.score").alias("score"))
-    return _inherited(files.where("path is not null").select("path").distinct(), own, licence_file)
-
-
-def _folder(path: Column) -> Column:
-    return F.regexp_replace(path, "/?[^/]*$", "")
-
-
-def _inherited(paths: DataFrame, own: DataFrame, licence_file: Column) -> DataFrame:
-    """Own licences, and for the other paths that of the nearest licensed folder."""
-    order = Window.partitionBy("folder").orderBy(F.desc("score"), "path")
-    folders = (own.where(licence_file).withColumn("folder", _folder(F.col("path")))
-               .withColumn("place", F.row_number().over(order)).where("place = 1")
-               .select("folder", F.col("licence").alias("above"), F.col("score").alias("above_score")))
-    every = paths.join(own, "path", "left")
-    parts = F.split(_folder(F.col("path")), "/")
-    above = (every.where("licence is null").select("path", F.explode(F.transform(
-        F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(
-            n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("folder"))))
-        .alias("up")).select("path", "up.depth", "up.folder").join(folders, "folder")
-        .groupBy("path").agg(F.max(F.struct("depth", "above", "above_score")).alias("near")))
-    return every.join(above, "path", "left").select(
-        "path", F.coalesce("licence", "near.above").alias("licence"),
-        F.coalesce("score", "near.above_score").alias("score"),
-        F.when(F.col("licence").isNotNull(), F.when(licence_file, "file").otherwise("header"))
-        .when(F.col("near").isNotNull(), "inherited").alias("origin"))
+    licence_file = F.regexp_extract("path", "([^/]*)$", 1).rlike(FILES)
+    own = work.written(
+        files.where("path is not null").select("path", own_licence("text", licence_file).alias("own"))
+        .groupBy("path").agg(F.max("own").alias("own"))
+        .withColumn("folder", _folder(F.col("path"))), "notices")
+    return own.join(_inherited(own, licence_file), "folder", "left").select(
+        "path", F.coalesce("own.licence", "above.licence").alias("licence"),
+        F.coalesce("own.score", "above.score").alias("score"),
+        F.when(F.col("own").isNotNull(), F.when(licence_file, "file").otherwise("header"))
+        .when(F.col("above").isNotNull(), "inherited").alias("origin"))
+
+
+def _inherited(own: DataFrame, licence_file: Column) -> DataFrame:
+    """``folder`` and ``above``, the licence of the nearest licensed folder, itself included."""
+    licensed = (own.where(F.col("own").isNotNull() & licence_file).groupBy("folder")
+                .agg(F.max("own").alias("own")).select(F.col("folder").alias("up"), "own"))
+    parts = F.split("folder", "/")
+    folders = own.where("own is null").select("folder").distinct()
+    upwards = F.transform(F.sequence(F.lit(0), F.size(parts)),
+                          lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    return (folders.select("folder", F.posexplode(upwards).alias("depth", "up"))
+            .join(licensed, "up").groupBy("folder").agg(F.max_by("own", "depth").alias("above")))
