@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.llm.words import mix, slices, text_bytes
+from wardbook.llm.words import SMALL_SLICE_BYTES, mix, slices, text_bytes
 
 LANES = 1024
 UNKNOWN = "und"
@@ -87,7 +87,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _profile(texts: pa.Table) -> pa.Table:
     total = np.zeros(LANES)
     column = texts.column("text").combine_chunks()
-    for start, stop in slices(column):
+    for start, stop in slices(column, SMALL_SLICE_BYTES):
         total += _unit(text_vectors(column.slice(start, stop - start))).sum(axis=0)
     return pa.table({"lang": texts.column("lang")[:1], "profile": [total.tolist()]},
                     schema=pa.schema([("lang", pa.string()), ("profile", pa.list_(pa.float64()))]))
@@ -127,7 +127,7 @@ def identifier(profiles: dict[str, list[float]]) -> Callable[[Column], Column]:
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             langs, scores = [], []
-            for start, stop in slices(column):
+            for start, stop in slices(column, SMALL_SLICE_BYTES):
                 vectors = text_vectors(column.slice(start, stop - start))
                 if not names:
                     vectors = vectors[:, :0]

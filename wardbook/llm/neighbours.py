@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType
 
 from wardbook.llm import work
 from wardbook.llm.components import components
-from wardbook.llm.words import mix, slices, split_words, windows
+from wardbook.llm.words import SMALL_SLICE_BYTES, mix, slices, split_words, windows
 
 LISTS = 28
 FOLD = 4     # min-hashes that make the key of a list
@@ -94,7 +94,7 @@ def _signer(words: int, percent: int):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), SMALL_SLICE_BYTES):
                 sets = shingle_sets(batch.column("text").slice(start, stop - start), words)
                 known: dict[int, list] = {}
                 classes = [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
@@ -113,7 +113,7 @@ def _signer(words: int, percent: int):
 def _setter(words: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), SMALL_SLICE_BYTES):
                 sets = shingle_sets(batch.column("text").slice(start, stop - start), words)
                 packed = [s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEPT].tobytes()
                           for s in sets]

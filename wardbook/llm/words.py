@@ -20,6 +20,7 @@ _MASK = (1 << 64) - 1
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93
 SLICE_BYTES = 1 << 20
+SMALL_SLICE_BYTES = 1 << 17  # for work whose arrays are many times its text
 
 
 def mix(values: np.ndarray) -> np.ndarray:
