@@ -24,6 +24,18 @@ def test_articles(spark):
     assert wrappers.main_texts(table.where("page_id < 0")).count() == 0
 
 
+def test_text_at_a_place_of_one_page(spark):
+    start = "The same words open every story of this paper, " * 3
+    bodies = ["<blockquote>said once</blockquote>", "<h2>Only here</h2>",
+              "<table><tr><td>7 beds</td></tr></table>", ""]
+    rows = [(i, "http://c.org/x", f"<body><div>Menu</div><p>{start}{i}</p>{body}</body>")
+            for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.main_texts(table).collect()}
+    assert got == {0: f"{start}0\nsaid once", 1: f"{start}1\nOnly here", 2: f"{start}2\n7 beds",
+                   3: f"{start}3"}
+
+
 def test_wrapper_expression():
     one = wrappers.page_wrapper("<div><h1>a</h1><p>x</p><p>y</p></div>")
     other = wrappers.page_wrapper("<div><h1>a</h1><table><tr><td>t</td></tr></table><p>z</p></div>")

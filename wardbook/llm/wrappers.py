@@ -9,7 +9,7 @@ pages costs no task more than its share.
 
 The wrapper then says which places of the template hold the article: those inside an
 article or main element if the host has one, else all places of the body whose text
-varies. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
+varies. A text varies unless most pages of the host hold it at the same place. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
 out by their element or by the words of their class, id and role.
 """
 
@@ -20,6 +20,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -104,6 +105,17 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from flush()
 
 
+def _brief(text: str) -> str:
+    """The text, or the start and a hash of a long one."""
+    return text if len(text) <= 80 else f"{text[:60]}... {_number(text) % 2 ** 64:016x}"
+
+
+def _number(*parts: str) -> int:
+    """A 64-bit hash."""
+    data = "\0".join(parts).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
 # A wrapper is a list of nodes [label, text, repeated, optional, children]; a text node has
 # the label "#", and its text is None where it varies.
 
@@ -119,10 +131,10 @@ def page_wrapper(page: str) -> list:
             nodes = around[4]
         if nodes and nodes[-1][0] == "#":
             (around or nodes[-1])[2] = True  # one more element of the same kind
-            if nodes[-1][1] != text[:80]:
+            if nodes[-1][1] != _brief(text):
                 nodes[-1][1] = None
         else:
-            nodes.append(["#", text[:80], False, False, []])
+            nodes.append(["#", _brief(text), False, False, []])
     return root
 
 
@@ -170,20 +182,55 @@ def _kind(label: str, inside: bool) -> str:
     return "main" if tag in ("article", "main") else ""
 
 
-def article_places(wrapper: list, pages: int) -> list[str]:
-    """Paths of the template whose text belongs to the article."""
-    found: dict[bool, dict[str, bool]] = {True: {}, False: {}}
+def article_places(wrapper: list, fixed: set[int]) -> tuple[list[str], bool]:
+    """Paths of the template whose text belongs to the article, and if an article element holds them.
+
+    ``fixed`` has the numbers of the texts that belong to the template.
+    """
+    found: dict[bool, set[str]] = {True: set(), False: set()}
 
     def walk(nodes: list, path: str, inside: bool) -> None:
         for label, text, _, _, children in nodes:
             if label == "#":
-                varies = text is None or pages < FEW
-                found[inside][path] = found[inside].get(path, False) or varies
+                if inside or text is None or _number(path, text) not in fixed:
+                    found[inside].add(path)
             elif (kind := _kind(label, inside)) != "out":
                 walk(children, f"{path}/{label}", inside or kind == "main")
 
     walk(wrapper, "", False)
-    return sorted(found[True]) or sorted(p for p, varies in found[False].items() if varies)
+    return sorted(found[True] or found[False]), bool(found[True])
+
+
+_HELD = "host string, page long, text long"
+_HELD_SCHEMA = pa.schema([("host", pa.string()), ("page", pa.int64()), ("text", pa.int64())])
+
+
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of the texts of each page, and a row without text for the page itself."""
+    for batch in batches:
+        hosts, pages, texts = [], [], []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+            own = sorted({_number("".join(f"/{x}" for x in path), _brief(text))
+                          for path, text in blocks(page.as_py() or "")})
+            hosts += [host] * (len(own) + 1)
+            pages += [_number(*map(str, own))] * (len(own) + 1)
+            texts += [None, *own]
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()),
+                                          pa.array(texts, pa.int64())], schema=_HELD_SCHEMA)
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``, the numbers of the texts that most pages of the host hold.
+
+    Pages with the same texts count once, so an article stored many times stays an article.
+    A text on fewer than three pages is never fixed.
+    """
+    held = pages.select("host", "html").mapInArrow(_held, _HELD).distinct()
+    counts = work.written(held.groupBy("host", "text").agg(F.count("*").alias("pages"))
+                          .where(F.col("text").isNull() | (F.col("pages") >= FEW)), "texts")
+    hosts = counts.where("text is null").select("host", F.col("pages").alias("all_pages"))
+    return (counts.where("text is not null").join(hosts, "host").where("2 * pages > all_pages")
+            .groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("fixed")))
 
 
 _PARTIAL = "host string, part int, pages long, wrapper string"
@@ -221,21 +268,26 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 @F.arrow_udf(StringType())
-def _places(wrapper: pa.Array, pages: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(article_places(json.loads(w.as_py()), n.as_py()))
-                     for w, n in zip(wrapper, pages, strict=True)], pa.string())
+def _places(wrapper: pa.Array, fixed: pa.Array) -> pa.Array:
+    found = []
+    for w, numbers in zip(wrapper, fixed.to_pylist(), strict=True):
+        places, inside = article_places(json.loads(w.as_py()), set(numbers or ()))
+        found.append(json.dumps([places, [] if inside else numbers or []]))
+    return pa.array(found, pa.string())
 
 
 @F.arrow_udf(StringType())
 def _article(page: pa.Array, places: pa.Array) -> pa.Array:
-    known: dict[str, set] = {}
+    known: dict[str, tuple[set, set]] = {}
     texts = []
     for p, w in zip(page, places.to_pylist(), strict=True):
-        kept = known.get(w)
-        if kept is None:
-            kept = known[w] = set(json.loads(w or "[]"))
-        texts.append("\n".join(text for path, text in blocks(p.as_py() or "")
-                               if "".join(f"/{x}" for x in path) in kept))
+        if w not in known:
+            kept, fixed = json.loads(w or "[[], []]")
+            known[w] = set(kept), set(fixed)
+        kept, fixed = known[w]
+        found = (("".join(f"/{x}" for x in path), text) for path, text in blocks(p.as_py() or ""))
+        texts.append("\n".join(text for path, text in found if path in kept
+                               and not (fixed and _number(path, _brief(text)) in fixed)))
     return pa.array(texts, pa.string())
 
 
@@ -249,7 +301,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     named = pages.select("page_id", "url", "html", F.coalesce(
         F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit("")).alias("host"))
-    places = work.written(infer_wrappers(named).select(
-        "host", _places("wrapper", "pages").alias("places")), "wrappers")
+    places = work.written(infer_wrappers(named).join(template_texts(named), "host", "left").select(
+        "host", _places("wrapper", "fixed").alias("places")), "wrappers")
     return named.join(places, "host", "left").select(
         "page_id", "url", _article("html", "places").alias("text"))
