@@ -36,6 +36,17 @@ def test_text_at_a_place_of_one_page(spark):
                    3: f"{start}3"}
 
 
+def test_pages_with_and_without_article_element(spark):
+    rows = [(i, url, f"<body><article><p>story {i}</p><p>Share this story</p></article></body>")
+            for i, url in enumerate(["http://d.org/x"] * 3 + [None])]
+    rows += [(4, "http://d.org/y", "<body><div>Opening hours</div></body>"),
+             (5, None, "<body><p>no address, no article</p></body>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.main_texts(table).collect()}
+    assert got == {0: "story 0", 1: "story 1", 2: "story 2", 3: "story 3\nShare this story",
+                   4: "Opening hours", 5: "no address, no article"}
+
+
 def test_wrapper_expression():
     one = wrappers.page_wrapper("<div><h1>a</h1><p>x</p><p>y</p></div>")
     other = wrappers.page_wrapper("<div><h1>a</h1><table><tr><td>t</td></tr></table><p>z</p></div>")

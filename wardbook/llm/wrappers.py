@@ -7,9 +7,10 @@ becomes a slot. Wrappers align with each other in the same way, so every batch o
 gives a small partial wrapper per host, and those are merged; a host with a third of all
 pages costs no task more than its share.
 
-The wrapper then says which places of the template hold the article: those inside an
-article or main element if the host has one, else all places of the body whose text
-varies. A text varies unless most pages of the host hold it at the same place. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
+The wrapper then says at which places of the template the text varies: a text varies
+unless most pages of the host hold it at the same place. A page's article is the varying
+text inside its article or main element, or all varying text of its body if it has none
+there. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
 out by their element or by the words of their class, id and role.
 """
 
@@ -182,8 +183,8 @@ def _kind(label: str, inside: bool) -> str:
     return "main" if tag in ("article", "main") else ""
 
 
-def article_places(wrapper: list, fixed: set[int]) -> tuple[list[str], bool]:
-    """Paths of the template whose text belongs to the article, and if an article element holds them.
+def varying_places(wrapper: list, fixed: set[int]) -> tuple[list[str], list[str]]:
+    """Paths of the template where text varies: inside article elements, and elsewhere.
 
     ``fixed`` has the numbers of the texts that belong to the template.
     """
@@ -192,13 +193,13 @@ def article_places(wrapper: list, fixed: set[int]) -> tuple[list[str], bool]:
     def walk(nodes: list, path: str, inside: bool) -> None:
         for label, text, _, _, children in nodes:
             if label == "#":
-                if inside or text is None or _number(path, text) not in fixed:
+                if text is None or _number(path, text) not in fixed:
                     found[inside].add(path)
             elif (kind := _kind(label, inside)) != "out":
                 walk(children, f"{path}/{label}", inside or kind == "main")
 
     walk(wrapper, "", False)
-    return sorted(found[True] or found[False]), bool(found[True])
+    return sorted(found[True]), sorted(found[False])
 
 
 _HELD = "host string, page long, text long"
@@ -269,25 +270,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 @F.arrow_udf(StringType())
 def _places(wrapper: pa.Array, fixed: pa.Array) -> pa.Array:
-    found = []
-    for w, numbers in zip(wrapper, fixed.to_pylist(), strict=True):
-        places, inside = article_places(json.loads(w.as_py()), set(numbers or ()))
-        found.append(json.dumps([places, [] if inside else numbers or []]))
-    return pa.array(found, pa.string())
+    return pa.array([json.dumps([*varying_places(json.loads(w.as_py()), set(numbers or ())), numbers or []])
+                     for w, numbers in zip(wrapper, fixed.to_pylist(), strict=True)], pa.string())
 
 
 @F.arrow_udf(StringType())
 def _article(page: pa.Array, places: pa.Array) -> pa.Array:
-    known: dict[str, tuple[set, set]] = {}
+    known: dict[str, list[set]] = {}
     texts = []
     for p, w in zip(page, places.to_pylist(), strict=True):
         if w not in known:
-            kept, fixed = json.loads(w or "[[], []]")
-            known[w] = set(kept), set(fixed)
-        kept, fixed = known[w]
-        found = (("".join(f"/{x}" for x in path), text) for path, text in blocks(p.as_py() or ""))
-        texts.append("\n".join(text for path, text in found if path in kept
-                               and not (fixed and _number(path, _brief(text)) in fixed)))
+            known[w] = [set(x) for x in json.loads(w or "[[], [], []]")]
+        article, elsewhere, fixed = known[w]
+        inside, outside = [], []
+        for labels, text in blocks(p.as_py() or ""):
+            path = "".join(f"/{x}" for x in labels)
+            kept = inside if path in article else outside if path in elsewhere else None
+            if kept is not None and _number(path, _brief(text)) not in fixed:
+                kept.append(text)
+        texts.append("\n".join(inside or outside))
     return pa.array(texts, pa.string())
 
 
