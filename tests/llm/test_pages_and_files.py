@@ -68,3 +68,17 @@ def test_licences(spark):
         "top.txt": (None, None), "r/n.txt": ("MIT", "inherited"),
         "r/c/own.txt": ("Apache-2.0", "header"), "r/c/talk.txt": ("GPL-3.0", "inherited")}
     assert licences.file_licences(table.where("path = 'x'")).count() == 0
+
+
+def test_full_licence_texts(spark):
+    texts = licences.full_texts()
+    rows = [(f"{name}/LICENSE", f"Copyright 2020 The Authors\n\n{text}") for name, text in texts]
+    rows += [(f"{name}/src/a.txt", "no notice") for name, _ in texts]
+    table = spark.createDataFrame(rows, "path string, text string")
+    got = {r.path: r.licence for r in licences.file_licences(table).collect()}
+    assert got == {path: path.split("/")[0] for path, _ in rows}
+
+
+def test_words_weigh_by_the_files_that_have_them(spark):
+    table = spark.createDataFrame([("the licence",), ("the the",), (None,)], "text string")
+    assert licences.files_with(table, {"the", "licence", "mit"}) == ({"the": 2, "licence": 1}, 3)

@@ -1,17 +1,19 @@
 """Licences of source files, from their headers and the licence files above them.
 
 Every passage that speaks of a licence is compared with the templates by the cosine of
-their TF-IDF word vectors. A licence file (LICENSE, COPYING and the like) is compared
-whole and also covers its directory: a file without a notice of its own takes the licence
+their TF-IDF word vectors; a word weighs the less, the more of the scanned files have it.
+A licence file (LICENSE, COPYING and the like) is compared whole, also with the full texts
+of licences, and covers its directory: a file without a notice of its own takes the licence
 of the nearest directory above it that has one.
 """
 
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,9 @@ TEMPLATES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+# Licences whose full text is in the folder licence_texts.
+TEXTS = ("Apache-2.0 Artistic-1.0-Perl BSD-2-Clause BSD-3-Clause CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 "
+         "GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0").split()
 SPEAKS = ("license", "licence", "copyright", "spdx", "permission is hereby",
           "redistribution and use")
 FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
@@ -51,14 +56,24 @@ MIN_COSINE = 0.6
 WORD = re.compile(r"[a-z0-9.]*[a-z0-9]")
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Name and full text of each licence of TEXTS."""
+    return [(name, pkgutil.get_data("wardbook.llm", f"licence_texts/{name}.txt").decode())
+            for name in TEXTS]
+
+
 class Templates:
-    """TF-IDF vectors of the templates, as a list of (template, weight) for each word."""
+    """TF-IDF vectors of texts, as a list of (template, weight) for each word.
+
+    ``seen`` has the number of files with each word of the texts, out of ``files``. Words
+    that no template has weigh as much as a word that no file has.
+    """
 
-    def __init__(self) -> None:
-        bags = [Counter(WORD.findall(text.lower())) for _, text in TEMPLATES]
-        seen = Counter(word for bag in bags for word in bag)
-        self.idf = {word: math.log((1 + len(bags)) / n) for word, n in seen.items()}
-        self.rare = math.log(1 + len(bags))
+    def __init__(self, texts: list[tuple[str, str]], seen: dict[str, int], files: int) -> None:
+        self.names = [name for name, _ in texts]
+        bags = [Counter(WORD.findall(text.lower())) for _, text in texts]
+        self.rare = math.log(1 + files) + 1
+        self.idf = {word: self.rare - math.log(1 + seen.get(word, 0)) for bag in bags for word in bag}
         self.holders: dict[str, list[tuple[int, float]]] = {}
         for number, bag in enumerate(bags):
             length = math.sqrt(sum((n * self.idf[word]) ** 2 for word, n in bag.items()))
@@ -67,7 +82,7 @@ class Templates:
 
     def nearest(self, passage: str) -> tuple[float, str]:
         """The largest cosine of a lower-case passage with a template, and its licence."""
-        dots = [0.0] * len(TEMPLATES)
+        dots = [0.0] * len(self.names)
         square = 0.0
         for word, n in Counter(WORD.findall(passage)).items():
             weight = n * self.idf.get(word, self.rare)
@@ -75,7 +90,7 @@ class Templates:
             for number, own in self.holders.get(word, ()):
                 dots[number] += weight * own
         length = math.sqrt(square) or 1.0
-        return max((dot / length, name) for dot, (name, _) in zip(dots, TEMPLATES, strict=True))
+        return max((dot / length, name) for dot, name in zip(dots, self.names, strict=True))
 
 
 def _notices(text: str, whole: bool) -> set[str]:
@@ -88,17 +103,42 @@ def _notices(text: str, whole: bool) -> set[str]:
     return {line for line in text.split("\n") if any(word in line for word in SPEAKS)}
 
 
-@F.arrow_udf(StructType().add("score", DoubleType()).add("licence", StringType()))
-def own_licence(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The licence that each text gives itself; null if no notice is near enough to a template."""
-    templates = Templates()
-    for texts, whole in columns:
-        found = []
-        for text, file in zip(texts, whole, strict=True):
-            near = max(map(templates.nearest, _notices(text.as_py() or "", file.as_py())),
-                       default=(0.0, ""))
-            found.append({"score": near[0], "licence": near[1]} if near[0] >= MIN_COSINE else None)
-        yield pa.array(found, pa.struct([("score", pa.float64()), ("licence", pa.string())]))
+def files_with(texts: DataFrame, words: set[str]) -> tuple[dict[str, int], int]:
+    """How many of ``texts`` (text) have each of the words, and how many there are."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[str | None] = Counter({None: batch.num_rows})
+            for text in batch.column("text"):
+                found.update(words.intersection(WORD.findall((text.as_py() or "").lower())))
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()),
+                                              pa.array(list(found.values()), pa.int64())],
+                                             names=["word", "files"])
+
+    counts = texts.select("text").mapInArrow(count, "word string, files long")
+    seen = {r.word: r.files for r in counts.groupBy("word").agg(F.sum("files").alias("files")).collect()}
+    return seen, seen.pop(None, 0)
+
+
+def own_licence(files: DataFrame) -> Callable[..., Column]:
+    """A function of text and whether it is a licence file: the licence that it gives itself.
+
+    Null if no notice is near enough to a template. Words weigh by how many of ``files`` have them.
+    """
+    texts = TEMPLATES + full_texts()
+    seen, total = files_with(files, {w for _, text in texts for w in WORD.findall(text.lower())})
+    notices, all_texts = Templates(TEMPLATES, seen, total), Templates(texts, seen, total)
+
+    @F.arrow_udf(StructType().add("score", DoubleType()).add("licence", StringType()))
+    def own(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, whole in columns:
+            found = []
+            for text, file in zip(texts, whole.to_pylist(), strict=True):
+                nearest = (all_texts if file else notices).nearest
+                near = max(map(nearest, _notices(text.as_py() or "", file)), default=(0.0, ""))
+                found.append({"score": near[0], "licence": near[1]} if near[0] >= MIN_COSINE else None)
+            yield pa.array(found, pa.struct([("score", pa.float64()), ("licence", pa.string())]))
+
+    return own
 
 
 def _folder(path: Column) -> Column:
@@ -116,8 +156,9 @@ def file_licences(files: DataFrame) -> DataFrame:
     gives an empty result.
     """
     licence_file = F.regexp_extract("path", "([^/]*)$", 1).rlike(FILES)
+    files = files.where("path is not null")
     own = work.written(
-        files.where("path is not null").select("path", own_licence("text", licence_file).alias("own"))
+        files.select("path", own_licence(files)("text", licence_file).alias("own"))
         .groupBy("path").agg(F.max("own").alias("own"))
         .withColumn("folder", _folder(F.col("path"))), "notices")
     return own.join(_inherited(own, licence_file), "folder", "left").select(
