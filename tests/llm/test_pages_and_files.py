@@ -82,3 +82,26 @@ def test_full_licence_texts(spark):
 def test_words_weigh_by_the_files_that_have_them(spark):
     table = spark.createDataFrame([("the licence",), ("the the",), (None,)], "text string")
     assert licences.files_with(table, {"the", "licence", "mit"}) == ({"the": 2, "licence": 1}, 3)
+
+
+def test_notices_over_several_lines(spark):
+    mpl = """// a.js - sorts things
+// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import x"""
+    gpl = """/* Copyright 2020 The Authors
+ * This program is free software; you can redistribute it
+ * and/or modify it under the terms of the GNU General Public
+ * License as published by the Free Software Foundation; either
+ * version 2 of the License, or (at your option) any later version. */"""
+    mit = "".join(f"# {line}\n" for line in dict(licences.full_texts())["MIT"].splitlines())
+    rows = [("a.js", mpl, "MPL-2.0"), ("b.c", gpl, "GPL-2.0"), ("c.py", f"{mit}import os", "MIT"),
+            ("d.py", "# SPDX-License-Identifier: MIT\nimport os", "MIT"),
+            ("e.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+            ("f.rs", "// SPDX-License-Identifier: ISC OR Apache-2.0", "ISC OR Apache-2.0"),
+            ("g.py", "# Released under the\n# MIT License.\nimport os", "MIT"),
+            ("h.txt", "They lost the license\nunder the seat of the car.", None)]
+    table = spark.createDataFrame([row[:2] for row in rows], "path string, text string")
+    got = {r.path: r.licence for r in licences.file_licences(table).collect()}
+    assert got == {path: licence for path, _, licence in rows}

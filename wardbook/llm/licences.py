@@ -1,7 +1,9 @@
 """Licences of source files, from their headers and the licence files above them.
 
-Every passage that speaks of a licence is compared with the templates by the cosine of
-their TF-IDF word vectors; a word weighs the less, the more of the scanned files have it.
+An SPDX identifier names the licence of its file. Else every line that speaks of a licence,
+and every passage around such a word as long as a template, is compared with the templates
+by the cosine of their TF-IDF word vectors; passages run on over line ends and comment
+signs. A word weighs the less, the more of the scanned files have it.
 A licence file (LICENSE, COPYING and the like) is compared whole, also with the full texts
 of licences, and covers its directory: a file without a notice of its own takes the licence
 of the nearest directory above it that has one.
@@ -41,12 +43,36 @@ TEMPLATES = [
                      "Use of this source code is governed by a BSD-style license."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
                 "v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the "
+                "terms of the GNU General Public License as published by the Free Software "
+                "Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the "
+                 "terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation; either version 2.1 of the License, or (at your option) any later "
+                 "version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
+                 "terms of the GNU Lesser General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later "
+                 "version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
+                 "terms of the GNU Affero General Public License as published by the Free Software "
+                 "Foundation, either version 3 of the License, or (at your option) any later "
+                 "version."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 # Licences whose full text is in the folder licence_texts.
 TEXTS = ("Apache-2.0 Artistic-1.0-Perl BSD-2-Clause BSD-3-Clause CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 "
          "GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-1.1 MPL-2.0").split()
+# Licences that are also put into the head of a file with their full text.
+SHORT_TEXTS = ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+# Words that a passage must share with a template that has them, with its version number.
+NAMES = set("affero apache bsd cc gnu lesser mit mozilla nc".split())
+VERSIONS = set("2 2.0 2.1 3 4.0".split())
+ANCHORS = set("copyright licence license licensed permission redistribution".split())
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*"
+                  r"(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)", re.I)
 SPEAKS = ("license", "licence", "copyright", "spdx", "permission is hereby",
           "redistribution and use")
 FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
@@ -75,10 +101,20 @@ class Templates:
         self.rare = math.log(1 + files) + 1
         self.idf = {word: self.rare - math.log(1 + seen.get(word, 0)) for bag in bags for word in bag}
         self.holders: dict[str, list[tuple[int, float]]] = {}
+        self.vectors: list[dict[str, float]] = []
         for number, bag in enumerate(bags):
             length = math.sqrt(sum((n * self.idf[word]) ** 2 for word, n in bag.items()))
-            for word, n in bag.items():
-                self.holders.setdefault(word, []).append((number, n * self.idf[word] / length))
+            self.vectors.append({word: n * self.idf[word] / length for word, n in bag.items()})
+            for word, weight in self.vectors[-1].items():
+                self.holders.setdefault(word, []).append((number, weight))
+        # For the first anchor word of each template: template, words before it, words in all, names.
+        self.anchors: dict[str, list[tuple[int, int, int, set[str]]]] = {}
+        for number, (_, text) in enumerate(texts):
+            words = WORD.findall(text.lower())
+            first = next((n for n, word in enumerate(words) if word in ANCHORS), None)
+            if first is not None:
+                names = (NAMES | VERSIONS) & set(words) if NAMES & set(words) else set()
+                self.anchors.setdefault(words[first], []).append((number, first, len(words), names))
 
     def nearest(self, passage: str) -> tuple[float, str]:
         """The largest cosine of a lower-case passage with a template, and its licence."""
@@ -93,9 +129,30 @@ class Templates:
         return max((dot / length, name) for dot, name in zip(dots, self.names, strict=True))
 
 
+    def within(self, text: str) -> tuple[float, str]:
+        """The largest cosine of a template with a passage of its length in a lower-case text."""
+        words = WORD.findall(text)
+        best = 0.0, ""
+        for at, anchor in enumerate(words):
+            for number, before, length, names in self.anchors.get(anchor, ()):
+                bag = Counter(words[max(0, at - before):at - before + length])
+                if names <= bag.keys():
+                    own = self.vectors[number]
+                    weights = {word: n * self.idf.get(word, self.rare) for word, n in bag.items()}
+                    dot = sum(weight * own.get(word, 0.0) for word, weight in weights.items())
+                    square = sum(weight * weight for weight in weights.values())
+                    best = max(best, (dot / math.sqrt(square), self.names[number]))
+        return best
+
+
+def spdx_licence(text: str) -> str | None:
+    """The licence of the first SPDX identifier; "only" and "or later" are left out."""
+    found = SPDX.search(text)
+    return found and re.sub(r"(-only|-or-later|\+)(?=[\s)]|$)", "", found[1])
+
+
 def _notices(text: str, whole: bool) -> set[str]:
     """The distinct passages to compare: a licence file whole, else the lines that speak of one."""
-    text = text.lower()
     if whole:
         return {text}
     if not any(word in text for word in SPEAKS):
@@ -126,15 +183,23 @@ def own_licence(files: DataFrame) -> Callable[..., Column]:
     """
     texts = TEMPLATES + full_texts()
     seen, total = files_with(files, {w for _, text in texts for w in WORD.findall(text.lower())})
-    notices, all_texts = Templates(TEMPLATES, seen, total), Templates(texts, seen, total)
+    headers = TEMPLATES + [(name, text) for name, text in full_texts() if name in SHORT_TEXTS]
+    notices, all_texts = Templates(headers, seen, total), Templates(texts, seen, total)
+
+    def nearest(text: str, whole: bool) -> tuple[float, str]:
+        if named := spdx_licence(text):
+            return 1.0, named
+        text = text.lower()
+        passages = _notices(text, whole)
+        near = max(map((all_texts if whole else notices).nearest, passages), default=(0.0, ""))
+        return max(near, notices.within(text)) if passages and not whole else near
 
     @F.arrow_udf(StructType().add("score", DoubleType()).add("licence", StringType()))
     def own(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, whole in columns:
             found = []
             for text, file in zip(texts, whole.to_pylist(), strict=True):
-                nearest = (all_texts if file else notices).nearest
-                near = max(map(nearest, _notices(text.as_py() or "", file)), default=(0.0, ""))
+                near = nearest(text.as_py() or "", file)
                 found.append({"score": near[0], "licence": near[1]} if near[0] >= MIN_COSINE else None)
             yield pa.array(found, pa.struct([("score", pa.float64()), ("licence", pa.string())]))
 
@@ -150,7 +215,7 @@ def file_licences(files: DataFrame) -> DataFrame:
 
     ``origin`` is ``header`` for a notice in the file, ``file`` for a licence file, and
     ``inherited`` for the nearest licensed directory above; a file without any has three
-    nulls. The whole text of a file is read, line by line. Null texts have no notice; rows
+    nulls. The whole text of a file is read. Null texts have no notice; rows
     without ``path`` are left out; of texts with the same path the nearest to a template
     counts. ``files`` needs ``path`` and ``text``; other columns are ignored. An empty table
     gives an empty result.
