@@ -82,6 +82,18 @@ def test_benchmark_items(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in contamination.find_items(docs, table).collect()} == want
 
 
+def test_benchmark_blocks_are_read_by_the_tasks(docs, texts, spark, monkeypatch):
+    items = spark.createDataFrame([(i, texts[i]) for i in (60, 116, 118)], "item_id long, text string")
+    whole = {tuple(r) for r in contamination.find_items(docs, items).collect()}
+
+    def fetched(*_, **__):
+        raise AssertionError("items were fetched row by row")
+
+    monkeypatch.setattr(type(items), "toLocalIterator", fetched)
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 1 + sum(len(texts[i]) for i in (60, 116, 118)) // 3)
+    assert {tuple(r) for r in contamination.find_items(docs, items).collect()} == whole != set()
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 

@@ -9,7 +9,8 @@ passage that agrees with an item in any bin makes a candidate, and the exact sha
 the item's shingles that the document holds decides.
 
 An item that a document holds to 80 % is missed less than once in ten million times.
-The benchmark is searched in blocks of bounded size; every block meets every document.
+The benchmark is written to the shared folder in numbered blocks of about equal size, and
+every block meets every document: each task reads the block that it searches for.
 """
 
 from __future__ import annotations
@@ -18,9 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.llm import work
 from wardbook.llm.neighbours import shingle_sets
 from wardbook.llm.words import mix, slices, split_words, windows
 
@@ -78,8 +82,11 @@ class _SizeClass:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def _searcher(ids: list[int], texts: list[str], words: int, share: float):
+def _searcher(folder: str, block: int, words: int, share: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        table = pq.read_table(f"{root}/block={block}", filesystem=store, partitioning=None)
+        ids, texts = table.column("item_id").to_pylist(), table.column("text").to_pylist()
         items = shingle_sets(pa.array(texts, pa.string()), words)
         lengths = np.minimum(split_words(pa.array(texts, pa.string())).counts, words)
         groups: dict[tuple[int, int], list] = {}
@@ -124,18 +131,13 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, share: float =
     tables give an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    result, ids, block, size = None, [], [], 0
-
-    def searched() -> DataFrame:
-        found = texts.mapInArrow(_searcher(ids, block, words, share),
-                                 "doc_id long, item_id long, containment double")
-        return found if result is None else result.unionByName(found)
-
     rows = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    for row in rows.toLocalIterator():
-        if size > BLOCK_BYTES:
-            result, ids, block, size = searched(), [], [], 0
-        ids.append(row.item_id)
-        block.append(row.text)
-        size += len(row.text)
-    return searched()
+    n = work.parts(work.text_size(rows), BLOCK_BYTES)
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n)))
+    folder = work.run_folder(docs.sparkSession, "benchmark")
+    numbered.write.partitionBy("block").parquet(folder)
+    schema = "doc_id long, item_id long, containment double"
+    result = docs.sparkSession.createDataFrame([], schema)
+    for number, in numbered.select("block").distinct().sort("block").collect():
+        result = result.unionByName(texts.mapInArrow(_searcher(folder, number, words, share), schema))
+    return result
