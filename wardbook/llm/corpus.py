@@ -1,8 +1,8 @@
 """The operators applied to the corpus tables with production parameters.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``, and returns one row per document or
-page, with digests instead of long texts where rows are compared between runs.
+the other corpus tables, and returns one row per document or page, or several per vector,
+with digests instead of long texts where rows are compared between runs.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from wardbook.llm import (
     contamination,
     languages,
     mixing,
+    negatives,
     neighbours,
     passages,
     personal,
     tokenfiles,
+    toxicity,
+    whitening,
     work,
     wrappers,
 )
@@ -124,3 +127,64 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     texts = wrappers.main_texts(table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, folder: str, per_label: int = 200_000) -> DataFrame:
+    """How likely each document is toxic; a fifth of the documents is held out of the learning.
+
+    Learns from about ``per_label`` documents of each label at most, chosen by a hash of their id.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(
+        F.col("toxic").isin(0, 1) & ~held_out)
+    most = labels.groupBy("toxic").count().agg(F.max("count")).first()[0] or 1
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < (1 << 20) * per_label / most
+    # At most about two times per_label ids are broadcast.
+    judge = toxicity.learn_judge(docs.select("doc_id", "text").join(
+        F.broadcast(labels.where(drawn)), "doc_id"))
+    return docs.select("doc_id", held_out.alias("held_out"), judge("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.size("found.passages").alias("n_passages"))
+
+
+def _whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
+    """Rows whose embedding has no null or non-finite entry, times ``scale`` and rounded down."""
+    usable = F.col("embedding").isNotNull() & ~F.exists(
+        "embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    return rows.where(usable).withColumn("vector", F.transform(
+        "embedding", lambda c: F.floor(c.cast("double") * scale).cast("long")))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For one vector in 50, rows of other labels that score just below its nearest of its own.
+
+    One row in seven counts under the next label, so that labels hold rows of two clusters.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _whole_vectors(table(spark, folder, "embeddings"), 256)
+    return negatives.mine_negatives(rows.withColumn("label", moved).withColumn(
+        "is_anchor", F.col("vec_id") % 50 == 0))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, count: int = 32) -> DataFrame:
+    """The first components of all embeddings, scaled to variance 1.
+
+    ``deviation`` is n² times the squared distance from the mean, null if beyond a long.
+    """
+    rows = work.written(_whole_vectors(table(spark, folder, "embeddings"), 64).select(
+        "vec_id", F.transform("vector", lambda c: c + 1_000_000).alias("vector")), "vectors")
+    found = whitening.find_components(rows, count)
+    if found is None or not len(found.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, "
+                                     "whitened double, explained double, identity_error double")
+    n = F.lit(found.n).cast("long")
+    squares = F.zip_with("vector", F.lit(found.sums).cast("array<long>"),
+                         lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    shares = F.lit((found.variances / found.total).tolist())
+    error = whitening.identity_error(rows, found)
+    return rows.select("vec_id", F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+                       F.posexplode(whitening.whitener(found)("vector")).alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        shares[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))

@@ -36,6 +36,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_MARKS = np.array([not chr(b).isalnum() for b in range(128)] + [False] * 128)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BYTE_STEP))
 _LOWER = _CODES.copy()
 _LOWER[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
@@ -102,10 +103,14 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Words of every text of a column. ``lower``: hash A-Z as a-z."""
+def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False,
+                marks: bool = False) -> Words:
+    """Words of every text of a column. ``lower``: hash A-Z as a-z.
+
+    ``marks``: ASCII punctuation divides words as white space does.
+    """
     data, bounds = text_bytes(column)
-    word = ~_SPACE[data]
+    word = ~(_MARKS if marks else _SPACE)[data]
     begin, last = word.copy(), word.copy()
     begin[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
