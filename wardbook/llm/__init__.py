@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface:
     tokenfiles    token-id files with a minimal perfect hash index
     neighbours    exact Jaccard join of shingle sets and its link components
     fingerprints  order-independent paragraph fingerprints
+    toxicity      toxic passages as maximum-scoring segments of token log-odds
+    negatives     hard negatives by exact inner products in residue numbers
+    whitening     whitening of embeddings by filtered subspace iteration
 
 ``words`` and ``work`` are shared helpers; ``corpus`` applies each operator to
 the corpus tables with production parameters.

@@ -12,6 +12,7 @@ sums are exact; a whole number near the mean is taken off before anything is rou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPARE = 16           # directions beyond the wanted ones
-DEGREE = 12          # of the filter: passes for each round
+SPARE = 24           # directions beyond the wanted ones
+GROWTH = 20.0        # log of the most that a round may stretch the block in one direction
+LONGEST = 30         # passes of a round at most
 PROBES = 10          # Lanczos steps that find the smallest variance
 PRECISION = 2e-14    # residuals allowed, as a share of the largest variance
 ROUNDS = 60
@@ -85,11 +87,16 @@ def _lowest_variance(times: Callable[[np.ndarray], np.ndarray], size: int) -> fl
 
 def _filtered(times: Callable[[np.ndarray], np.ndarray], block: np.ndarray, low: float, high: float,
               top: float) -> np.ndarray:
-    """A Chebyshev polynomial of the covariance times ``block``: small between low and high."""
+    """A Chebyshev polynomial of the covariance times ``block``: small between low and high.
+
+    Its degree, the number of passes, is as high as rounding allows: directions must not
+    outgrow each other so far that the block loses the weaker ones.
+    """
     middle, half = (high + low) / 2, (high - low) / 2
+    degree = min(LONGEST, max(2, int(GROWTH / math.acosh((top - middle) / half))))
     first = scale = half / (top - middle)
     before, now = block, (times(block) - middle * block) * (scale / half)
-    for _ in range(DEGREE - 1):
+    for _ in range(degree - 1):
         following = 1 / (2 / first - scale)
         before, now = now, 2 * (following / half) * (times(now) - middle * now) - scale * following * before
         scale = following
