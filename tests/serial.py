@@ -60,6 +60,35 @@ def serial_employees(rows, rules=True):
     return out
 
 
+def serial_employee_upserts(rows):
+    """Stored versions after applying rows in ``seq`` order, and refused rows by seq.
+
+    employee_id -> (last accepted row, accepted rows); seq -> (rule, error_code).
+    """
+    stored: dict = {}
+    refused = {}
+    for r in _distinct(rows):
+        rank, sup = r["emp_rank"], r["supervisor_id"]
+        version = stored.get(sup, (None, 0))[0] if sup != r["employee_id"] else None
+        if any(r[c] is None for c in ("employee_id", "first_name", "last_name", "salary",
+                                      "job_title", "emp_rank")):
+            refused[r["seq"]] = ("not_null", None)
+        elif (_too_long(r["first_name"], 20) or _too_long(r["last_name"], 20)
+              or _too_long(r["job_title"], 30)):
+            refused[r["seq"]] = ("type", None)
+        elif rank < 2 and sup is None:
+            refused[r["seq"]] = ("supervisor_required", -20056)
+        elif sup is not None and version is None:
+            refused[r["seq"]] = ("unknown_supervisor", None)
+        elif rank == 0 and version["emp_rank"] != 1:
+            refused[r["seq"]] = ("supervisor_rank", -20057)
+        elif rank == 1 and version["emp_rank"] != 2:
+            refused[r["seq"]] = ("supervisor_rank", -20058)
+        else:
+            stored[r["employee_id"]] = (r, stored.get(r["employee_id"], (None, 0))[1] + 1)
+    return stored, refused
+
+
 def serial_room_services(rows, rooms, limit=3):
     """``limit`` None applies no per-room limit."""
     """seq -> (rule, error_code) for room services against accepted ``rooms``."""

@@ -1,4 +1,4 @@
-"""Pointer-doubling chain climbs equal a brute-force walk, cycles included."""
+"""Climbs equal a brute-force walk, and the supervisor rules equal serial changes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from wardbook.operators.hierarchy import chain_summary, staff_below
+from tests.serial import serial_employee_upserts, serial_employees
+from wardbook.operators.hierarchy import accept_with_supervisors, chain_summary, staff_below
 
 
 def walk(edges: dict, start):
@@ -72,3 +73,55 @@ def test_long_chain_needs_few_rounds(spark):
     assert got[299] == (1, 298)
     staff = {r.id: r.staff_count for r in staff_below(_frame(spark, edges)).collect()}
     assert staff[1] == 298 and staff[299] == 0
+
+
+def _judged(spark, rows, **how):
+    """seq -> (rule, error_code, accepted) of rows (employee_id, emp_rank, supervisor_id)."""
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                  "seq long, employee_id long, emp_rank long, supervisor_id long")
+    return {r.seq: (r._fail.rule if r._fail else None, r._fail.error_code if r._fail else None, r.accepted)
+            for r in accept_with_supervisors(frame, **how).collect()}
+
+
+def _named(rows):
+    names = dict.fromkeys(("first_name", "last_name", "job_title"), "x") | {"salary": 1}
+    return [{"seq": i, "employee_id": e, "emp_rank": rank, "supervisor_id": s} | names
+            for i, (e, rank, s) in enumerate(rows)]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_supervisor_rules_equal_serial_changes(spark, seed):
+    """Few employees and many rows: promotions, demotions, self-references and deep chains."""
+    rnd = random.Random(seed)
+    staff = 6 if seed % 2 else 40
+    rows = [(1, 2, None)]
+    for _ in range(60):
+        rank = rnd.choice([0, 1, 2, 2, 2, 3])
+        boss = rnd.randint(1, staff) if rank < 2 or rnd.random() < 0.9 else None
+        if rank >= 2 or boss:
+            rows.append((rnd.randint(1, staff), rank, boss))
+    stored, refused = serial_employee_upserts(_named(rows))
+    got = _judged(spark, rows, replace=True)
+    assert {s: d[:2] for s, d in got.items() if not d[2]} == refused
+    accepted = [s for s in sorted(got) if got[s][2]]
+    assert {rows[s][0]: s for s in accepted} == {i: r["seq"] for i, (r, _) in stored.items()}
+
+    inserted = serial_employees(_named(rows))
+    got = _judged(spark, rows)
+    assert {s: d[2] for s, d in got.items()} == {s: rule is None for s, (rule, _) in inserted.items()}
+    assert {s: d[:2] for s, d in got.items()} == {
+        s: (None, None) if d[0] == "primary_key" else d for s, d in inserted.items()}
+
+
+@pytest.mark.parametrize("replace", [False, True])
+def test_a_chain_of_a_thousand_managers_is_settled_in_few_rounds(spark, monkeypatch, replace):
+    from wardbook.operators import hierarchy
+
+    cuts = []
+    cut = hierarchy._cut
+    monkeypatch.setattr(hierarchy, "_cut", lambda df: cuts.append(1) or cut(df))
+    rows = [(i, 2, i - 1 if i else None) for i in range(1000)]
+    assert all(d[2] for d in _judged(spark, rows, replace=replace).values())
+    assert len(cuts) <= 20
+    broken = [*rows[:500], (500, 2, 5000), *rows[501:]]
+    assert sum(d[2] for d in _judged(spark, broken, replace=replace).values()) == 500

@@ -7,7 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.serial import parse_date, serial_employees, serial_room_services
+from tests.serial import (
+    parse_date,
+    serial_employee_upserts,
+    serial_employees,
+    serial_room_services,
+)
 from wardbook.plans import later_batches
 from wardbook.plans.loads import Loader
 from wardbook.sources.tables import TABLES, read_batch
@@ -45,6 +50,18 @@ def test_append_load_equals_serial_insertion(spark, folder, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/second/admission/updated").count()
 
 
+def test_upsert_employees_equals_serial_updates(spark, folder, tmp_path):
+    got = {r.employee_id: tuple(r)[1:]
+           for r in later_batches.upsert_employees(spark, folder, str(tmp_path)).collect()}
+    first, second = _both(spark, folder, "employee")
+    stored, refused = serial_employee_upserts(first + second)
+    columns = TABLES["employee"].column_names[1:]
+    assert got == {i: (*(r[c] for c in columns), n) for i, (r, n) in stored.items()}
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert {r.seq: (r.rule, r.error_code) for r in quarantine} == refused
+    assert any(n > 1 for _, n in stored.values())
+
+
 def test_upsert_equipment_equals_serial_updates(spark, folder, tmp_path):
     got = {r.serial_num: tuple(r)[1:]
            for r in later_batches.upsert_equipment(spark, folder, str(tmp_path)).collect()}

@@ -35,7 +35,7 @@ def test_two_changes_in_one_batch(spark):
         {"admission_num": 9, "total_payment": Decimal("1"), "seq": 3},
         {"admission_num": None, "total_payment": Decimal("1"), "seq": 4}])
     assert got[2] == (Decimal("300.0000"), Decimal("140.0000"), 2)
-    assert unknown == 1
+    assert unknown == 2  # an unknown number and a NULL one
 
 
 def test_null_totals_and_untouched_admissions(spark):

@@ -68,31 +68,27 @@ def check_foreign_key(child: DataFrame, spec: TableSpec, column: str,
 def check_primary_key(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows whose key has a NULL part, or whose key another ``seq`` shares.
 
-    Text-date key parts are compared as parsed dates (unparseable = NULL), and
-    an empty string counts as NULL.
-    Duplicates are found by a partially aggregated min/max of ``seq`` per
-    key and a semi-join back, so a hot key never lands in one task whole.
+    Text dates in a key are compared as parsed dates (unparseable = NULL), and an empty
+    string counts as NULL; columns that are stored with their types are compared as they are.
     Re-delivered copies share their ``seq`` and so never count as sharing.
+
+    Only 128-bit hashes of the keys are shuffled, combined map-side first, and a second read
+    finds the rows of the hashes that repeat. A hot key never lands in one task whole.
     """
-    types = dict(spec.columns)
-    key_cols = [parse_text_date(c).alias(c) if c in spec.date_columns else
-                empty_as_null(c).alias(c) if types[c].typeName() == "string" else F.col(c)
-                for c in spec.key]
-    keyed = df.select("seq", *key_cols)
-    has_null = None
-    for c in spec.key:
-        cond = F.col(c).isNull()
-        has_null = cond if has_null is None else has_null | cond
-    null_rows = keyed.where(has_null).select("seq", F.lit("null_key").alias("rule"))
-    full = keyed.where(~has_null)
-    shared = (full.groupBy(*spec.key)
-                  .agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
-                  .where(F.col("_lo") < F.col("_hi"))
-                  .drop("_lo", "_hi"))
-    dup_rows = (full.join(shared, list(spec.key), "left_semi")
-                    .select("seq", F.lit("duplicate_key").alias("rule")))
-    return (null_rows.unionByName(dup_rows).distinct()
-            .select(F.lit(spec.name).alias("table_name"), "seq", "rule"))
+    is_text = {f.name: f.dataType.typeName() == "string" for f in df.schema.fields}
+    parts = [parse_text_date(c) if is_text[c] and c in spec.date_columns else
+             empty_as_null(c) if is_text[c] else F.col(c) for c in spec.key]
+    has_null = F.lit(False)
+    for part in parts:
+        has_null = has_null | part.isNull()
+    keyed = df.select("seq", has_null.alias("_null"), F.xxhash64(*parts).alias("_hash"),
+                      F.xxhash64(F.lit(spec.name), *parts).alias("_hash2"))
+    shared = (keyed.where(~F.col("_null")).groupBy("_hash", "_hash2")
+              .agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi")).where("_lo < _hi")
+              .select("_hash", "_hash2", F.lit(True).alias("_shared")))
+    rule = F.when(F.col("_null"), "null_key").when(F.col("_shared"), "duplicate_key")
+    return (keyed.join(shared, ["_hash", "_hash2"], "left").where(rule.isNotNull())
+            .select(F.lit(spec.name).alias("table_name"), "seq", rule.alias("rule")).distinct())
 
 
 def row_rule_labels(spec: TableSpec) -> list[Column]:

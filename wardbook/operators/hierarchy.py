@@ -2,13 +2,11 @@
 
 Two kinds of work:
 
-* ``accept_with_supervisors``: the insert-time rank rules, where a row may
-  only use a supervisor accepted at a lower ``seq``. Rejections cascade
-  down the hierarchy, so acceptance is a fixpoint: each round re-judges all
-  candidates against the accepted set of the previous round. Every
-  decision depends only on rows with a lower ``seq``, so the rounds
-  converge to the unique serial outcome after at most (longest dependency
-  chain + 1) rounds.
+* ``accept_with_supervisors``: the rank rules for rows that arrive one after
+  another, where a row may only use a supervisor accepted at a lower ``seq``.
+  Rejections cascade down the hierarchy. Every decision depends only on rows
+  with a lower ``seq``, so there is one outcome, that of applying the rows
+  serially. Long chains are settled by pointer doubling.
 
 * ``reporting_chain`` / ``staff_below``: climbing ``supervisor_id``
   pointers by pointer doubling (each round squares the jump), so a chain of
@@ -16,17 +14,17 @@ Two kinds of work:
   never an employee x ancestor pair list. Cycles in dirty data are detected
   and handled exactly.
 
-Each round's state is checkpointed to the shared checkpoint folder to cut
-lineage.
+Each round's state is written to the shared checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.config import new_output_dir
 from wardbook.operators.rules import Rule, first_failure
 
 
@@ -34,75 +32,137 @@ BEFORE_ALL = -(1 << 62)  # stands for the seq of rows stored earlier
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """``df`` written and read back, which ends its lineage and shows its true size.
+
+    A checkpoint would keep the size estimated for its joins, which grows with every round.
+    """
+    folder = new_output_dir(df.sparkSession, "hierarchy")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# --- supervisor rules in arrival order -------------------------------------------
+
+LAST = (1 << 62)  # later than every seq
 
 
-# --- insert-time supervisor rules ----------------------------------------------
+def _rank_fits(supervisor_rank: Column) -> Column:
+    return (F.when(F.col("emp_rank") == 0, supervisor_rank == 1)
+            .when(F.col("emp_rank") == 1, supervisor_rank == 2).otherwise(F.lit(True)))
 
-def judge_supervisors(candidates: DataFrame, accepted: DataFrame,
-                      rank_rules: bool = True) -> DataFrame:
-    """Add ``_fail`` (rule, error_code) from the supervisor lookup.
 
-    ``candidates``: seq, employee_id, emp_rank, supervisor_id.
-    ``accepted``: employee_id, seq, emp_rank of accepted rows (one per id).
-    Without ``rank_rules`` only the reference itself is checked.
+def _supervisors(versions: DataFrame, replace: bool) -> DataFrame:
+    """Which version of an employee a row finds, by the row's ``seq``: one after ``_from``,
+    up to ``_until``. ``_else`` is the version it finds if that one turns out refused.
+
+    Without ``replace`` the first version counts and only the first two are looked at;
+    with it each version counts until the next one.
+    """
+    by_seq = Window.partitionBy("employee_id").orderBy("seq")
+    version = F.struct("seq", "emp_rank", "passes")
+    if replace:
+        placed = versions.select("employee_id", version.alias("_found"), F.lag(version).over(by_seq).alias("_else"),
+                                 F.coalesce(F.lead("seq").over(by_seq), F.lit(LAST)).alias("_until"))
+    else:
+        first = versions.withColumn("_place", F.row_number().over(by_seq)).where("_place <= 2")
+        placed = first.select("employee_id", version.alias("_found"), F.lead(version).over(by_seq).alias("_else"),
+                              F.lit(LAST).alias("_until"), "_place").where("_place = 1").drop("_place")
+    return placed.select(F.col("employee_id").alias("supervisor_id"), "_found", "_else",
+                         F.col("_found.seq").alias("_from"), "_until")
+
+
+def _look_up(rows: DataFrame, versions: DataFrame, replace: bool) -> DataFrame:
+    """``rows`` with the version of their supervisor that they find (``_found``, ``_else``)."""
+    found = _supervisors(versions, replace)
+    return rows.join(found, (rows["supervisor_id"] == found["supervisor_id"])
+                     & (found["_from"] < rows["seq"]) & (rows["seq"] <= found["_until"]),
+                     "left").drop(found["supervisor_id"])
+
+
+def _follow_links(waiting: DataFrame) -> DataFrame:
+    """Settle rows that pass exactly if another one does, by pointer doubling.
+
+    ``waiting``: seq, passes, link. A chain of n links takes log2(n) rounds.
     """
-    sup = accepted.select(F.col("employee_id").alias("supervisor_id"),
-                          F.col("seq").alias("_sup_seq"), F.col("emp_rank").alias("_sup_rank"))
-    j = candidates.join(sup, "supervisor_id", "left")
-    unknown = F.col("supervisor_id").isNotNull() & (
-        F.col("_sup_seq").isNull() | (F.col("_sup_seq") >= F.col("seq")))
-    if not rank_rules:  # a plain reference may point at the row itself
-        unknown &= F.col("supervisor_id") != F.col("employee_id")
-    rules = [Rule("unknown_supervisor", unknown)]
-    if rank_rules:
-        rules += [
-            Rule("supervisor_rank", (F.col("emp_rank") == 0) & (F.col("_sup_rank") != 1), -20057),
-            Rule("supervisor_rank", (F.col("emp_rank") == 1) & (F.col("_sup_rank") != 2), -20058),
-        ]
-    return j.withColumn("_fail", first_failure(rules)).drop("_sup_seq", "_sup_rank")
-
-
-def _accepted_in_round(judged: DataFrame, existing: DataFrame | None) -> DataFrame:
-    passing = judged.where(F.col("_fail").isNull())
-    if existing is not None:
-        passing = passing.join(existing.select("employee_id"), "employee_id", "left_anti")
-    firsts = passing.groupBy("employee_id").agg(F.min("seq").alias("seq"))
-    return firsts.join(passing.select("employee_id", "seq", "emp_rank"), ["employee_id", "seq"])
+    state = waiting
+    while True:
+        other = state.select(F.col("seq").alias("link"), F.col("passes").alias("_passes"),
+                             F.col("link").alias("_link"))
+        moved = F.col("passes").isNull() & (F.col("_passes").isNotNull() | F.col("_link").isNotNull())
+        state = _cut(state.join(other, "link", "left").select(
+            "seq", F.coalesce("passes", "_passes").alias("passes"),
+            F.coalesce("_link", "link").alias("link"), moved.alias("_moved")))
+        if not state.where("_moved").limit(1).count():
+            return state.select("seq", "passes")
 
 
 def accept_with_supervisors(candidates: DataFrame, existing: DataFrame | None = None,
-                            rank_rules: bool = True) -> DataFrame:
+                            rank_rules: bool = True, replace: bool = False) -> DataFrame:
     """Judge employee rows under the supervisor rules, in arrival order.
 
-    ``candidates``: seq, employee_id, emp_rank, supervisor_id; rows that
-    passed the row-local rules. ``existing``: employee_id, emp_rank of rows
-    accepted before all of these, or None.
+    ``candidates``: seq, employee_id, emp_rank, supervisor_id; rows that passed the
+    row-local rules. ``existing``: employee_id, emp_rank of rows accepted before all of
+    these, or None. Without ``rank_rules`` only the reference itself is checked, and a row
+    may name itself.
 
-    Returns the candidates with ``_fail`` (NULL, or the supervisor rule
-    failed) and ``accepted``; rows that pass the supervisor rules but lose
-    on the key get ``_fail`` NULL and ``accepted`` false.
+    By default rows are inserted: the first row of an employee that passes is stored, and
+    later ones are refused. With ``replace`` a row that passes replaces the version before
+    it, so a row's supervisor is the version stored when the row arrives. The row's own
+    employee can't be that supervisor.
 
-    Each round settles one more level of the hierarchy, so a chain of any
-    depth ends after as many rounds as it is long.
+    Returns the candidates with ``_fail`` (NULL, or the supervisor rule failed) and
+    ``accepted``; rows that pass the supervisor rules but lose on the key get ``_fail``
+    NULL and ``accepted`` false.
+
+    A row is settled at once if its supervisor's version is, or if it comes out the same
+    whatever happens to that version. A row that passes exactly if that version does is
+    linked to it, and chains of links are followed by pointer doubling. Each further round
+    settles rows whose supervisors have several open versions.
     """
-    spark = candidates.sparkSession
-    candidates = _cut(candidates.select("seq", "employee_id", "emp_rank", "supervisor_id"))
-    schema = "employee_id bigint, seq bigint, emp_rank bigint"
-    base = (existing.select("employee_id", F.lit(BEFORE_ALL).alias("seq"), "emp_rank") if existing is not None
-            else spark.createDataFrame([], schema))
-    accepted = spark.createDataFrame([], schema)
-    while True:
-        judged = judge_supervisors(candidates, base.unionByName(accepted), rank_rules)
-        new_accepted = _cut(_accepted_in_round(judged, existing))
-        changed = (new_accepted.exceptAll(accepted).limit(1).count()
-                   + accepted.exceptAll(new_accepted).limit(1).count())
-        accepted = new_accepted
-        if changed == 0:
-            final = judge_supervisors(candidates, base.unionByName(accepted), rank_rules)
-            won = accepted.select("seq", F.lit(True).alias("accepted"))
-            return (final.join(won, "seq", "left")
-                         .withColumn("accepted", F.coalesce("accepted", F.lit(False))))
+    columns = ["seq", "employee_id", "emp_rank", "supervisor_id"]
+    itself = F.col("supervisor_id") == F.col("employee_id")
+    known = F.when(F.col("supervisor_id").isNull(), True)
+    if replace:
+        known = known.when(itself, False)
+    elif not rank_rules:
+        known = known.when(itself, True)
+    rows = _cut(candidates.select(*columns, known.alias("passes")))
+    stored = None if existing is None else existing.select(
+        F.lit(BEFORE_ALL).alias("seq"), "employee_id", "emp_rank",
+        F.lit(None).cast("bigint").alias("supervisor_id"), F.lit(True).alias("passes"))
+
+    def versions(found: DataFrame) -> DataFrame:
+        return (found if stored is None else found.unionByName(stored)).where("employee_id is not null")
+
+    def fits(rank: Column) -> Column:
+        return _rank_fits(rank) if rank_rules else F.lit(True)
+
+    while rows.where("passes is null").limit(1).count():
+        open_rows = _look_up(rows.where("passes is null").drop("passes"),
+                             versions(rows.where("passes is null or passes")), replace)
+        fits_found, other = fits(F.col("_found.emp_rank")), F.col("_else")
+        without = (F.when(other.isNull() | (other["seq"] >= F.col("seq")), False)
+                   .when(other["passes"], fits(other["emp_rank"])))
+        passes = (F.when(F.col("_found").isNull(), False).when(F.col("_found.passes"), fits_found)
+                  .when(without == fits_found, fits_found))
+        settled = _follow_links(_cut(open_rows.select(
+            "seq", passes.alias("passes"),
+            F.when(passes.isNull() & fits_found & ~without, F.col("_found.seq")).alias("link"))))
+        rows = _cut(rows.join(settled.withColumnRenamed("passes", "_now"), "seq", "left").select(
+            *columns, F.coalesce("passes", "_now").alias("passes")))
+
+    found = _look_up(rows, versions(rows.where("passes")), replace)
+    rank = F.col("_found.emp_rank")
+    fail = first_failure([
+        Rule("unknown_supervisor", ~F.col("passes") & (rank.isNull() | (itself if replace else F.lit(False)))),
+        Rule("supervisor_rank", ~F.col("passes") & (F.col("emp_rank") == 0), -20057),
+        Rule("supervisor_rank", ~F.col("passes") & (F.col("emp_rank") == 1), -20058)])
+    judged = found.select(*columns, fail.alias("_fail"), "passes")
+    if replace:
+        return judged.withColumnRenamed("passes", "accepted")
+    firsts = versions(rows.where("passes")).groupBy("employee_id").agg(F.min("seq").alias("seq"))
+    return judged.drop("passes").join(firsts.select("seq", F.lit(True).alias("accepted")), "seq", "left").withColumn(
+        "accepted", F.coalesce("accepted", F.lit(False)))
 
 
 # --- pointer doubling ----------------------------------------------------------------

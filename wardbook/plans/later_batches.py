@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardbook.config import new_output_dir
 from wardbook.functions.money import MONEY, insurance_share
 from wardbook.functions.text import empty_as_null
+from wardbook.operators.hierarchy import accept_with_supervisors
 from wardbook.operators.ordered import last_two_versions
 from wardbook.plans.followups import followup_dates
 from wardbook.plans.loads import LOAD_ORDER, Loader, judge, rows_of
@@ -67,6 +68,31 @@ def upsert_equipment(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return spark.read.schema(merged.schema).parquet(f"{out_dir}/equipment")
 
 
+def upsert_employees(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Employees after both batches: raises, transfers, promotions and new hires.
+
+    A later row replaces the stored version if it keeps the supervisor rules at that moment;
+    a refused one changes nothing. Staff keep a supervisor whose rank changes later.
+    ``versions`` counts the accepted rows of an employee.
+    """
+    out_dir = out_dir or new_output_dir(spark, "employees")
+    later = rows_of(spark.read.parquet(table_path(base_dir, "next_batch")), "employee")
+    rows = judge(read_batch(spark, base_dir, "employee").unionByName(later), "employee", {})
+    judged = accept_with_supervisors(rows.where("_fail is null"), replace=True).select(
+        "seq", F.col("_fail").alias("_refused"), "accepted")
+    columns = TABLES["employee"].column_names
+    rows.join(judged, "seq", "left").select(
+        *columns, "seq", F.coalesce("accepted", F.lit(False)).alias("accepted"),
+        F.coalesce("_fail", "_refused").alias("_fail")).write.partitionBy("accepted").parquet(f"{out_dir}/judged")
+    decided = spark.read.parquet(f"{out_dir}/judged")
+    (decided.where("not accepted").select(*columns, "seq", "_fail.rule", "_fail.error_code")
+     .write.parquet(f"{out_dir}/quarantine"))
+    merged = last_two_versions(decided.where("accepted"), ["employee_id"], columns[1:]).select(
+        "employee_id", *[f"last.{c}" for c in columns[1:]], "versions")
+    merged.write.parquet(f"{out_dir}/employee")
+    return spark.read.schema(merged.schema).parquet(f"{out_dir}/employee")
+
+
 def rename_services(services: DataFrame, renames: DataFrame) -> DataFrame:
     """Apply renames in ``seq`` order; one row per room with its services and decisions.
 
