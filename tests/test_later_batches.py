@@ -47,7 +47,16 @@ def test_append_load_equals_serial_insertion(spark, folder, tmp_path):
         own = {r["seq"] for r in second}
         rows = {r.seq: (r.rule, r.error_code) for r in got if r.table_name == table}
         assert rows == {s: d for s, d in want.items() if s in own}
-    assert spark.read.parquet(f"{tmp_path}/second/admission/updated").count()
+
+    changed = {r.admission_num: r for r in spark.read.parquet(f"{tmp_path}/second/admission/changed").collect()}
+    third = Loader(spark, folder, str(tmp_path / "third"), mixed=spark.read.parquet(
+        f"{folder}/next_batch.parquet").limit(0), append_to=[f"{tmp_path}/first", f"{tmp_path}/second"])
+    before = {r.admission_num: r for part in ("first", "second")
+              for r in spark.read.parquet(f"{tmp_path}/{part}/admission/stored").collect()}
+    after = third.stored("admission").collect()
+    assert len(after) == len(before) and changed
+    assert {r.admission_num: r.asDict() for r in after} == {
+        n: changed.get(n, r).asDict() for n, r in before.items()}
 
 
 def test_upsert_employees_equals_serial_updates(spark, folder, tmp_path):

@@ -22,8 +22,8 @@ from wardbook.sources.tables import TABLES, read_batch, table_path, with_parsed_
 def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the second batch onto the tables stored from the first; decisions per row.
 
-    Also writes the admissions, old or new, whose follow-up date and insurance change
-    because of new stays in rooms with services.
+    Admissions, old or new, get their follow-up date and insurance changed by new stays in
+    rooms with services.
     """
     out_dir = out_dir or new_output_dir(spark, "append")
     first = Loader(spark, base_dir, f"{out_dir}/first")
@@ -34,10 +34,9 @@ def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     visits = followup_dates(
         second.added("stay_in").select("admission_num", "room_num", "start_date", "seq"),
         second.stored("room_service"), second.stored("admission"))
-    (second.stored("admission").drop("future_visit", "insurance_payment")
-     .join(visits.select("admission_num", "future_visit"), "admission_num")
-     .withColumn("insurance_payment", insurance_share("total_payment").cast(MONEY))
-     .write.parquet(f"{out_dir}/second/admission/updated"))
+    second.change("admission", second.stored("admission").drop("future_visit", "insurance_payment")
+                  .join(visits.select("admission_num", "future_visit"), "admission_num")
+                  .withColumn("insurance_payment", insurance_share("total_payment").cast(MONEY)))
     decided = None
     for table in LOAD_ORDER:
         if set(TABLES[table].column_names) <= set(mixed.columns):
@@ -81,10 +80,11 @@ def upsert_employees(spark: SparkSession, base_dir: str, out_dir: str | None = N
     judged = accept_with_supervisors(rows.where("_fail is null"), replace=True).select(
         "seq", F.col("_fail").alias("_refused"), "accepted")
     columns = TABLES["employee"].column_names
-    rows.join(judged, "seq", "left").select(
-        *columns, "seq", F.coalesce("accepted", F.lit(False)).alias("accepted"),
-        F.coalesce("_fail", "_refused").alias("_fail")).write.partitionBy("accepted").parquet(f"{out_dir}/judged")
-    decided = spark.read.parquet(f"{out_dir}/judged")
+    decided = rows.join(judged, "seq", "left").select(
+        *columns, "seq", F.coalesce("_fail", "_refused").alias("_fail"),
+        F.coalesce("accepted", F.lit(False)).alias("accepted"))
+    decided.write.partitionBy("accepted").parquet(f"{out_dir}/judged")
+    decided = spark.read.schema(decided.schema).parquet(f"{out_dir}/judged")
     (decided.where("not accepted").select(*columns, "seq", "_fail.rule", "_fail.error_code")
      .write.parquet(f"{out_dir}/quarantine"))
     merged = last_two_versions(decided.where("accepted"), ["employee_id"], columns[1:]).select(

@@ -58,6 +58,9 @@ LOAD_ORDER = (
     "stay_in", "examine",
 )
 
+# Tables whose stored rows later jobs change.
+CHANGED_LATER = ("admission",)
+
 # References checked by each load job: (column, parent table).
 PARENTS = {
     "admission": (("ssn", "patient"),),
@@ -276,6 +279,17 @@ def decisions(decided: DataFrame, table: str) -> DataFrame:
     return decided.select("seq", *keys, "accepted", "rule", "error_code")
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """``rows`` with every row whose key was changed replaced by its latest change.
+
+    ``changes`` has the columns of ``rows`` and ``order``, which tells later changes from
+    earlier ones. Only keys meet, so few changes to a large table cost no shuffle of it.
+    """
+    by_order = Window.partitionBy(*key).orderBy(F.desc(order))
+    latest = changes.withColumn("_place", F.row_number().over(by_order)).where("_place = 1").drop("_place", order)
+    return rows.join(latest.select(*key), list(key), "left_anti").unionByName(latest)
+
+
 class Loader:
     """Runs load jobs in dependency order into one output folder.
 
@@ -289,6 +303,8 @@ class Loader:
     checked against them (keys, references, the room-service limit and
     supervisors carry over). Only newly accepted rows are written;
     ``stored`` reads all runs. Without it every table starts empty.
+    ``change`` writes new versions of stored rows next to the stored table;
+    ``stored`` shows the latest version of each.
     ``mixed``: a batch with rows of several tables, told apart by
     ``table_name``, to load instead of one file per table.
     ``rules``: False loads with the declared constraints only.
@@ -304,6 +320,7 @@ class Loader:
         self.earlier = [append_to] if isinstance(append_to, str) else list(append_to or [])
         self.mixed = mixed
         self._done: set[str] = set()
+        self._changed: set[str] = set()
 
     def _batch(self, table: str) -> DataFrame:
         if self.mixed is None:
@@ -325,9 +342,24 @@ class Loader:
         return self.spark.read.parquet(self.path(table, "stored"))
 
     def stored(self, table: str) -> DataFrame:
-        """All rows stored so far, those of earlier runs included."""
+        """All rows stored so far, those of earlier runs included, in their latest version."""
         added, earlier = self.added(table), self._earlier(table)
-        return added if earlier is None else earlier.unionByName(added)
+        rows = added if earlier is None else earlier.unionByName(added)
+        if table not in CHANGED_LATER or not (self.earlier or table in self._changed):
+            return rows
+        changes = None
+        for number, run in enumerate([*self.earlier, self.out_dir]):
+            own = self.spark.read.schema(added.schema).parquet(
+                f"{run.rstrip('/')}/{table}/changed").withColumn("_run", F.lit(number))
+            changes = own if changes is None else changes.unionByName(own)
+        return apply_changes(rows, changes, TABLES[table].key, "_run")
+
+    def change(self, table: str, rows: DataFrame) -> None:
+        """Store new versions of stored rows, one for each key at most, once in a run."""
+        if table not in CHANGED_LATER or table in self._changed:
+            raise ValueError(f"{table} takes no changes, or has got them already")
+        rows.write.mode("append").parquet(self.path(table, "changed"))
+        self._changed.add(table)
 
     def quarantine(self, table: str) -> DataFrame:
         self.run(table)
@@ -355,6 +387,9 @@ class Loader:
         (decided.where(~F.col("accepted")).drop("accepted")
          .write.mode("errorifexists").parquet(self.path(table, "quarantine")))
         decided.unpersist()
+        if table in CHANGED_LATER:
+            self.spark.createDataFrame([], self.spark.read.parquet(self.path(table, "stored")).schema).write.parquet(
+                self.path(table, "changed"))
         self._done.add(table)
 
     def run_all(self) -> None:
