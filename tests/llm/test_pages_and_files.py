@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from wardbook.llm import licences, wrappers
 
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><header>Site</header>
@@ -43,8 +45,27 @@ def test_pages_with_and_without_article_element(spark):
              (5, None, "<body><p>no address, no article</p></body>")]
     table = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in wrappers.main_texts(table).collect()}
-    assert got == {0: "story 0", 1: "story 1", 2: "story 2", 3: "story 3\nShare this story",
-                   4: "Opening hours", 5: "no address, no article"}
+    # Nothing marks the last line as no part of the article, so it stays on all pages.
+    assert got == {i: f"story {i}\nShare this story" for i in range(4)} | {
+        4: "Opening hours", 5: "no address, no article"}
+
+
+@pytest.mark.parametrize("pages", [1, 4, 9])
+def test_whole_articles_however_many_pages(spark, pages):
+    html = ("<body><nav>menu</nav><article><h2>Background</h2><p>story {0}</p>"
+            "<p>See this <a class='main' href='x'>now</a></p><aside>more</aside>"
+            "<p>Read the <a class=related href=y>report {0}</a> please {0}</p></article></body>")
+    rows = [(i, f"http://a.b/{i}", html.format(i)) for i in range(pages)]
+    got = wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {
+        i: f"Background\nstory {i}\nSee this now\nRead the report {i} please {i}" for i in range(pages)}
+
+
+def test_deeply_nested_pages(spark):
+    inner = "<div>" * 5000 + "<p>deep text</p><nav>menu</nav>" + "</div>" * 5000
+    rows = [(1, "http://a.b/1", f"<article>{inner}</article>"), (2, "http://c.d/1", inner)]
+    got = wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert [r.text for r in got.collect()] == ["deep text"] * 2
 
 
 def test_wrapper_expression():

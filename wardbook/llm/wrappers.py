@@ -7,11 +7,11 @@ becomes a slot. Wrappers align with each other in the same way, so every batch o
 gives a small partial wrapper per host, and those are merged; a host with a third of all
 pages costs no task more than its share.
 
-The wrapper then says at which places of the template the text varies: a text varies
-unless most pages of the host hold it at the same place. A page's article is the varying
-text inside its article or main element, or all varying text of its body if it has none
-there. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
-out by their element or by the words of their class, id and role.
+A page's article is what its article or main element holds. Where a page has none, the
+wrapper finds the article: it says at which places of the template the text varies, and a
+text varies unless most pages of the host hold it at the same place. Menus, headers,
+footers, sidebars, notices, adverts, forms and comments are left out by their element or by
+the words of their class, id and role.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ OUT_WORDS = set("ad ads advert adverts advertisement advertising banner breadcru
                 "toolbar widget".split())
 MAIN_WORDS = set("article content entry main post story".split())
 FEW = 3
+DEEP = 40  # levels below this count only if their names say what they hold
 
 
 def _label(tag: str, rest: str) -> str:
@@ -59,6 +60,12 @@ def _label(tag: str, rest: str) -> str:
     return ".".join([tag, *marks]) if marks else tag
 
 
+def _path(labels: list[str]) -> tuple[str, ...]:
+    """The labels around a text. Far inside, each telling label counts once and others don't."""
+    deep = dict.fromkeys(x for x in labels[DEEP:] if _kind(x, False) or _kind(x, True))
+    return (*labels[:DEEP], *deep)
+
+
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     """The text of each block with the labels of the elements around it."""
     stack: list[tuple[str, str]] = []
@@ -69,7 +76,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         found = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if found:
-            yield tuple(label for _, label in stack if label), found
+            yield _path([label for _, label in stack]), found
 
     while match := TOKEN.search(page, at):
         text.append(page[at:match.start()])
@@ -84,8 +91,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             at = end.end() if end else len(page)
             continue
         label = "" if closing else _label(tag, rest)
-        if tag in INLINE and "." not in label and (not closing or all(
-                t != tag or not own for t, own in stack[-1:])):
+        if tag in INLINE:
             if tag == "br":
                 text.append(" ")
             continue
@@ -183,23 +189,36 @@ def _kind(label: str, inside: bool) -> str:
     return "main" if tag in ("article", "main") else ""
 
 
-def varying_places(wrapper: list, fixed: set[int]) -> tuple[list[str], list[str]]:
-    """Paths of the template where text varies: inside article elements, and elsewhere.
+def _region(path: tuple[str, ...]) -> str:
+    """Where a text stands: ``main`` (an article), ``out`` (left out) or elsewhere (empty)."""
+    inside = False
+    for label in path:
+        kind = _kind(label, inside)
+        if kind == "out":
+            return kind
+        inside = inside or kind == "main"
+    return "main" if inside else ""
+
+
+def varying_places(wrapper: list, fixed: set[int]) -> list[str]:
+    """Paths of the template where text varies, outside of articles and of what is left out.
 
     ``fixed`` has the numbers of the texts that belong to the template.
     """
-    found: dict[bool, set[str]] = {True: set(), False: set()}
-
-    def walk(nodes: list, path: str, inside: bool) -> None:
+    found = set()
+    ahead: list[tuple[list, tuple[str, ...]]] = [(wrapper, ())]
+    while ahead:
+        nodes, path = ahead.pop()
         for label, text, _, _, children in nodes:
-            if label == "#":
-                if text is None or _number(path, text) not in fixed:
-                    found[inside].add(path)
-            elif (kind := _kind(label, inside)) != "out":
-                walk(children, f"{path}/{label}", inside or kind == "main")
+            if label != "#":
+                ahead.append((children, (*path, label)))
+            elif not _region(path) and (text is None or _number(_name(path), text) not in fixed):
+                found.add(_name(path))
+    return sorted(found)
+
 
-    walk(wrapper, "", False)
-    return sorted(found[True]), sorted(found[False])
+def _name(path: tuple[str, ...]) -> str:
+    return "".join(f"/{label}" for label in path)
 
 
 _HELD = "host string, page long, text long"
@@ -211,7 +230,7 @@ def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hosts, pages, texts = [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-            own = sorted({_number("".join(f"/{x}" for x in path), _brief(text))
+            own = sorted({_number(_name(path), _brief(text))
                           for path, text in blocks(page.as_py() or "")})
             hosts += [host] * (len(own) + 1)
             pages += [_number(*map(str, own))] * (len(own) + 1)
@@ -270,24 +289,27 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 @F.arrow_udf(StringType())
 def _places(wrapper: pa.Array, fixed: pa.Array) -> pa.Array:
-    return pa.array([json.dumps([*varying_places(json.loads(w.as_py()), set(numbers or ())), numbers or []])
+    return pa.array([json.dumps([varying_places(json.loads(w.as_py()), set(numbers or ())), numbers or []])
                      for w, numbers in zip(wrapper, fixed.to_pylist(), strict=True)], pa.string())
 
 
 @F.arrow_udf(StringType())
 def _article(page: pa.Array, places: pa.Array) -> pa.Array:
     known: dict[str, list[set]] = {}
+    regions: dict[tuple[str, ...], str] = {}
     texts = []
     for p, w in zip(page, places.to_pylist(), strict=True):
         if w not in known:
-            known[w] = [set(x) for x in json.loads(w or "[[], [], []]")]
-        article, elsewhere, fixed = known[w]
+            known[w] = [set(x) for x in json.loads(w or "[[], []]")]
+        elsewhere, fixed = known[w]
         inside, outside = [], []
-        for labels, text in blocks(p.as_py() or ""):
-            path = "".join(f"/{x}" for x in labels)
-            kept = inside if path in article else outside if path in elsewhere else None
-            if kept is not None and _number(path, _brief(text)) not in fixed:
-                kept.append(text)
+        for path, text in blocks(p.as_py() or ""):
+            if path not in regions:
+                regions[path] = _region(path)
+            if regions[path] == "main":
+                inside.append(text)
+            elif _name(path) in elsewhere and _number(_name(path), _brief(text)) not in fixed:
+                outside.append(text)
         texts.append("\n".join(inside or outside))
     return pa.array(texts, pa.string())
 
