@@ -98,26 +98,40 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mixture(docs: DataFrame, share: float, weights: tuple[float, ...] = (5, 2, 1),
-            repeats: int = 2) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of each document.
-
-    Sources by code point, null last, have the given weights in turn.
-    """
-    sized = work.written(docs.select("doc_id", F.array("source").alias("sources"),
-                                     count_words(F.col("text")).alias("size")), "sizes")
+def _goals(sized: DataFrame, share: float, weights: tuple[float, ...], repeats: int) -> list[tuple]:
+    """Name, words and target of each source. Sources by code point, null last, have the
+    given weights in turn."""
     sizes = mixing.source_sizes(sized)
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     goals = mixing.targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(ordered)},
                            share, repeats)
-    goal_rows = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], float(goals[s])) for s in ordered],
-        "source string, source_size long, target double")
-    taken = mixing.take_words(sized, goals, repeats)
+    return [(s, sizes[s], float(goals[s])) for s in ordered]
+
+
+def mixture(docs: DataFrame, share: float, weights: tuple[float, ...] = (5, 2, 1),
+            repeats: int = 2) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` of each document."""
+    sized = work.written(docs.select("doc_id", F.array("source").alias("sources"),
+                                     count_words(F.col("text")).alias("size")), "sizes")
+    goals = _goals(sized, share, weights, repeats)
+    taken = mixing.take_words(sized, {s: target for s, _, target in goals}, repeats)
+    goal_rows = docs.sparkSession.createDataFrame(goals, "source string, source_size long, target double")
     return taken.join(goal_rows, F.col("sources")[0].eqNullSafe(goal_rows["source"])).select(
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def mixed_documents(docs: DataFrame, share: float, weights: tuple[float, ...] = (5, 2, 1),
+                    repeats: int = 2) -> DataFrame:
+    """``docs`` as often as the mix takes them; one taken in part comes whole."""
+    rows = docs.select("doc_id", F.array("source").alias("sources"),
+                       count_words(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    sized = work.written(rows.drop("row"), "sizes")
+    goals = {s: target for s, _, target in _goals(sized, share, weights, repeats)}
+    taken = mixing.take_words(sized, goals, repeats, rows=rows).where("taken > 0")
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), times))).select("row.*")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of half as many words again takes from each document."""
     return mixture(table(spark, folder, "documents"), share=1.5)

@@ -102,27 +102,34 @@ def source_sizes(sized: DataFrame) -> dict[str | None, int]:
 
 
 def take_words(sized: DataFrame, quotas: dict[str | None, float], repeats: int = 2,
-               seed: int = 17) -> DataFrame:
+               seed: int = 17, rows: DataFrame | None = None) -> DataFrame:
     """``sized`` with the column ``taken``: the words that the mix takes of each document.
 
+    ``rows``: the same documents with more columns, to return instead of ``sized``. Only a
+    few of them are shuffled.
+
     ``sized`` needs ``doc_id``, ``size`` (words) and ``sources`` (array of names, null being
     one); a document without sources or words gives none. No document gives more than
     ``repeats`` times its size. Rows with the same ``doc_id`` are drawn together and stay
     separate rows. An empty table gives an empty result.
     """
-    drawn = sized.withColumn("pattern", F.to_json(F.struct(
-        F.array_sort(F.array_distinct("sources")).alias("sources")), {"ignoreNullFields": "false"})
-    ).withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAWS)))
+    def draw(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("pattern", F.to_json(F.struct(
+            F.array_sort(F.array_distinct("sources")).alias("sources")), {"ignoreNullFields": "false"})
+        ).withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(DRAWS)))
+
+    rows = sized if rows is None else rows
+    drawn = draw(sized)
     sums = drawn.groupBy("pattern", "draw").agg(
         F.sum("size").alias("words"), F.any_value("sources").alias("sources"))
     sums = work.written(sums, "draws")
-    rows = sums.groupBy("pattern").agg(F.sum("words").alias("words"),
-                                       F.any_value("sources").alias("sources")).collect()
+    patterns = sums.groupBy("pattern").agg(F.sum("words").alias("words"),
+                                           F.any_value("sources").alias("sources")).collect()
     flow = route({r.pattern: (sorted(set(r.sources or []), key=lambda s: (s is None, s or "")),
-                              r.words) for r in rows if r.words},
+                              r.words) for r in patterns if r.words},
                  {s: round(q) for s, q in quotas.items()}, repeats)
     plan = [(r.pattern, flow.get(r.pattern, 0) // r.words if r.words else 0,
-             flow.get(r.pattern, 0) % r.words if r.words else 0) for r in rows]
+             flow.get(r.pattern, 0) % r.words if r.words else 0) for r in patterns]
     plan = sized.sparkSession.createDataFrame(plan, "pattern string, whole long, rest long")
     before = Window.partitionBy("pattern").orderBy("draw").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -131,7 +138,9 @@ def take_words(sized: DataFrame, quotas: dict[str | None, float], repeats: int =
             .where((F.col("before") <= F.col("rest"))
                    & (F.col("rest") < F.col("before") + F.col("words")))
             .select("pattern", "whole", "rest", F.col("draw").alias("edge"), "before"))
-    joined = drawn.join(edge, "pattern", "left")
+    # One row for each pattern, like the plan above.
+    edge = sized.sparkSession.createDataFrame(edge.collect(), edge.schema)
+    joined = draw(rows).join(F.broadcast(edge), "pattern", "left")
     within = Window.partitionBy("pattern").orderBy(
         F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     at_edge = joined.where("draw = edge").withColumn("room", F.col("rest") - F.col("before")
@@ -141,4 +150,4 @@ def take_words(sized: DataFrame, quotas: dict[str | None, float], repeats: int =
         "room", F.when(F.col("draw") < F.col("edge"), F.col("size")).otherwise(0).cast("long"))
     part: Column = F.least(F.greatest("room", F.lit(0)), F.col("size"))
     taken = F.coalesce(F.col("whole") * F.col("size") + part, F.lit(0)).cast("long")
-    return at_edge.unionByName(others).select(*sized.columns, taken.alias("taken"))
+    return at_edge.unionByName(others).select(*rows.columns, taken.alias("taken"))

@@ -298,5 +298,5 @@ def read_token_files(folder: str, keys: DataFrame) -> DataFrame:
 
     return (keys.select(F.col("doc_id").cast("long")).distinct()
             .withColumn("shard", shard_of("doc_id"))
-            .repartition("shard").sortWithinPartitions("shard")
+            .repartitionById(len(shards), "shard")  # keys are few bytes: sizes would put all in one task
             .mapInArrow(_reader(f"{folder}/shards", [r.path for r in shards], bases), schema))
