@@ -8,6 +8,10 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; ``run`` writes it to the
 shared folder, so a lost executor never costs more than the stage at hand.
+
+Further columns are kept, whatever their names. Null and blank texts have no language and
+leave in the first stage. Rows that repeat a ``doc_id`` leave or stay together. Every stage
+gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -21,16 +25,18 @@ from wardbook.llm import contamination, corpus, languages, neighbours, work
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; a missing language is the predicted one."""
     identify = languages.identifier(languages.learn_profiles(docs))
-    return (docs.withColumn("found", identify("text"))
-            .where(F.col("found.lang") != languages.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "found.lang")).select(*docs.columns))
+    found = docs.select(F.struct("*").alias("row"), identify("text").alias("found")).where(
+        F.col("found.lang") != languages.UNKNOWN)
+    lang = F.coalesce("row.lang", "found.lang").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by a Jaccard similarity of 0.8."""
     groups = neighbours.link_components(docs, words=5, percent=80)
-    first = work.written(groups.where("doc_id = component_id").select("doc_id"), "kept")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    # Most documents stay, so the others are the shorter list.
+    copies = work.written(groups.where("doc_id <> component_id").select("doc_id"), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +48,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix says; one taken in part comes whole."""
-    taken = work.written(corpus.mixture(docs, share=1.5).where("taken > 0").select(
-        "doc_id", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("times")), "taken")
-    return (docs.join(taken, "doc_id")
-            .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns))
+    return corpus.mixed_documents(docs, share=1.5)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
