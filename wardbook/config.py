@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     # Text dates rely on the strict java.time parser (31-FEB-18 is invalid).
     "spark.sql.legacy.timeParserPolicy": "CORRECTED",
+    # Running counts of streams: state on disk, saved as changes rather than whole.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -5,9 +5,9 @@ Source: insert batches land as Parquet files in a folder, in arrival
 of files per micro-batch, so every row of micro-batch n arrived before every
 row of micro-batch n+1.
 
-Sinks are ``foreachBatch`` handlers that reuse the batch jobs. Streaming
-state is the stored output itself: micro-batch n reads only what earlier
-micro-batches committed, and commits its own ``batch=n`` folders once. A
+Sinks are ``foreachBatch`` handlers that reuse the batch jobs. Micro-batch n
+looks up its keys among those that earlier micro-batches stored (see
+``wardbook.streaming.state``) and commits its own ``batch=n`` folders once. A
 replayed micro-batch (after a failure, Spark re-runs the same batch id on
 the same offsets) finds its committed output and changes nothing. A row that
 is delivered again in a later micro-batch is known by its ``seq`` and dropped.
@@ -16,8 +16,8 @@ resumes after the last committed micro-batch.
 
 Running counts (doctor load, intensive-care stays) use Spark's own state:
 streaming de-duplication on the table key, then a streaming aggregate in
-update mode; only changed keys are written per micro-batch. Use the RocksDB
-state store provider for large key sets.
+update mode; only changed keys are written per micro-batch. The recommended
+settings keep that state in RocksDB, outside the heap.
 
 Writes of different tables inside one micro-batch are not atomic together;
 readers should use completed micro-batches (those listed in the query's
@@ -49,6 +49,7 @@ from wardbook.plans.followups import followup_dates, prior_doctor_names
 from wardbook.plans.loads import PARENTS, decide, decisions, stored_rows
 from wardbook.plans.payments import ADMISSION_COLUMNS, apply_changes
 from wardbook.sources.tables import TABLES
+from wardbook.streaming.state import KeyState
 
 BATCH = "batch"
 
@@ -87,7 +88,8 @@ class BatchLog:
         hpath = self._path(path)
         return self._fs(hpath).exists(hpath)
 
-    def _committed(self, name: str, batch_id: int) -> str | None:
+    def committed(self, name: str, batch_id: int) -> str | None:
+        """The folder of micro-batch ``batch_id``'s ``name`` output, if it is complete."""
         base = self._path(f"{self.root}/{name}/{BATCH}={batch_id}")
         fs = self._fs(base)
         if not fs.exists(base):
@@ -100,16 +102,17 @@ class BatchLog:
                 return attempt.toString()
         return None
 
-    def write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def write(self, df: DataFrame, name: str, batch_id: int,
+              partition_by: str | None = None) -> DataFrame:
         """Write micro-batch ``batch_id``'s ``name`` output unless already committed."""
-        path = self._committed(name, batch_id)
+        path = self.committed(name, batch_id)
         if path is None:
             path = f"{self.root}/{name}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def read(self, name: str, schema: StructType, before: int | None = None) -> DataFrame | None:
-        """Committed rows under ``name`` (of micro-batches below ``before``)."""
+    def read(self, name: str, schema: StructType) -> DataFrame | None:
+        """Committed rows of all micro-batches under ``name``."""
         base = f"{self.root}/{name}"
         if not self._exists(base):
             return None
@@ -119,10 +122,7 @@ class BatchLog:
             folder = st.getPath().getName()
             if not (st.isDirectory() and folder.startswith(f"{BATCH}=")):
                 continue
-            batch_id = int(folder.split("=", 1)[1])
-            if before is not None and batch_id >= before:
-                continue
-            committed = self._committed(name, batch_id)
+            committed = self.committed(name, int(folder.split("=", 1)[1]))
             if committed is not None:
                 paths.append(committed)
         if not paths:
@@ -144,81 +144,81 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return query
 
 
-def unseen(batch: DataFrame, handled: DataFrame | None) -> DataFrame:
-    """``batch`` without the rows whose ``seq`` an earlier micro-batch has handled.
+def handled_seqs(log: BatchLog) -> KeyState:
+    """The arrival numbers that a stream has handled."""
+    return KeyState(log, "seqs", StructType([StructField("seq", LongType())]), "seq", buckets=None)
 
-    Rows arrive in ``seq`` order, so only files that reach this micro-batch's first ``seq``
-    are read; the others are skipped by their statistics.
-    """
-    first = None if handled is None else batch.agg(F.min("seq")).first()[0]
-    if first is None:
-        return batch
-    return batch.join(handled.where(F.col("seq") >= first).select("seq"), "seq", "left_anti")
+
+def unseen(batch: DataFrame, seqs: KeyState, batch_id: int) -> DataFrame:
+    """``batch`` without the rows whose ``seq`` an earlier micro-batch has handled."""
+    handled = seqs.before(batch_id, batch.select("seq"))
+    return batch if handled is None else batch.join(handled, "seq", "left_anti")
 
 
 # --- load jobs on a stream ---------------------------------------------------------
 
+# Where the first key column repeats too often, stored keys are looked up by another one.
+LOOKUP_COLUMNS = {"examine": "admission_num", "room_access": "employee_id"}
+
+
 class IngestSink:
     """Validates each micro-batch of ``table`` against what is stored so far.
 
     ``parents``: stored parent tables (read whole). For stays, the follow-up
     dates of affected admissions are written per micro-batch as well.
+    ``buckets``: how many parts the stored keys are kept in.
     """
 
     def __init__(self, spark: SparkSession, table: str, out_dir: str,
                  parents: dict[str, DataFrame] | None = None,
                  room_services: DataFrame | None = None,
-                 admissions: DataFrame | None = None):
+                 admissions: DataFrame | None = None, buckets: int = 16):
         self.spark = spark
         self.table = table
         self.log = BatchLog(spark, out_dir)
         self.parents = parents or {}
         self.room_services = room_services
         self.admissions = admissions
+        self.lookup = LOOKUP_COLUMNS.get(table, TABLES[table].key[0])
+        kept = [*TABLES[table].key, "emp_rank"]  # the supervisor rules also need the rank
+        self.keys = KeyState(self.log, "keys", StructType(
+            [f for f in self._stored_schema() if f.name in kept]), self.lookup, buckets)
+        self.seqs = handled_seqs(self.log)
 
     def _stored_schema(self) -> StructType:
         spec = TABLES[self.table]
         return StructType([StructField(f.name, DateType(), True) if f.name in spec.date_columns
                            else f for f in spec.schema.fields])
 
-    def _narrow(self, batch: DataFrame, existing: DataFrame | None) -> tuple:
-        """Stored rows and parent keys that this micro-batch can touch.
-
-        The state and the parents are read whole, but semi-joined with the
-        (small) set of keys the micro-batch references before any other join.
-        """
-        first_key = TABLES[self.table].key[0]
-        if existing is not None:
-            if self.table == "employee":
-                ids = (batch.select(F.col("employee_id").alias("_id"))
-                       .unionByName(batch.select(F.col("supervisor_id").alias("_id"))))
-                touched = ids.where(F.col("_id").isNotNull()).distinct()
-                existing = existing.join(touched.withColumnRenamed("_id", "employee_id"),
-                                         "employee_id", "left_semi")
-            else:
-                touched = batch.select(first_key).where(F.col(first_key).isNotNull()).distinct()
-                existing = existing.join(touched, first_key, "left_semi")
+    def _existing(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """The stored keys that decide about this micro-batch."""
+        asked = batch.select(self.lookup)
+        if self.table == "employee":
+            asked = asked.union(batch.select("supervisor_id"))
+        return self.keys.before(batch_id, asked)
+
+    def _parents(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """Parent rows that this micro-batch refers to."""
         parents = {}
         for column, parent in PARENTS.get(self.table, ()):
             key = TABLES[parent].key[0]
             wanted = (batch.select(F.col(column).alias(key)).where(F.col(key).isNotNull())
                       .distinct())
             parents[parent] = self.parents[parent].join(wanted, key, "left_semi")
-        return existing, parents
+        return parents
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        existing = self.log.read("stored", self._stored_schema(), before=batch_id)
-        if existing is not None:
-            existing = existing.drop(BATCH)
-        batch = unseen(batch, self.log.read("decided", self._decided_schema(), before=batch_id))
         batch = batch.persist()
-        existing, parents = self._narrow(batch, existing)
-        decided = self.log.write(decide(batch, self.table, parents, existing),
-                                 "decided", batch_id)
+        new = unseen(batch, self.seqs, batch_id)
+        decided = self.log.write(
+            decide(new, self.table, self._parents(batch), self._existing(batch, batch_id)),
+            "decided", batch_id)
         batch.unpersist()
         stored = self.log.write(stored_rows(decided, self.table), "stored", batch_id)
         self.log.write(decided.where(~F.col("accepted")).drop("accepted"),
                        "quarantine", batch_id)
+        self.keys.add(stored.select(self.keys.schema.names[:-1]), batch_id)
+        self.seqs.add(decided.select("seq"), batch_id)
         if self.table == "stay_in" and self.room_services is not None:
             effects = followup_dates(stored.select("admission_num", "room_num", "start_date",
                                                    "seq"),
@@ -331,23 +331,24 @@ def stream_prior_doctors(stream: DataFrame, exams: DataFrame, doctors: DataFrame
     """
     spark = stream.sparkSession
     log = BatchLog(spark, out_dir)
-    seen_schema = StructType([StructField("admission_num", LongType()),
-                              StructField("ssn", LongType()), StructField("seq", LongType())])
+    number = StructField("admission_num", LongType())
+    numbers = KeyState(log, "numbers", StructType([number]), "admission_num")
+    patients = KeyState(log, "patients", StructType(
+        [number, StructField("ssn", LongType()), StructField("seq", LongType())]), "ssn")
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        earlier = log.read("seen", seen_schema, before=batch_id)
         firsts = first_per_key(batch.select("admission_num", "ssn", "seq"), ["admission_num"])
-        if earlier is not None:
-            earlier = earlier.drop(BATCH)
-            seen = earlier.join(firsts.select("admission_num"), "admission_num", "left_semi")
-            firsts = firsts.join(seen.select("admission_num"), "admission_num", "left_anti")
+        known = numbers.before(batch_id, firsts.select("admission_num"))
+        if known is not None:
+            firsts = firsts.join(known, "admission_num", "left_anti")
         arrivals = log.write(firsts, "seen", batch_id)
-        patients = arrivals.select("ssn").where(F.col("ssn").isNotNull()).distinct()
-        history = arrivals if earlier is None else (
-            earlier.join(patients, "ssn", "left_semi").unionByName(arrivals))
+        earlier = patients.before(batch_id, arrivals.select("ssn"))
+        history = arrivals if earlier is None else earlier.unionByName(arrivals)
         examined = exams.join(history.select("admission_num").distinct(), "admission_num",
                               "left_semi")
         log.write(prior_doctor_names(arrivals, history, examined, doctors), "rows", batch_id)
+        numbers.add(arrivals.select("admission_num"), batch_id)
+        patients.add(arrivals.where("ssn is not null"), batch_id)
 
     run_stream(stream, handler, checkpoint)
     rows_schema = StructType([StructField("admission_num", LongType()),
@@ -366,33 +367,34 @@ def stream_payment_updates(stream: DataFrame, admissions: DataFrame, out_dir: st
     spark = stream.sparkSession
     log = BatchLog(spark, out_dir)
     base = admissions.select(*ADMISSION_COLUMNS).withColumn("changes", F.lit(0).cast("bigint"))
-    state_schema = base.schema
-    applied_schema = StructType([StructField("seq", LongType())])
+    changed = KeyState(log, "changed", StructType(
+        [*base.schema.fields, StructField("version", IntegerType())]), "admission_num",
+        order="version")
+    seqs = handled_seqs(log)
 
-    def current(before: int | None, keys: DataFrame | None = None) -> DataFrame:
-        """State per admission before micro-batch ``before`` (only ``keys`` if given)."""
-        updates = log.read("state", state_schema, before=before)
-        start = base if keys is None else base.join(keys, "admission_num", "left_semi")
+    def with_updates(start: DataFrame, updates: DataFrame | None) -> DataFrame:
         if updates is None:
             return start
-        if keys is not None:
-            updates = updates.join(keys, "admission_num", "left_semi")
-        latest = last_per_key(updates, ["admission_num"], order=BATCH).drop(BATCH)
-        return start.join(latest.select("admission_num"), "admission_num",
-                          "left_anti").unionByName(latest)
+        return start.join(updates.select("admission_num"), "admission_num",
+                          "left_anti").unionByName(updates.select(*start.columns))
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        batch = unseen(batch, log.read("applied", applied_schema, before=batch_id))
-        changes = drop_redeliveries(batch).select("admission_num", "total_payment", "seq")
+        changes = drop_redeliveries(unseen(batch, seqs, batch_id)).select(
+            "admission_num", "total_payment", "seq")
         keys = changes.select("admission_num").where(F.col("admission_num").isNotNull()).distinct()
-        touched = current(batch_id, keys)
+        touched = with_updates(base.join(keys, "admission_num", "left_semi"),
+                               changed.before(batch_id, keys))
         updated, _ = apply_changes(touched.select(*ADMISSION_COLUMNS), changes)
         prior = touched.select("admission_num", F.col("changes").alias("_before"))
         merged = updated.join(prior, "admission_num").select(
             *ADMISSION_COLUMNS, (F.col("changes") + F.col("_before")).alias("changes"))
-        log.write(merged, "state", batch_id)
-        log.write(changes.select("seq"), "applied", batch_id)
+        state = log.write(merged, "state", batch_id)
+        changed.add(state.withColumn("version", F.lit(batch_id)), batch_id)
+        seqs.add(changes.select("seq"), batch_id)
 
     run_stream(stream, handler, checkpoint)
-    return current(None).select("admission_num", F.col("total_payment").cast(MONEY),
-                                F.col("insurance_payment").cast(MONEY), "changes")
+    updates = log.read("state", base.schema)
+    latest = None if updates is None else last_per_key(updates, ["admission_num"], order=BATCH)
+    return with_updates(base, latest).select(
+        "admission_num", F.col("total_payment").cast(MONEY),
+        F.col("insurance_payment").cast(MONEY), "changes")
