@@ -13,7 +13,8 @@ from tests.serial import (
     serial_employees,
     serial_room_services,
 )
-from wardbook.plans import later_batches
+from tests.test_snapshot_chain import add_months
+from wardbook.plans import later_batches, payments
 from wardbook.plans.loads import Loader
 from wardbook.sources.tables import TABLES, read_batch
 from wardbook.streaming import ingest
@@ -116,6 +117,40 @@ def test_renames_equal_serial_renames(spark, folder, tmp_path):
         (room, name) for room, names in offered.items() for name in names}
 
 
+def test_one_room_with_very_many_renames(spark):
+    services = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "room_num long, service string")
+    n = 100_000
+    renames = spark.range(n).selectExpr(
+        "id seq", "1L room_num", "if(id = 0, 'a', concat('s', id - 1)) service",
+        "concat('s', id) new_service")
+    got = later_batches.rename_services(services, renames)
+    assert got.where("seq is not null and rule is null").count() == n
+    assert {(r.room_num, r.service) for r in got.where("seq is null").collect()} == {
+        (1, f"s{n - 1}"), (1, "b"), (2, "c")}
+
+
+def test_admissions_after_append_equal_serial_changes(spark, folder, tmp_path):
+    got = later_batches.admissions_after_append(spark, folder, str(tmp_path)).collect()
+
+    def stored(run, table):
+        return _rows(spark.read.parquet(f"{tmp_path}/{run}/{table}/stored"))
+
+    columns = payments.ADMISSION_COLUMNS
+    want = {r["admission_num"]: r for r in _rows(
+        payments.build_admission_snapshot(spark, folder, str(tmp_path / "snapshot")))}
+    want |= {r["admission_num"]: {c: r[c] for c in columns} for r in stored("second", "admission")}
+    offering = {r["room_num"] for run in ("first", "second") for r in stored(run, "room_service")}
+    changed = 0
+    for stay in sorted(stored("second", "stay_in"), key=lambda r: r["seq"]):
+        if stay["room_num"] in offering:
+            row, changed = want[stay["admission_num"]], changed + 1
+            total = row["total_payment"]
+            row["future_visit"] = add_months(stay["start_date"], 3)
+            row["insurance_payment"] = None if total is None else round(total * Decimal("0.7"), 4)
+    assert changed and len(got) == len(want)
+    assert {r.admission_num: r.asDict() for r in got} == want
+
+
 def test_row_delivered_again_in_the_next_micro_batch_is_decided_once(spark, tmp_path):
     schema = TABLES["patient"].schema
     rows = [(1, "A", "B", None, None, 1), (2, "C", "D", None, None, 2), (3, "E", "F", None, None, 3)]

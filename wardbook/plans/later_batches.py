@@ -6,6 +6,9 @@ writes its tables to a new folder and returns what it decided.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +19,29 @@ from wardbook.operators.hierarchy import accept_with_supervisors
 from wardbook.operators.ordered import last_two_versions
 from wardbook.plans.followups import followup_dates
 from wardbook.plans.loads import LOAD_ORDER, Loader, judge, rows_of
+from wardbook.plans.payments import ADMISSION_COLUMNS, build_admission_snapshot
 from wardbook.sources.tables import TABLES, read_batch, table_path, with_parsed_dates
 
+RENAMED = pa.schema([("seq", pa.int64()), ("room_num", pa.int64()), ("service", pa.string()),
+                     ("new_service", pa.string()), ("rule", pa.string())])
 
-def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the second batch onto the tables stored from the first; decisions per row.
 
-    Admissions, old or new, get their follow-up date and insurance changed by new stays in
-    rooms with services.
-    """
-    out_dir = out_dir or new_output_dir(spark, "append")
+def _settle(spark: SparkSession, base_dir: str, out_dir: str, first: Loader) -> None:
+    """Store what the stays and payment changes of the first batch made of its admissions."""
+    values = F.struct("total_payment", "insurance_payment", "future_visit")
+    loaded = first.stored("admission").select("admission_num", "seq", values.alias("_loaded"))
+    final = build_admission_snapshot(spark, base_dir, out_dir, first)
+    first.change("admission", final.join(loaded, "admission_num").where(
+        ~values.eqNullSafe(F.col("_loaded"))).drop("_loaded"))
+
+
+def _load_both(spark: SparkSession, base_dir: str, out_dir: str, mixed: DataFrame,
+               settled: bool) -> Loader:
+    """The loader of the second batch, after it changed the admissions with new stays."""
     first = Loader(spark, base_dir, f"{out_dir}/first")
     first.run_all()
-    mixed = spark.read.parquet(table_path(base_dir, "next_batch"))
+    if settled:
+        _settle(spark, base_dir, f"{out_dir}/settled", first)
     second = Loader(spark, base_dir, f"{out_dir}/second", append_to=first.out_dir, mixed=mixed)
     second.run_all()
     visits = followup_dates(
@@ -37,6 +50,17 @@ def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     second.change("admission", second.stored("admission").drop("future_visit", "insurance_payment")
                   .join(visits.select("admission_num", "future_visit"), "admission_num")
                   .withColumn("insurance_payment", insurance_share("total_payment").cast(MONEY)))
+    return second
+
+
+def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the second batch onto the tables stored from the first; decisions per row.
+
+    Admissions, old or new, get their follow-up date and insurance changed by new stays in
+    rooms with services.
+    """
+    mixed = spark.read.parquet(table_path(base_dir, "next_batch"))
+    second = _load_both(spark, base_dir, out_dir or new_output_dir(spark, "append"), mixed, False)
     decided = None
     for table in LOAD_ORDER:
         if set(TABLES[table].column_names) <= set(mixed.columns):
@@ -46,6 +70,20 @@ def append_load(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return decided
 
 
+def admissions_after_append(spark: SparkSession, base_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """The stored admissions after both batches, each once.
+
+    The first batch counts with its stays and payment changes. The last new stay in a room
+    with services then sets an admission's follow-up date, and its insurance to 70 % of the
+    current total. Both runs keep their changes beside the stored table, where later
+    batches and reports find them through ``Loader.stored``.
+    """
+    mixed = spark.read.parquet(table_path(base_dir, "next_batch"))
+    second = _load_both(spark, base_dir, out_dir or new_output_dir(spark, "append"), mixed, True)
+    return second.stored("admission").select(*ADMISSION_COLUMNS)
+
+
 def upsert_equipment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Equipment units after both batches, a later row replacing the stored version.
 
@@ -93,38 +131,48 @@ def upsert_employees(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return spark.read.schema(merged.schema).parquet(f"{out_dir}/employee")
 
 
+def _fold_renames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge renames sorted by room and ``seq``; a room's services (no ``seq``) come first.
+
+    Only the services of the room at hand are kept, however many renames it gets.
+    """
+    limit = dict(TABLES["room_service"].limits)["service"]
+    room, names = None, []
+    for batch in batches:
+        out = []
+        for row in batch.to_pylist():
+            if row["room_num"] != room:
+                out += [{"room_num": room, "service": name} for name in names]
+                room, names = row["room_num"], []
+            old, new = row["service"], row["new_service"]
+            if row["seq"] is None:
+                names.append(old)
+                continue
+            rule = ("not_found" if old not in names else "not_null" if new is None
+                    else "type" if len(new.encode()) > limit
+                    else "primary_key" if new != old and new in names else None)
+            if rule is None:
+                names[names.index(old)] = new
+            out.append({**row, "rule": rule})
+        yield pa.RecordBatch.from_pylist(out, RENAMED)
+    yield pa.RecordBatch.from_pylist([{"room_num": room, "service": n} for n in names], RENAMED)
+
+
 def rename_services(services: DataFrame, renames: DataFrame) -> DataFrame:
-    """Apply renames in ``seq`` order; one row per room with its services and decisions.
+    """Apply renames in ``seq`` order: their decisions, and the services afterwards.
 
     ``services``: room_num, service as stored (three a room at most). ``renames``: seq,
-    room_num, service, new_service. Returns room_num, ``names`` (services afterwards) and
-    ``decided`` (the renames, each with ``rule``, null if accepted). Each rename depends on
-    the ones before it in the same room, so a room's renames are folded in order.
+    room_num, service, new_service. Returns one row for each rename, ``rule`` null if it was
+    accepted, and one without ``seq`` for each service that a room offers in the end. Each
+    rename depends on the ones before it in the same room, so rooms are shared out over the
+    tasks and each is read through in order.
     """
-    offered = services.groupBy("room_num").agg(F.collect_list("service").alias("names"))
-    asked = renames.groupBy("room_num").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "service", "new_service"))).alias("asked"))
-
-    def step(state, row):
-        old, new = row["service"], row["new_service"]
-        known = F.coalesce(F.array_contains(state["names"], old), F.lit(False))
-        rule = (F.when(~known, "not_found").when(new.isNull(), "not_null")
-                .when(F.octet_length(new) > dict(TABLES["room_service"].limits)["service"], "type")
-                .when((new != old) & F.array_contains(state["names"], new), "primary_key"))
-        renamed = F.transform(state["names"], lambda n: F.when(n == old, new).otherwise(n))
-        return F.struct(F.when(rule.isNull(), renamed).otherwise(state["names"]).alias("names"),
-                        F.array_append(state["rules"], rule).alias("rules"))
-
-    none = F.array().cast("array<string>")
-    asked_rows = F.coalesce("asked", F.array().cast(asked.schema["asked"].dataType))
-    folded = offered.join(asked, "room_num", "full").select(
-        "room_num", asked_rows.alias("asked"),
-        F.aggregate(asked_rows, F.struct(F.coalesce("names", none).alias("names"),
-                                         none.alias("rules")), step).alias("end"))
-    return folded.select("room_num", "end.names", F.zip_with(
-        "asked", "end.rules", lambda a, r: F.struct(
-            a["seq"].alias("seq"), a["service"].alias("service"),
-            a["new_service"].alias("new_service"), r.alias("rule"))).alias("decided"))
+    offered = services.select(F.lit(None).cast("long").alias("seq"), "room_num", "service",
+                              F.lit(None).cast("string").alias("new_service"))
+    rows = offered.unionByName(renames.select(*offered.columns))
+    return rows.repartition("room_num").sortWithinPartitions(
+        "room_num", F.asc_nulls_first("seq")).mapInArrow(
+        _fold_renames, "seq long, room_num long, service string, new_service string, rule string")
 
 
 def rename_room_service(spark: SparkSession, base_dir: str,
@@ -138,14 +186,13 @@ def rename_room_service(spark: SparkSession, base_dir: str,
     renames = spark.read.parquet(table_path(base_dir, "room_service_update")).dropDuplicates(["seq"])
     renames = renames.withColumns({c: empty_as_null(c) for c in ("service", "new_service")})
     placed = renames.where("room_num is not null")
-    rename_services(services, placed).write.parquet(f"{out_dir}/rooms")
-    rooms = spark.read.parquet(f"{out_dir}/rooms")
-    rooms.select("room_num", F.explode("names").alias("service")).write.parquet(
+    rename_services(services, placed).write.parquet(f"{out_dir}/renamed")
+    rows = spark.read.parquet(f"{out_dir}/renamed")
+    rows.where("seq is null").select("room_num", "service").write.parquet(
         f"{out_dir}/room_service")
     lost = renames.where("room_num is null").select(
         "seq", "room_num", "service", "new_service", F.lit("not_found").alias("rule"))
-    decided = rooms.select("room_num", F.explode("decided").alias("d")).select(
-        "d.seq", "room_num", "d.service", "d.new_service", "d.rule").unionByName(lost)
+    decided = rows.where("seq is not null").unionByName(lost)
     decided.where("rule is not null").write.parquet(f"{out_dir}/quarantine")
     return decided.select("seq", "room_num", "service", "new_service",
                           F.col("rule").isNull().alias("accepted"), "rule")

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from wardbook.functions import sqltext as _sql
 from wardbook.functions.dates import parse_text_date, shift_months
 from wardbook.functions.text import display_name
-from wardbook.operators.keys import drop_redeliveries
+from wardbook.operators.keys import drop_redeliveries, first_per_key
 from wardbook.sources.tables import HospitalTables
 
 ICU_SERVICE = "Intensive Care Unit"
@@ -148,10 +148,23 @@ def scheduled_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return adm.join(patients, "ssn").select("ssn", "first_name", "last_name", "future_visit")
 
 
+def admissions_of(t: HospitalTables, ssn: int) -> DataFrame:
+    """Current admissions of one patient.
+
+    An admission may have come with another ssn first, so the cut to one row needs all its
+    rows, but only those of admissions that ever carried this ssn.
+    """
+    numbers = t.batch("admission").where(F.col("ssn") == F.lit(ssn)).select("admission_num")
+    rows = t.typed("admission").join(numbers.distinct(), "admission_num", "left_semi")
+    return first_per_key(rows, ["admission_num"]).where(F.col("ssn") == F.lit(ssn))
+
+
 def patient_scheduled_visits(spark: SparkSession, base_dir: str, ssn: int) -> DataFrame:
-    """All follow-up dates of one patient; the ssn filter reaches both scans."""
-    return (scheduled_visits(spark, base_dir)
-            .where(F.col("ssn") == F.lit(ssn)).select("future_visit"))
+    """All follow-up dates of one patient, if the patient is known."""
+    t = _tables(spark, base_dir)
+    known = t.batch("patient").where(F.col("ssn") == F.lit(ssn)).select("ssn")
+    return (admissions_of(t, ssn).where(F.col("future_visit").isNotNull())
+            .join(known, "ssn", "left_semi").select("future_visit"))
 
 
 def repeat_doctors_all_patients(spark: SparkSession, base_dir: str,
@@ -171,8 +184,7 @@ def repeat_doctors(spark: SparkSession, base_dir: str, ssn: int,
                    more_than: int = 2) -> DataFrame:
     """Doctors who examined patient ``ssn`` in more than ``more_than`` admissions."""
     t = _tables(spark, base_dir)
-    adm = (t.current("admission").where(F.col("ssn") == F.lit(ssn))
-            .select("admission_num"))
+    adm = admissions_of(t, ssn).select("admission_num")
     exams = t.current_keys("examine")
     return (exams.join(adm, "admission_num")
                  .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n"))

@@ -16,19 +16,22 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int = 64,
                     db_table: str | None = None) -> DataFrame:
-    """Read ``table`` over JDBC, split on ``partition_column`` when bounds are given.
+    """Read ``table`` over JDBC, split on ``partition_column`` between the bounds.
 
-    The result is cast to the table's declared schema. Filters and column
-    selections applied afterwards are pushed into each slice's query.
+    A read without bounds goes through a single connection, so it must be asked for with
+    ``num_partitions=1``. The result is cast to the table's declared schema. Filters and
+    column selections applied afterwards are pushed into each slice's query.
     """
     spec = TABLES[table]
     source = db_table or table
-    if partition_column is not None and lower_bound is not None and upper_bound is not None:
+    if num_partitions == 1:
+        df = spark.read.jdbc(url, source, properties=properties)
+    elif None in (partition_column, lower_bound, upper_bound):
+        raise ValueError("a parallel read needs partition_column, lower_bound and upper_bound")
+    else:
         df = spark.read.jdbc(url, source, column=partition_column, lowerBound=lower_bound,
                              upperBound=upper_bound, numPartitions=num_partitions,
                              properties=properties)
-    else:
-        df = spark.read.jdbc(url, source, properties=properties)
     lower = {c.lower(): c for c in df.columns}
     return df.select(*[df[lower[f.name.lower()]].cast(f.dataType).alias(f.name)
                        for f in spec.schema.fields if f.name.lower() in lower])
