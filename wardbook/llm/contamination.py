@@ -16,6 +16,7 @@ every block meets every document: each task reads the block that it searches for
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +138,8 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 5, share: float =
     folder = work.run_folder(docs.sparkSession, "benchmark")
     numbered.write.partitionBy("block").parquet(folder)
     schema = "doc_id long, item_id long, containment double"
-    result = docs.sparkSession.createDataFrame([], schema)
-    for number, in numbered.select("block").distinct().sort("block").collect():
-        result = result.unionByName(texts.mapInArrow(_searcher(folder, number, words, share), schema))
-    return result
+    blocks = [b for b, in numbered.select("block").distinct().sort("block").collect()]
+    if not blocks:
+        return docs.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, [
+        texts.mapInArrow(_searcher(folder, b, words, share), schema) for b in blocks])

@@ -141,4 +141,5 @@ def identifier(profiles: dict[str, list[float]]) -> Callable[[Column], Column]:
                  pa.array(np.concatenate([*scores, np.zeros(0)]), pa.float64())],
                 ["lang", "score"])
 
-    return identify
+    # Spark would run a deterministic function once more for each filter on its result.
+    return identify.asNondeterministic()
