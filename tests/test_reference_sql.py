@@ -11,11 +11,13 @@ import os
 import pytest
 
 from tests.conftest import as_multiset, duck_for
-from wardbook.plans import audits, occupancy, reports, views
+from wardbook.plans import audits, contacts, occupancy, reports, views
 
 CASES = {
     "peak_room_occupancy": (occupancy.peak_room_occupancy, occupancy.PEAK_ROOM_OCCUPANCY_SQL),
     "readmissions": (occupancy.readmissions, occupancy.READMISSIONS_SQL),
+    "monthly_report": (occupancy.monthly_report, occupancy.MONTHLY_REPORT_SQL),
+    "doctor_network": (contacts.doctor_network, contacts.DOCTOR_NETWORK_SQL),
     "frequent_critical_cases_sql": (views.frequent_critical_cases_sql,
                                     reports.FREQUENT_CRITICAL_CASES_SQL),
     "occupied_rooms": (reports.occupied_rooms, reports.OCCUPIED_ROOMS_SQL),

@@ -1,12 +1,12 @@
-"""Room occupancy by day, and patients who come back soon after leaving.
+"""Room occupancy by day, patients who come back soon after leaving, and monthly figures.
 
-Both turn intervals into dated events and sweep over them, so neither a stay nor an
+Intervals become dated events or sums per pair of months, so neither a stay nor an
 admission is ever expanded into days or paired with every other one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions import sqltext
@@ -66,6 +66,50 @@ def readmissions(spark: SparkSession, base_dir: str, days: int = 30) -> DataFram
                     since.cast("long").alias("days_since_leave")))
 
 
+def monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: patients admitted and discharged, patient days, and the payments earned.
+
+    An admission's payment is earned in equal parts on the days it covers; an open one lasts
+    until the latest admission date. Admissions are summed up by their first and last month
+    before they are laid out over the months between, so that step has the same size however
+    many admissions there are.
+    """
+    rows = HospitalTables(spark, base_dir).current("admission").where(
+        "admission_date is not null").select("admission_date", "leave_date", "total_payment")
+    latest = rows.agg(F.max("admission_date")).scalar()
+    covered = rows.withColumn("end", F.greatest(
+        "admission_date", F.coalesce("leave_date", latest))).withColumns({
+            "first": F.trunc("admission_date", "month"), "last": F.trunc("end", "month")})
+    days = F.date_diff("end", "admission_date") + 1
+    in_first = F.date_diff(F.least("end", F.last_day("admission_date")), "admission_date") + 1
+    in_last = F.date_diff("end", "last") + 1
+    daily = F.coalesce(F.col("total_payment").cast("double"), F.lit(0.0)) / days
+    spans = covered.groupBy("first", "last").agg(
+        F.count("*").alias("admissions"), F.sum(daily).alias("daily"),
+        F.sum(in_first).alias("first_days"), F.sum(in_first * daily).alias("first_earned"),
+        F.sum(in_last).alias("last_days"), F.sum(in_last * daily).alias("last_earned"))
+    months = spans.select("*", F.explode(F.sequence(
+        "first", "last", F.expr("interval 1 month"))).alias("month"))
+    length = F.dayofmonth(F.last_day("month"))
+
+    def within(at_first: str, at_last: str, between: str) -> Column:
+        return (F.when(F.col("month") == F.col("first"), F.col(at_first))
+                .when(F.col("month") == F.col("last"), F.col(at_last))
+                .otherwise(F.col(between) * length))
+
+    present = months.select(
+        "month", F.when(F.col("month") == F.col("first"), F.col("admissions")).otherwise(0).alias("admitted"),
+        F.lit(0).cast("long").alias("discharged"),
+        within("first_days", "last_days", "admissions").alias("patient_days"),
+        within("first_earned", "last_earned", "daily").alias("payment_earned"))
+    left = rows.where("leave_date is not null").groupBy(
+        F.trunc("leave_date", "month").alias("month")).agg(F.count("*").alias("discharged")).select(
+        "month", F.lit(0).cast("long").alias("admitted"), "discharged",
+        F.lit(0).cast("long").alias("patient_days"), F.lit(0.0).alias("payment_earned"))
+    return present.unionByName(left).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("admitted", "discharged", "patient_days", "payment_earned")])
+
+
 # --- reference SQL ---------------------------------------------------------------
 # The same results by the plain way (DuckDB dialect): every pair of a stay and a day on
 # which one starts, and every pair of a patient's admissions.
@@ -88,3 +132,17 @@ FROM a JOIN a b ON a.ssn = b.ssn
  AND a.admission_date - b.leave_date BETWEEN 0 AND 30
 QUALIFY row_number() OVER (PARTITION BY a.admission_num
                            ORDER BY b.leave_date DESC, b.admission_num DESC) = 1"""
+
+MONTHLY_REPORT_SQL = f"""
+WITH a AS (SELECT * FROM {sqltext.current('admission')} WHERE admission_date IS NOT NULL),
+     s AS (SELECT admission_date, total_payment, greatest(admission_date, coalesce(
+                  leave_date, (SELECT max(admission_date) FROM a))) AS "end" FROM a),
+     d AS (SELECT admission_date, unnest(generate_series(admission_date, "end", INTERVAL 1 DAY)) AS day,
+                  coalesce(total_payment, 0)::DOUBLE / ("end" - admission_date + 1) AS earned FROM s),
+     m AS (SELECT date_trunc('month', day)::DATE AS month, (day = admission_date)::INT AS admitted,
+                  0 AS discharged, 1 AS patient_days, earned FROM d
+           UNION ALL
+           SELECT date_trunc('month', leave_date)::DATE, 0, 1, 0, 0 FROM a WHERE leave_date IS NOT NULL)
+SELECT month, sum(admitted)::BIGINT AS admitted, sum(discharged)::BIGINT AS discharged,
+       sum(patient_days)::BIGINT AS patient_days, sum(earned) AS payment_earned
+FROM m GROUP BY month"""
