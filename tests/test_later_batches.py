@@ -11,6 +11,7 @@ from tests.serial import (
     parse_date,
     serial_employee_upserts,
     serial_employees,
+    serial_load,
     serial_room_services,
 )
 from tests.test_snapshot_chain import add_months
@@ -19,6 +20,8 @@ from wardbook.plans.loads import Loader
 from wardbook.sources.tables import TABLES, read_batch
 from wardbook.streaming import ingest
 
+LATER = 10**15  # more than every seq
+
 
 @pytest.fixture(scope="module")
 def folder(data_root):
@@ -174,3 +177,38 @@ def test_payment_delivered_again_in_the_next_micro_batch_counts_once(spark, tmp_
             ingest.landing_stream(spark, landing, "payment_update"), admissions,
             str(tmp_path / "out"), str(tmp_path / "checkpoint")).collect()
     assert [tuple(r) for r in got] == [(1, Decimal(200), Decimal(70), 1)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_retried_rows_equal_serial_insertion(spark, data_root, name, tmp_path):
+    folder = os.path.join(data_root, name)
+    got = later_batches.retry_quarantine(spark, folder, str(tmp_path)).collect()
+
+    def read(run, table, part):
+        return spark.read.parquet(f"{tmp_path}/{run}/{table}/{part}").collect()
+
+    keys = {t: {r[0] for run in ("first", "second", "third") for r in read(run, t, "stored")}
+            for t in ("patient", "doctor", "room", "equipment_type", "employee")}
+    keys["admission"] = {r.admission_num for run in ("first", "second", "third")
+                         for r in read(run, "admission", "stored")}
+    for table in ("employee", "admission", "room_service", "room_access", "equipment", "stay_in", "examine"):
+        again = {r.seq: batch for batch, run in enumerate(("first", "second"), 1)
+                 for r in read(run, table, "quarantine")
+                 if r.rule in ("foreign_key", "unknown_supervisor")}
+        stored = {r.seq for run in ("first", "second") for r in read(run, table, "stored")}
+        first, second = _both(spark, folder, table)
+        rows = [r for r in first + second if r["seq"] in stored]
+        # Retried rows come after all stored ones.
+        rows += [{**r, "seq": r["seq"] + LATER} for r in first + second if r["seq"] in again]
+        serial = (serial_employees(rows) if table == "employee"
+                  else serial_room_services(rows, keys["room"]) if table == "room_service"
+                  else serial_load(table, rows, keys)[0])
+        want = {(again[s - LATER], s - LATER): d for s, d in serial.items() if s >= LATER}
+        mine = [r for r in got if r.table_name == table]
+        assert {(r.batch, r.seq): (r.rule, r.error_code) for r in mine} == want
+        assert len(mine) == len(want) and all(r.accepted == (r.rule is None) for r in mine)
+        left = spark.read.parquet(f"{tmp_path}/quarantine/{table}").collect()
+        before = sum(len(read(run, table, "quarantine")) for run in ("first", "second"))
+        assert len(left) == before - sum(r.accepted for r in mine)
+    if name == "sf0.01":
+        assert {"employee", "admission", "stay_in"} <= {r.table_name for r in got if r.accepted}

@@ -18,10 +18,12 @@ from wardbook.functions.text import empty_as_null
 from wardbook.operators.hierarchy import accept_with_supervisors
 from wardbook.operators.ordered import last_two_versions
 from wardbook.plans.followups import followup_dates
-from wardbook.plans.loads import LOAD_ORDER, Loader, judge, rows_of
+from wardbook.plans.loads import LOAD_ORDER, PARENTS, Loader, judge, rows_of
 from wardbook.plans.payments import ADMISSION_COLUMNS, build_admission_snapshot
 from wardbook.sources.tables import TABLES, read_batch, table_path, with_parsed_dates
 
+# Rules that a row may pass later, when its parent has arrived.
+MISSING_PARENT = ("foreign_key", "unknown_supervisor")
 RENAMED = pa.schema([("seq", pa.int64()), ("room_num", pa.int64()), ("service", pa.string()),
                      ("new_service", pa.string()), ("rule", pa.string())])
 
@@ -35,6 +37,16 @@ def _settle(spark: SparkSession, base_dir: str, out_dir: str, first: Loader) ->
         ~values.eqNullSafe(F.col("_loaded"))).drop("_loaded"))
 
 
+def _schedule_visits(loader: Loader) -> None:
+    """Change the admissions that got stays in rooms with services in this run."""
+    visits = followup_dates(
+        loader.added("stay_in").select("admission_num", "room_num", "start_date", "seq"),
+        loader.stored("room_service"), loader.stored("admission"))
+    loader.change("admission", loader.stored("admission").drop("future_visit", "insurance_payment")
+                  .join(visits.select("admission_num", "future_visit"), "admission_num")
+                  .withColumn("insurance_payment", insurance_share("total_payment").cast(MONEY)))
+
+
 def _load_both(spark: SparkSession, base_dir: str, out_dir: str, mixed: DataFrame,
                settled: bool) -> Loader:
     """The loader of the second batch, after it changed the admissions with new stays."""
@@ -44,12 +56,7 @@ def _load_both(spark: SparkSession, base_dir: str, out_dir: str, mixed: DataFram
         _settle(spark, base_dir, f"{out_dir}/settled", first)
     second = Loader(spark, base_dir, f"{out_dir}/second", append_to=first.out_dir, mixed=mixed)
     second.run_all()
-    visits = followup_dates(
-        second.added("stay_in").select("admission_num", "room_num", "start_date", "seq"),
-        second.stored("room_service"), second.stored("admission"))
-    second.change("admission", second.stored("admission").drop("future_visit", "insurance_payment")
-                  .join(visits.select("admission_num", "future_visit"), "admission_num")
-                  .withColumn("insurance_payment", insurance_share("total_payment").cast(MONEY)))
+    _schedule_visits(second)
     return second
 
 
@@ -84,6 +91,41 @@ def admissions_after_append(spark: SparkSession, base_dir: str,
     return second.stored("admission").select(*ADMISSION_COLUMNS)
 
 
+def retry_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge rows again that were refused for a missing parent; one decision for each.
+
+    Starts from the tables and the quarantine after both batches. Everything stored by then
+    counts as earlier, so staff who arrived before their manager can be stored now, and their
+    room access after them. Rows that pass are added to the stored tables. The rest of the
+    quarantine is written to ``<out_dir>/quarantine/<table>``, with the latest rule of each row.
+    """
+    out_dir = out_dir or new_output_dir(spark, "retry")
+    mixed = spark.read.parquet(table_path(base_dir, "next_batch"))
+    second = _load_both(spark, base_dir, out_dir, mixed, False)
+    runs = [*second.earlier, second.out_dir]
+    retried, refused = F.col("rule").isin(*MISSING_PARENT), {}
+    for table in ("employee", *PARENTS):
+        for batch, run in enumerate(runs, 1):
+            rows = spark.read.parquet(f"{run}/{table}/quarantine").withColumn(
+                "batch", F.lit(batch).cast("long"))
+            refused[table] = refused[table].unionByName(rows) if table in refused else rows
+    again = None
+    for table, rows in refused.items():
+        rows = rows.where(retried).drop("rule", "error_code").withColumn("table_name", F.lit(table))
+        again = rows if again is None else again.unionByName(rows, allowMissingColumns=True)
+    third = Loader(spark, base_dir, f"{out_dir}/third", append_to=runs, mixed=again)
+    decided = None
+    for table, rows in refused.items():
+        batches = rows.where(retried).select("seq", "batch").distinct()
+        (third.quarantine(table).join(batches, "seq").unionByName(rows.where(~retried))
+         .write.parquet(f"{out_dir}/quarantine/{table}"))
+        found = third.decisions(table).join(batches, "seq").select(
+            F.lit(table).alias("table_name"), "batch", "seq", "accepted", "rule", "error_code")
+        decided = found if decided is None else decided.unionByName(found)
+    _schedule_visits(third)
+    return decided
+
+
 def upsert_equipment(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Equipment units after both batches, a later row replacing the stored version.
 
