@@ -207,3 +207,18 @@ def test_room_service_slots_alone(spark, seed):
     got = {r.seq: (r.accepted, r.error_code)
            for r in room_service_slots(df.select("seq", "room_num", "service")).collect()}
     assert got == serial_slots(rows)
+
+
+def test_rows_alone_with_their_key_are_not_shuffled_whole(spark):
+    rows = [(i, "Ann", "Lee", f"{i} Main Street", None, i) for i in range(50)]
+    decided = decide(_batch(spark, "patient", rows), "patient")
+    assert all(r.accepted for r in decided.collect())
+    plan = decided._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "address" in line]
+
+
+def test_copies_of_rows_without_a_key_are_refused_once(spark):
+    rows = [(None, "Ann", "Lee", None, None, 1), (None, "Ann", "Lee", None, None, 1),
+            (None, "Bob", "Lee", None, None, 2), (5, "Cy", "Lee", None, None, 3)]
+    decided = decide(_batch(spark, "patient", rows), "patient").select("seq", "rule").collect()
+    assert sorted(map(tuple, decided)) == [(1, "not_null"), (2, "not_null"), (3, None)]

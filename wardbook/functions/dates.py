@@ -5,10 +5,10 @@ Insert batches give dates as ``DD-MON-YY`` or ``D-MON-YY`` text (``03-JAN-18``,
 means 19YY, from 00 to 49 it means 20YY. Empty, malformed (``2019-04-11``,
 ``12/03/2017``) or impossible (``31-FEB-18``) texts give NULL.
 
-Parsing is one ``rlike`` guard on the exact shape plus ``try_to_date`` with
-pattern ``d-MMM-yy`` (case-insensitive month, one- or two-digit day, strict
-calendar check), then a century pivot. It stays inside whole-stage codegen
-and never raises under ANSI mode.
+Day and month are looked up in lists of the texts allowed, and the rest is left
+to a cast of ``yyyy-m-d``, which checks the calendar. That costs much less than a
+regular expression and a date pattern. It stays inside whole-stage codegen and
+never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -19,17 +19,20 @@ from pyspark.sql import functions as F
 # Two-digit years at or above this value belong to the 1900s.
 CENTURY_PIVOT = 50
 
-_TEXT_DATE = r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"
+_MONTHS = "-JAN-FEB-MAR-APR-MAY-JUN-JUL-AUG-SEP-OCT-NOV-DEC-"
+_DAYS = "-".join(["", *map(str, range(1, 32)), *(f"0{d}" for d in range(1, 10)), ""])
 
 
 def parse_text_date(text: Column | str) -> Column:
     """Parse a ``D-MON-YY`` / ``DD-MON-YY`` text column into a DateType column."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_date(text, "d-MMM-yy")
-    # The pattern reads YY as 20YY; YY from the pivot up means 19YY.
-    pivoted = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT,
-                     F.add_months(parsed, -1200)).otherwise(parsed)
-    return F.when(text.rlike(_TEXT_DATE), pivoted)
+    day, year = F.substring_index(text, "-", 1), F.substring(text, -2, 2)
+    month = F.instr(F.lit(_MONTHS), F.upper(F.substring(text, -7, 5)))  # 1, 5, 9, ...
+    fits = ((month > 0) & (F.instr(F.lit(_DAYS), F.concat(F.lit("-"), day, F.lit("-"))) > 0)
+            & (F.octet_length(text) == F.octet_length(day) + 7))
+    iso = F.concat(F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20"), year, F.lit("-"),
+                   F.ceil(month / 4).cast("string"), F.lit("-"), day)
+    return F.when(fits, iso.try_cast("date"))
 
 
 def is_bad_date_text(text: Column | str) -> Column:

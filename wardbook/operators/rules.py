@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.dates import is_bad_date_text
 from wardbook.functions.text import too_long
 
 
@@ -34,6 +33,19 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return expr
 
 
+def with_first_failure(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``rows`` with ``first_failure`` as ``_fail``.
+
+    The number of the rule is a column of its own, so the conditions are evaluated once for a
+    row, however often ``_fail`` and its fields are used.
+    """
+    place = F.lit(None).cast("int")
+    for i, r in reversed([*enumerate(rules)]):
+        place = F.when(F.coalesce(r.failed, F.lit(False)), i).otherwise(place)
+    by_place = [Rule(r.name, F.col("_place") == i, r.error_code) for i, r in enumerate(rules)]
+    return rows.withColumn("_place", place).withColumn("_fail", first_failure(by_place)).drop("_place")
+
+
 def any_null(columns: Sequence[str]) -> Column:
     out = F.lit(False)
     for c in columns:
@@ -48,13 +60,6 @@ def any_too_long(limits: Sequence[tuple[str, int]]) -> Column:
     return out
 
 
-def any_bad_date(columns: Sequence[str]) -> Column:
-    out = F.lit(False)
-    for c in columns:
-        out = out | is_bad_date_text(c)
-    return out
-
-
 def outside(column: str, allowed: Sequence) -> Column:
     """Non-NULL value not in ``allowed`` (case and blanks matter)."""
     return F.col(column).isNotNull() & ~F.col(column).isin(*allowed)

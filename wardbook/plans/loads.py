@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.config import new_output_dir
@@ -34,12 +34,11 @@ from wardbook.operators.hierarchy import accept_with_supervisors
 from wardbook.operators.keys import drop_redeliveries
 from wardbook.operators.rules import (
     Rule,
-    any_bad_date,
     any_null,
     any_too_long,
     blanks_to_null,
-    first_failure,
     outside,
+    with_first_failure,
 )
 from wardbook.sources.tables import TABLES, read_batch
 
@@ -87,6 +86,14 @@ DECISION_KEYS = {
 }
 
 
+def _not_parsed(columns: Sequence[str]) -> Column:
+    """Whether any text date of a prepared row is no date."""
+    out = F.lit(False)
+    for c in columns:
+        out = out | (F.col(c).isNotNull() & F.col(f"_{c}").isNull())
+    return out
+
+
 def local_rules(table: str, rules: bool = True) -> list[Rule]:
     """Row-local rules of ``table`` in the order they are applied.
 
@@ -106,7 +113,7 @@ def local_rules(table: str, rules: bool = True) -> list[Rule]:
         old = (F.col("type_id").isin(*OLD_EQUIPMENT_TYPES)
                & (F.col("purchase_year") <= OLD_EQUIPMENT_LAST_YEAR))
         out = [not_null,
-               Rule("type", any_too_long(spec.limits) | any_bad_date(spec.date_columns))]
+               Rule("type", any_too_long(spec.limits) | _not_parsed(spec.date_columns))]
         return out + [Rule("equipment_age", old, EQUIPMENT_AGE_CODE)] if rules else out
     if table == "employee":
         out = [not_null, Rule("type", any_too_long(spec.limits))]
@@ -116,33 +123,28 @@ def local_rules(table: str, rules: bool = True) -> list[Rule]:
         return out + [required] if rules else out
     rules = [not_null]
     if spec.limits or spec.date_columns:
-        rules.append(Rule("type", any_too_long(spec.limits) | any_bad_date(spec.date_columns)))
+        rules.append(Rule("type", any_too_long(spec.limits) | _not_parsed(spec.date_columns)))
     return rules
 
 
 def prepare(batch: DataFrame, table: str) -> DataFrame:
-    """Drop re-deliveries, turn empty strings into NULL, add parsed key dates."""
-    rows = blanks_to_null(drop_redeliveries(batch))
-    if table == "stay_in":
-        rows = rows.withColumn("_start", parse_text_date("start_date"))
-    return rows
+    """Turn empty strings into NULL, add each text date parsed, as ``_<column>``."""
+    return blanks_to_null(batch).withColumns({f"_{c}": parse_text_date(c) for c in TABLES[table].date_columns})
 
 
 def _key_columns(table: str) -> list[str]:
-    return ["admission_num", "room_num", "_start"] if table == "stay_in" else list(TABLES[table].key)
+    return ["admission_num", "room_num", "_start_date"] if table == "stay_in" else list(TABLES[table].key)
 
 
-def _with_parent_flags(rows: DataFrame, table: str,
-                       parents: dict[str, DataFrame]) -> tuple[DataFrame, list]:
-    """Left-join each accepted parent key set; return rows and failure conditions."""
-    failed = []
-    for i, (column, parent) in enumerate(PARENTS.get(table, ())):
-        flag = f"_has_parent_{i}"
-        keys = (parents[parent].select(F.col(TABLES[parent].key[0]).alias(column))
-                .distinct().withColumn(flag, F.lit(True)))
-        rows = rows.join(keys, column, "left")
-        failed.append(F.col(column).isNotNull() & F.col(flag).isNull())
-    return rows, failed
+def _unknown_parents(batch: DataFrame, table: str,
+                     parents: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """For each reference of ``table``, the values in ``batch`` that no accepted parent has."""
+    unknown = []
+    for column, parent in PARENTS.get(table, ()):
+        keys = parents[parent].select(F.col(TABLES[parent].key[0]).alias(column))
+        named = batch.select(column).where(F.col(column).isNotNull()).distinct()
+        unknown.append((column, named.join(keys, column, "left_anti")))
+    return unknown
 
 
 def rows_of(mixed: DataFrame, table: str) -> DataFrame:
@@ -153,14 +155,24 @@ def rows_of(mixed: DataFrame, table: str) -> DataFrame:
 def judge(batch: DataFrame, table: str, parents: dict[str, DataFrame],
           rules: bool = True) -> DataFrame:
     """Every distinct row with ``_fail``: the first row-local or reference rule it fails."""
-    rows, fk_failed = _with_parent_flags(prepare(batch, table), table, parents)
-    checks = local_rules(table, rules)
-    if fk_failed:
-        cond = fk_failed[0]
-        for c in fk_failed[1:]:
-            cond = cond | c
-        checks.append(Rule("foreign_key", cond))
-    return rows.withColumn("_fail", first_failure(checks))
+    return _judge(prepare(drop_redeliveries(batch), table), table,
+                  _unknown_parents(batch, table, parents), rules)
+
+
+def _judge(rows: DataFrame, table: str, unknown: list[tuple[str, DataFrame]],
+           rules: bool) -> DataFrame:
+    checks, lost = local_rules(table, rules), F.lit(False)
+    for i, (column, values) in enumerate(unknown):
+        rows = rows.join(values.withColumn(f"_unknown_{i}", F.lit(True)), column, "left")
+        lost = lost | F.col(f"_unknown_{i}").isNotNull()
+    return with_first_failure(rows, [*checks, Rule("foreign_key", lost)])
+
+
+def _contested_keys(rows: DataFrame, key: list[str], stored: DataFrame | None) -> DataFrame:
+    """Keys that several rows have, or that are stored already; NULLs count as equal here."""
+    keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    found = keys.where("_rows > 1").select(*key)
+    return found if stored is None else found.union(stored.join(keys, key, "left_semi")).distinct()
 
 
 def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None = None,
@@ -172,11 +184,30 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
     whatever their ``seq``; None for an empty table.
     ``rules``: apply the business rules; False checks the declared
     constraints only (keys, references, NOT NULL, domains, types).
+
+    The result also keeps the parsed dates (see ``prepare``), which ``stored_rows`` uses.
+
+    A row that is alone with its key is no re-delivery and loses to no other, so only the
+    keys of such rows are compared. The others, mostly few, are told apart whole.
     """
-    rows = judge(batch, table, parents or {}, rules)
     if table == "employee":
-        return _decide_employees(rows, existing, rules)
+        return _decide_employees(judge(batch, table, parents or {}, rules), existing, rules)
+    rows, unknown = prepare(batch, table), _unknown_parents(batch, table, parents or {})
+    if table == "room_service" and rules:  # all rows of a room compete for its slots
+        return _decide_keys(_judge(rows.distinct(), table, unknown, rules), table, existing, rules)
 
+    key = _key_columns(table)
+    contested = _contested_keys(rows, key, None if existing is None else _stored_keys(existing, table))
+    contested = contested.toDF(*[f"_other_{i}" for i in range(len(key))])
+    same = [F.col(k).eqNullSafe(F.col(f"_other_{i}")) for i, k in enumerate(key)]
+    alone = _judge(rows.join(contested, same, "left_anti"), table, unknown, rules)
+    alone = _finish(alone.withColumns({"rule": F.col("_fail.rule"), "error_code": F.col("_fail.error_code")}), table)
+    others = _judge(rows.join(contested, same, "left_semi").distinct(), table, unknown, rules)
+    return alone.unionByName(_decide_keys(others, table, existing, rules))
+
+
+def _decide_keys(rows: DataFrame, table: str, existing: DataFrame | None, rules: bool) -> DataFrame:
+    """Decide judged rows whose keys may be taken, by each other or by stored rows."""
     key = _key_columns(table)
     if existing is not None:
         stored_keys = _stored_keys(existing, table).withColumn("_stored", F.lit(True))
@@ -209,7 +240,7 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
 def _stored_keys(existing: DataFrame, table: str) -> DataFrame:
     if table == "stay_in":
         return existing.select("admission_num", "room_num",
-                               F.col("start_date").alias("_start")).distinct()
+                               F.col("start_date").alias("_start_date")).distinct()
     return existing.select(*TABLES[table].key).distinct()
 
 
@@ -228,7 +259,7 @@ def _room_service_limit(rows: DataFrame, existing: DataFrame | None) -> DataFram
     if existing is not None:
         used = existing.groupBy("room_num").agg(F.count(F.lit(1)).alias("_used"))
     else:
-        used = spark.createDataFrame([], "room_num bigint, _used bigint")
+        used = spark.range(0).select(F.col("id").alias("room_num"), F.col("id").alias("_used"))
     free = first.select("room_num").distinct().join(used, "room_num", "left").select(
         "room_num", (F.lit(ROOM_SERVICE_LIMIT) - F.coalesce("_used", F.lit(0))).alias("_free"))
     w = Window.partitionBy("room_num").orderBy("seq")
@@ -257,21 +288,26 @@ def _decide_employees(rows: DataFrame, existing: DataFrame | None,
 def _finish(rows: DataFrame, table: str) -> DataFrame:
     spec = TABLES[table]
     out = rows.withColumn("accepted", F.col("rule").isNull())
-    return out.select(*spec.column_names, "seq", "accepted", "rule", "error_code")
+    return out.select(*spec.column_names, *[f"_{c}" for c in spec.date_columns],
+                      "seq", "accepted", "rule", "error_code")
 
 
 def stored_rows(decided: DataFrame, table: str, rules: bool = True) -> DataFrame:
     """Accepted rows as stored: typed, dates parsed, ``seq`` kept."""
     spec = TABLES[table]
-    out = decided.where(F.col("accepted")).select(*spec.column_names, "seq")
-    if spec.date_columns:
-        out = out.withColumns({c: parse_text_date(c) for c in spec.date_columns})
+    out = decided.where(F.col("accepted")).select(
+        *[F.col(f"_{c}").alias(c) if c in spec.date_columns else c for c in spec.column_names], "seq")
     if table == "admission" and rules:
         # Insurance is 70% of the previous total, which an insert does not have.
         out = out.withColumn("insurance_payment", F.lit(None).cast("decimal(20,4)"))
     return out
 
 
+def refused_rows(decided: DataFrame, table: str) -> DataFrame:
+    """Refused rows as they came, with the rule and error code."""
+    return decided.where(~F.col("accepted")).select(*TABLES[table].column_names, "seq", "rule", "error_code")
+
+
 def decisions(decided: DataFrame, table: str) -> DataFrame:
     """The per-seq decision rows: seq, the key, accepted, rule, error_code."""
     keys = [parse_text_date("start_date").alias("start_date") if c == "start_date" else F.col(c)
@@ -327,7 +363,7 @@ class Loader:
             return read_batch(self.spark, self.base_dir, table)
         if set(TABLES[table].column_names) <= set(self.mixed.columns):
             return rows_of(self.mixed, table)
-        return self.spark.createDataFrame([], TABLES[table].schema)
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES[table].schema])
 
     def _earlier(self, table: str) -> DataFrame | None:
         folders = [f"{run.rstrip('/')}/{table}/stored" for run in self.earlier]
@@ -384,12 +420,11 @@ class Loader:
         decided = decide(self._batch(table), table, parents, existing=self._earlier(table),
                          rules=self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         stored_rows(decided, table, self.rules).write.mode("errorifexists").parquet(self.path(table, "stored"))
-        (decided.where(~F.col("accepted")).drop("accepted")
+        (refused_rows(decided, table)
          .write.mode("errorifexists").parquet(self.path(table, "quarantine")))
         decided.unpersist()
         if table in CHANGED_LATER:
-            self.spark.createDataFrame([], self.spark.read.parquet(self.path(table, "stored")).schema).write.parquet(
-                self.path(table, "changed"))
+            self.spark.read.parquet(self.path(table, "stored")).limit(0).write.parquet(self.path(table, "changed"))
         self._done.add(table)
 
     def run_all(self) -> None:

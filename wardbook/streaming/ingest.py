@@ -46,7 +46,7 @@ from wardbook.functions.dates import parse_text_date
 from wardbook.functions.money import MONEY
 from wardbook.operators.keys import drop_redeliveries, first_per_key, last_per_key
 from wardbook.plans.followups import followup_dates, prior_doctor_names
-from wardbook.plans.loads import PARENTS, decide, decisions, stored_rows
+from wardbook.plans.loads import PARENTS, decide, decisions, refused_rows, stored_rows
 from wardbook.plans.payments import ADMISSION_COLUMNS, apply_changes
 from wardbook.sources.tables import TABLES
 from wardbook.streaming.state import KeyState
@@ -215,8 +215,7 @@ class IngestSink:
             "decided", batch_id)
         batch.unpersist()
         stored = self.log.write(stored_rows(decided, self.table), "stored", batch_id)
-        self.log.write(decided.where(~F.col("accepted")).drop("accepted"),
-                       "quarantine", batch_id)
+        self.log.write(refused_rows(decided, self.table), "quarantine", batch_id)
         self.keys.add(stored.select(self.keys.schema.names[:-1]), batch_id)
         self.seqs.add(decided.select("seq"), batch_id)
         if self.table == "stay_in" and self.room_services is not None:
