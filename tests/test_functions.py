@@ -113,3 +113,9 @@ def test_parse_text_date_under_exception_parser_policy(spark):
         spark.conf.set(key, before)
     for text in ODD_TEXTS:
         assert got[text] == explicit_parse(text), text
+
+
+def test_days_are_digits_only(spark):
+    texts = ["1-JAN-18", "1 -JAN-18", "1T-JAN-18", " 1-JAN-18", "1T3-JAN-18", "0-JAN-18", "1-ſEP-18", "1-sep-18"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_text_date("t")).collect()
+    assert [r[0] is not None for r in rows] == [True, *[False] * 6, True]

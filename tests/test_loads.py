@@ -222,3 +222,27 @@ def test_copies_of_rows_without_a_key_are_refused_once(spark):
             (None, "Bob", "Lee", None, None, 2), (5, "Cy", "Lee", None, None, 3)]
     decided = decide(_batch(spark, "patient", rows), "patient").select("seq", "rule").collect()
     assert sorted(map(tuple, decided)) == [(1, "not_null"), (2, "not_null"), (3, None)]
+
+
+@pytest.mark.parametrize("longest", [0, 100])
+def test_only_keys_leave_their_place(spark, capsys, monkeypatch, longest):
+    """Rows are joined with few contested keys and unknown parents where they are."""
+    monkeypatch.setattr("wardbook.operators.keys.SHORT_LIST", longest)
+    batch = _batch(spark, "examine", [(1, 1, "a", 1), (1, 1, "b", 2), (1, 2, "c", 3), (1, 2, "c", 3),
+                                      (7, 1, "d", 4), (1, 8, "e", 5), (None, 1, "f", 6), (1, 3, "g", 7)])
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, "-1")
+    try:
+        decided = decide(batch, "examine", {"doctor": spark.range(1, 2).toDF("doctor_id"),
+                                            "admission": spark.range(1, 4).toDF("admission_num")})
+        decided.explain()
+        assert _decisions(decided) == {
+            1: (None, None), 2: ("primary_key", None), 3: (None, None), 4: ("foreign_key", None),
+            5: ("foreign_key", None), 6: ("not_null", None), 7: (None, None)}
+    finally:
+        for n, value in before.items():
+            spark.conf.set(n, value)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert joins and all(("BroadcastHashJoin" in line) == (longest > 0) for line in joins)

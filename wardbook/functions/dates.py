@@ -5,9 +5,9 @@ Insert batches give dates as ``DD-MON-YY`` or ``D-MON-YY`` text (``03-JAN-18``,
 means 19YY, from 00 to 49 it means 20YY. Empty, malformed (``2019-04-11``,
 ``12/03/2017``) or impossible (``31-FEB-18``) texts give NULL.
 
-Day and month are looked up in lists of the texts allowed, and the rest is left
-to a cast of ``yyyy-m-d``, which checks the calendar. That costs much less than a
-regular expression and a date pattern. It stays inside whole-stage codegen and
+The month is looked up in a list, and the rest is left to a cast of ``yyyy-m-d``,
+which checks digits and the calendar. That costs much less than a regular expression
+and a date pattern. It stays inside whole-stage codegen and
 never raises under ANSI mode.
 """
 
@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 # Two-digit years at or above this value belong to the 1900s.
 CENTURY_PIVOT = 50
 
-_MONTHS = "-JAN-FEB-MAR-APR-MAY-JUN-JUL-AUG-SEP-OCT-NOV-DEC-"
-_DAYS = "-".join(["", *map(str, range(1, 32)), *(f"0{d}" for d in range(1, 10)), ""])
+_MONTHS = "-JAN-,-FEB-,-MAR-,-APR-,-MAY-,-JUN-,-JUL-,-AUG-,-SEP-,-OCT-,-NOV-,-DEC-"
 
 
 def parse_text_date(text: Column | str) -> Column:
     """Parse a ``D-MON-YY`` / ``DD-MON-YY`` text column into a DateType column."""
     text = F.col(text) if isinstance(text, str) else text
     day, year = F.substring_index(text, "-", 1), F.substring(text, -2, 2)
-    month = F.instr(F.lit(_MONTHS), F.upper(F.substring(text, -7, 5)))  # 1, 5, 9, ...
-    fits = ((month > 0) & (F.instr(F.lit(_DAYS), F.concat(F.lit("-"), day, F.lit("-"))) > 0)
-            & (F.octet_length(text) == F.octet_length(day) + 7))
+    month = F.find_in_set(F.upper(F.substring(text, -7, 5)), F.lit(_MONTHS))  # 0: none
+    # The cast would end a day at a blank or a T, so its last character must be a digit.
+    fits = ((F.octet_length(text) <= 9) & (F.octet_length(text) == F.octet_length(day) + 7)
+            & F.substring(text, -8, 1).between("0", "9"))
     iso = F.concat(F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20"), year, F.lit("-"),
-                   F.ceil(month / 4).cast("string"), F.lit("-"), day)
+                   month.cast("string"), F.lit("-"), day)
     return F.when(fits, iso.try_cast("date"))
 
 

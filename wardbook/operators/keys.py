@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.config import new_output_dir
+
+# Longest list of single values that is sent to every executor: some 50 MB.
+SHORT_LIST = 2_000_000
+
 
 def drop_redeliveries(df: DataFrame) -> DataFrame:
     """Remove re-delivered copies: rows equal in every column, ``seq`` included.
@@ -55,3 +60,20 @@ def flag_first_seq(df: DataFrame, key: Sequence[str], flag: str,
     return (df.join(firsts, list(key), "left")
               .withColumn(flag, F.col(order) == F.col("_first_seq"))
               .drop("_first_seq"))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written and read back: computed once, and its true size is known."""
+    folder = new_output_dir(df.sparkSession, "keys")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def short_list(values: DataFrame) -> DataFrame:
+    """One column of values, written and read back, and broadcast if there are few.
+
+    So a join with them knows their number beforehand and leaves the rows of a large table
+    where they are. If there are many, both sides are shuffled as usual.
+    """
+    found = written(values)
+    return F.broadcast(found) if found.count() <= SHORT_LIST else found

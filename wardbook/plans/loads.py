@@ -23,6 +23,7 @@ storage, which also cuts the lineage between jobs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from wardbook.config import new_output_dir
 from wardbook.functions.dates import parse_text_date
 from wardbook.operators.hierarchy import accept_with_supervisors
-from wardbook.operators.keys import drop_redeliveries
+from wardbook.operators.keys import drop_redeliveries, short_list, written
 from wardbook.operators.rules import (
     Rule,
     any_null,
@@ -40,7 +41,7 @@ from wardbook.operators.rules import (
     outside,
     with_first_failure,
 )
-from wardbook.sources.tables import TABLES, read_batch
+from wardbook.sources.tables import TABLES, key_columns, read_batch
 
 # Equipment age rule: units of these types bought in or before this year are refused.
 OLD_EQUIPMENT_TYPES = (2930,)
@@ -168,11 +169,13 @@ def _judge(rows: DataFrame, table: str, unknown: list[tuple[str, DataFrame]],
     return with_first_failure(rows, [*checks, Rule("foreign_key", lost)])
 
 
-def _contested_keys(rows: DataFrame, key: list[str], stored: DataFrame | None) -> DataFrame:
-    """Keys that several rows have, or that are stored already; NULLs count as equal here."""
-    keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    found = keys.where("_rows > 1").select(*key)
-    return found if stored is None else found.union(stored.join(keys, key, "left_semi")).distinct()
+def _contested_keys(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Key hashes that several rows have, or that are stored already."""
+    found = rows.select("_key", F.lit(True).alias("_new"))
+    if stored is not None:
+        found = found.unionByName(stored.select("_key", F.lit(False).alias("_new")))
+    return found.groupBy("_key").agg(F.count("*").alias("_rows"), F.max("_new").alias("_new")).where(
+        "_new and _rows > 1").select("_key")
 
 
 def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None = None,
@@ -187,23 +190,30 @@ def decide(batch: DataFrame, table: str, parents: dict[str, DataFrame] | None =
 
     The result also keeps the parsed dates (see ``prepare``), which ``stored_rows`` uses.
 
-    A row that is alone with its key is no re-delivery and loses to no other, so only the
-    keys of such rows are compared. The others, mostly few, are told apart whole.
+    A row that is alone with its key is no re-delivery and loses to no other, so only hashes
+    of the keys are compared. The others, mostly few, are told apart whole; a row whose hash
+    meets that of another key is just one more of them.
     """
     if table == "employee":
         return _decide_employees(judge(batch, table, parents or {}, rules), existing, rules)
-    rows, unknown = prepare(batch, table), _unknown_parents(batch, table, parents or {})
+    rows, unknown = prepare(batch, table), [
+        (column, short_list(values)) for column, values in _unknown_parents(batch, table, parents or {})]
     if table == "room_service" and rules:  # all rows of a room compete for its slots
         return _decide_keys(_judge(rows.distinct(), table, unknown, rules), table, existing, rules)
 
-    key = _key_columns(table)
-    contested = _contested_keys(rows, key, None if existing is None else _stored_keys(existing, table))
-    contested = contested.toDF(*[f"_other_{i}" for i in range(len(key))])
-    same = [F.col(k).eqNullSafe(F.col(f"_other_{i}")) for i, k in enumerate(key)]
-    alone = _judge(rows.join(contested, same, "left_anti"), table, unknown, rules)
+    rows = rows.withColumn("_key", F.xxhash64(*_key_columns(table)))
+    if existing is not None:
+        existing = existing.withColumn("_key", F.xxhash64(*TABLES[table].key))
+    contested = short_list(_contested_keys(rows, existing))
+    alone = _judge(rows.join(contested, "_key", "left_anti"), table, unknown, rules)
     alone = _finish(alone.withColumns({"rule": F.col("_fail.rule"), "error_code": F.col("_fail.error_code")}), table)
-    others = _judge(rows.join(contested, same, "left_semi").distinct(), table, unknown, rules)
-    return alone.unionByName(_decide_keys(others, table, existing, rules))
+
+    others = blanks_to_null(batch).withColumn("_key", F.xxhash64(*key_columns(table)))
+    others = written(others.join(contested, "_key", "left_semi").drop("_key").distinct())
+    if existing is not None:
+        existing = existing.join(contested, "_key", "left_semi")
+    return alone.unionByName(_decide_keys(_judge(prepare(others, table), table, unknown, rules),
+                                          table, existing, rules))
 
 
 def _decide_keys(rows: DataFrame, table: str, existing: DataFrame | None, rules: bool) -> DataFrame:
@@ -377,15 +387,19 @@ class Loader:
         self.run(table)
         return self.spark.read.parquet(self.path(table, "stored"))
 
+    def _accepted(self, table: str) -> DataFrame:
+        """All rows accepted so far, as they were when accepted. Changes never touch keys."""
+        added, earlier = self.added(table), self._earlier(table)
+        return added if earlier is None else earlier.unionByName(added)
+
     def stored(self, table: str) -> DataFrame:
         """All rows stored so far, those of earlier runs included, in their latest version."""
-        added, earlier = self.added(table), self._earlier(table)
-        rows = added if earlier is None else earlier.unionByName(added)
+        rows = self._accepted(table)
         if table not in CHANGED_LATER or not (self.earlier or table in self._changed):
             return rows
         changes = None
         for number, run in enumerate([*self.earlier, self.out_dir]):
-            own = self.spark.read.schema(added.schema).parquet(
+            own = self.spark.read.schema(rows.schema).parquet(
                 f"{run.rstrip('/')}/{table}/changed").withColumn("_run", F.lit(number))
             changes = own if changes is None else changes.unionByName(own)
         return apply_changes(rows, changes, TABLES[table].key, "_run")
@@ -416,7 +430,7 @@ class Loader:
             return
         parents = {}
         for _, parent in PARENTS.get(table, ()):
-            parents[parent] = self.stored(parent)
+            parents[parent] = self._accepted(parent)
         decided = decide(self._batch(table), table, parents, existing=self._earlier(table),
                          rules=self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         stored_rows(decided, table, self.rules).write.mode("errorifexists").parquet(self.path(table, "stored"))
@@ -428,8 +442,13 @@ class Loader:
         self._done.add(table)
 
     def run_all(self) -> None:
-        for table in LOAD_ORDER:
-            self.run(table)
+        """Run every load job, those that don't wait for each other at the same time."""
+        waiting = [t for t in LOAD_ORDER if t not in self._done]
+        with ThreadPoolExecutor() as pool:
+            while waiting:
+                list(pool.map(self.run, [t for t in waiting if all(
+                    parent in self._done for _, parent in PARENTS.get(t, ()))]))
+                waiting = [t for t in waiting if t not in self._done]
 
 
 def load_table(spark: SparkSession, base_dir: str, table: str,
@@ -441,6 +460,7 @@ def load_table(spark: SparkSession, base_dir: str, table: str,
 def quarantine_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rejected rows per table, rule and error code over all load jobs."""
     loader = Loader(spark, base_dir, out_dir)
+    loader.run_all()
     frames = []
     for table in LOAD_ORDER:
         frames.append(loader.quarantine(table)
@@ -535,6 +555,7 @@ def load_summary(spark: SparkSession, base_dir: str, rules: bool = True,
     alone refuse.
     """
     loader = Loader(spark, base_dir, out_dir, rules=rules)
+    loader.run_all()
     frames = []
     for table in LOAD_ORDER:
         batch = read_batch(spark, base_dir, table)
