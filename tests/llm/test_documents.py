@@ -21,6 +21,7 @@ from wardbook.llm import (
     personal,
     tokenfiles,
 )
+from wardbook.llm.words import frees_memory
 
 
 def _shingles(text: str | None, n: int) -> set:
@@ -188,3 +189,29 @@ def test_empty_tables(no_docs):
     assert contamination.find_items(no_docs, items).count() == 0
     sized = no_docs.select("doc_id", F.array("kept").alias("sources"), F.col("size").cast("long"))
     assert mixing.take_words(sized, {}).count() == 0
+
+
+def test_mixing_needs_no_python_workers(spark):
+    sized = spark.range(50).selectExpr("id AS doc_id", "array(if(id % 2 = 0, 'a', 'b')) AS sources", "id + 1 AS size")
+    taken = mixing.take_words(sized, {"a": 300.0, "b": 900.0})
+    assert "ExistingRDD" not in taken._jdf.queryExecution().toString()
+    sums = dict(taken.groupBy(taken.sources[0]).sum("taken").collect())
+    assert sums == {"a": 300, "b": 900}
+
+
+def test_finished_tasks_give_memory_back():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * 4096
+
+    def task(batches):
+        for size in batches:
+            blocks = [bytearray(size) for _ in range(2000)]
+            last = bytearray(size)  # keeps the allocator from shrinking by itself
+            del blocks
+            yield last
+
+    run, before = frees_memory(task), resident()
+    held = list(run([50_000]))
+    assert len(held) == 1
+    assert resident() - before < 20e6

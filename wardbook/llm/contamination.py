@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import work
 from wardbook.llm.neighbours import shingle_sets
-from wardbook.llm.words import mix, slices, split_words, windows
+from wardbook.llm.words import frees_memory, mix, slices, split_words, windows
 
 BLOCK_BYTES = 4 << 20
 _FILTER = 1 << 22
@@ -84,6 +84,7 @@ class _SizeClass:
 
 
 def _searcher(folder: str, block: int, words: int, share: float):
+    @frees_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         table = pq.read_table(f"{root}/block={block}", filesystem=store, partitioning=None)

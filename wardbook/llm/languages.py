@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardbook.llm.words import SMALL_SLICE_BYTES, mix, slices, text_bytes
+from wardbook.llm.words import SMALL_SLICE_BYTES, free_memory, frees_memory, mix, slices, text_bytes
 
 LANES = 1024
 UNKNOWN = "und"
@@ -89,6 +89,7 @@ def _profile(texts: pa.Table) -> pa.Table:
     column = texts.column("text").combine_chunks()
     for start, stop in slices(column, SMALL_SLICE_BYTES):
         total += _unit(text_vectors(column.slice(start, stop - start))).sum(axis=0)
+    free_memory()
     return pa.table({"lang": texts.column("lang")[:1], "profile": [total.tolist()]},
                     schema=pa.schema([("lang", pa.string()), ("profile", pa.list_(pa.float64()))]))
 
@@ -124,6 +125,7 @@ def identifier(profiles: dict[str, list[float]]) -> Callable[[Column], Column]:
     matrix = _unit(np.array([profiles[n] for n in names]).reshape(-1, LANES)).T.astype(np.float32)
 
     @F.arrow_udf("struct<lang:string,score:double>")
+    @frees_memory
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             langs, scores = [], []

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,7 +131,10 @@ def take_words(sized: DataFrame, quotas: dict[str | None, float], repeats: int =
                  {s: round(q) for s, q in quotas.items()}, repeats)
     plan = [(r.pattern, flow.get(r.pattern, 0) // r.words if r.words else 0,
              flow.get(r.pattern, 0) % r.words if r.words else 0) for r in patterns]
-    plan = sized.sparkSession.createDataFrame(plan, "pattern string, whole long, rest long")
+    # Arrow tables become DataFrames without Python workers, which lists would need.
+    plan = sized.sparkSession.createDataFrame(pa.table(
+        list(zip(*plan, strict=True)) or [[], [], []], schema=pa.schema(
+            [("pattern", pa.string()), ("whole", pa.int64()), ("rest", pa.int64())])))
     before = Window.partitionBy("pattern").orderBy("draw").rowsBetween(
         Window.unboundedPreceding, -1)
     edge = (sums.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -139,7 +143,7 @@ def take_words(sized: DataFrame, quotas: dict[str | None, float], repeats: int =
                    & (F.col("rest") < F.col("before") + F.col("words")))
             .select("pattern", "whole", "rest", F.col("draw").alias("edge"), "before"))
     # One row for each pattern, like the plan above.
-    edge = sized.sparkSession.createDataFrame(edge.collect(), edge.schema)
+    edge = sized.sparkSession.createDataFrame(edge.toArrow())
     joined = draw(rows).join(F.broadcast(edge), "pattern", "left")
     within = Window.partitionBy("pattern").orderBy(
         F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -33,7 +33,7 @@ from pyspark.sql.types import LongType
 
 from wardbook.llm import work
 from wardbook.llm.components import components
-from wardbook.llm.words import SMALL_SLICE_BYTES, mix, slices, split_words, windows
+from wardbook.llm.words import SMALL_SLICE_BYTES, frees_memory, mix, slices, split_words, windows
 
 LISTS = 28
 FOLD = 4     # min-hashes that make the key of a list
@@ -92,6 +92,7 @@ def list_keys(shingles: np.ndarray, percent: int, small: int) -> np.ndarray:
 def _signer(words: int, percent: int):
     small = small_size(percent)
 
+    @frees_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column("text"), SMALL_SLICE_BYTES):
@@ -111,6 +112,7 @@ def _signer(words: int, percent: int):
 
 
 def _setter(words: int):
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in slices(batch.column("text"), SMALL_SLICE_BYTES):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm import work
-from wardbook.llm.words import hash_ranges, is_space, mix, slices, text_bytes
+from wardbook.llm.words import frees_memory, hash_ranges, is_space, mix, slices, text_bytes
 
 SHARD_BYTES = 24 << 20
 NULL_KEY = np.iinfo(np.int64).min
@@ -100,26 +100,29 @@ class Encoder:
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, np.uint64)  # of the known pieces, sorted
-        self.begins = self.lengths = np.zeros(0, np.int64)  # where their ids are
+        self.begins = self.lengths = np.zeros(0, np.int32)  # where their ids are
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, raw: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray,
                plain: np.ndarray) -> None:
         """Encode new pieces and add them to the known ones."""
-        flat, lengths = [self.ids], np.zeros(len(hashes), np.int64)
+        flat, lengths = [self.ids], np.zeros(len(hashes), np.int32)
         order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
-        spans = list(zip(starts[order].tolist(), ends[order].tolist(), strict=True))
-        n = int(plain.sum())
+        starts, ends, n = starts[order], ends[order], int(plain.sum())
+
+        def pieces(start: int, stop: int) -> list[bytes]:
+            return [raw[a:b] for a, b in zip(starts[start:stop].tolist(), ends[start:stop].tolist(), strict=True)]
+
         for at in range(0, n, 1000):
-            joined = b"".join(raw[a:b] + b"\n" for a, b in spans[at:min(at + 1000, n)]).decode()
+            joined = b"\n".join([*pieces(at, min(at + 1000, n)), b""]).decode()
             ids = np.array(self._ids([joined])[0], np.uint32)
             stops = np.flatnonzero(ids == self.line_end)
             lengths[at:at + len(stops)] = np.diff(stops, prepend=-1) - 1
             flat.append(ids[ids != self.line_end])
-        for i, ids in enumerate(self._ids([raw[a:b].decode() for a, b in spans[n:]])):
+        for i, ids in enumerate(self._ids([x.decode() for x in pieces(n, len(order))])):
             lengths[n + i] = len(ids)
             flat.append(np.array(ids, np.uint32))
-        begins = len(self.ids) + np.cumsum(lengths) - lengths
+        begins = (len(self.ids) + np.cumsum(lengths) - lengths).astype(np.int32)
         hashes = np.concatenate([self.hashes, hashes[order]])
         sorted_ = np.argsort(hashes, kind="stable")
         self.hashes = hashes[sorted_]
@@ -175,6 +178,7 @@ def _pieces(data: np.ndarray, bounds: np.ndarray):
 def _writer(folder: str, tokenizer_json: str, end_id: int | None):
     """Per range of keys: one shard and its row of the manifest."""
 
+    @frees_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(tokenizer_json)
         kind = np.dtype("<u4" if encode.wide else "<u2")
@@ -238,6 +242,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int | None =
 def _reader(folder: str, paths: list[str], bases: list[int]):
     """Per batch of keys: the documents' ids, found through the shards' indexes."""
 
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         shard, index, number = None, None, None

@@ -10,8 +10,10 @@ They depend only on the bytes, so every task computes the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,27 @@ SLICE_BYTES = 1 << 20
 SMALL_SLICE_BYTES = 1 << 17  # for work whose arrays are many times its text
 
 
+def free_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers wait for further tasks, and would keep the most that any of them took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, after which its freed memory goes back to the system."""
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        free_memory()
+
+    return run
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     x = values.astype(np.uint64, copy=True)
