@@ -71,3 +71,16 @@ def test_given_tables(spark, sf_tiny, ssn, tmp_path):
     most = min(count, key=lambda s: (-count[s], s))
     assert {r.ssn: (r.exposed_on, r.room_num) for r in got} == day_by_day(stays, most)
     assert got
+
+
+def test_rounds_follow_only_new_periods(spark, tmp_path):
+    day = dt.date(2020, 1, 1)
+    stays = [(1, 1, day, day + DAY)]
+    for n in range(1, 4):  # patient n + 1 meets patient n in room n, then moves on to the next room
+        stays += [(n + 1, n, day + 3 * (n - 1) * DAY, day + (3 * n - 2) * DAY),
+                  (n + 1, n + 1, day + 3 * n * DAY, day + (3 * n + 1) * DAY)]
+    rows = spark.createDataFrame(stays, "ssn long, room_num long, start_date date, end_date date")
+    assert contacts.spread(rows, 1, str(tmp_path)).count() == 3
+    followed = [[r.room_num for r in spark.read.parquet(f"{tmp_path}/reached/{n}").where("new").collect()]
+                for n in range(5)]
+    assert followed == [[1], [2], [3], [4], []]

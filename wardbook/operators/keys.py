@@ -76,4 +76,9 @@ def short_list(values: DataFrame) -> DataFrame:
     where they are. If there are many, both sides are shuffled as usual.
     """
     found = written(values)
-    return F.broadcast(found) if found.count() <= SHORT_LIST else found
+    return broadcast_if_short(found, found.count())
+
+
+def broadcast_if_short(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` of a few short columns, sent to every executor unless there are many."""
+    return F.broadcast(rows) if count <= SHORT_LIST else rows

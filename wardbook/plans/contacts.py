@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.config import new_output_dir
 from wardbook.functions import sqltext
+from wardbook.operators.keys import broadcast_if_short, written
 from wardbook.sources.tables import HospitalTables
 
 STILL_OPEN = "9999-12-31"  # stands for the end of a stay that has none
@@ -54,8 +55,8 @@ def spread(stays: DataFrame, ssn: int, out_dir: str) -> DataFrame:
 
     Once a carrier is in a room, someone there carries the infection on until the room is
     empty. So it is enough to know the first such day of each period in which a room was in
-    use. Each round follows the patients who changed rooms once more; it ends when no period
-    is reached earlier. Only these days, a few per room, are written between rounds.
+    use. Each round follows only the periods that the round before reached earlier, and ends
+    when there are none. These lists of periods are short and meet the stays where they are.
     """
     spark = stays.sparkSession
     filled = stays.withColumn("end_date", F.coalesce("end_date", F.lit(STILL_OPEN).cast("date")))
@@ -64,27 +65,32 @@ def spread(stays: DataFrame, ssn: int, out_dir: str) -> DataFrame:
     others = placed.where(F.col("ssn") != ssn)
     first = placed.where(F.col("ssn") == ssn).select("room_num", "since", F.col("start_date").alias("day"))
 
-    def written(days: DataFrame, number: int) -> DataFrame:
-        earliest = days.groupBy("room_num", "since").agg(F.min("day").alias("day"))
-        earliest.write.parquet(f"{out_dir}/reached/{number}")
-        return spark.read.schema(earliest.schema).parquet(f"{out_dir}/reached/{number}")
-
     def exposed(reached: DataFrame) -> DataFrame:
         met = F.greatest("start_date", "day")
         return (others.join(reached, ["room_num", "since"]).where(met <= F.col("end_date"))
                 .groupBy("ssn").agg(F.min(F.struct(met.alias("exposed_on"), "room_num")).alias("met")))
 
-    number, before, reached = 0, None, written(first, 0)
+    def earliest_days(days: DataFrame, number: int) -> DataFrame:
+        """The first day of each period so far, and whether this round found it."""
+        earliest = days.groupBy("room_num", "since").agg(
+            F.min("day").alias("day"), F.min("known").alias("known")).select(
+            "room_num", "since", "day", (F.col("known").isNull() | (F.col("day") < F.col("known"))).alias("new"))
+        earliest.write.parquet(f"{out_dir}/reached/{number}")
+        return spark.read.schema(earliest.schema).parquet(f"{out_dir}/reached/{number}")
+
+    number, unknown = 0, F.lit(None).cast("date").alias("known")
+    reached = earliest_days(first.select("*", unknown), number)
     while True:
-        # Days only ever get earlier and periods more, so these two tell whether any changed.
-        now = reached.agg(F.count("*"), F.sum(F.unix_date("day").cast("long"))).first()
-        if now == before:
-            return exposed(reached).select("ssn", "met.exposed_on", "met.room_num")
+        days, new = reached.drop("new"), reached.where("new").drop("new")
+        news = new.count()
+        if not news:
+            return exposed(broadcast_if_short(days, reached.count())).select("ssn", "met.exposed_on", "met.room_num")
         carries = F.greatest("start_date", F.date_add("met.exposed_on", 1))
-        carried = others.join(exposed(reached), "ssn").where(carries <= F.col("end_date")).select(
-            "room_num", "since", carries.alias("day"))
-        number, before = number + 1, now
-        reached = written(first.unionByName(carried), number)
+        met = written(exposed(broadcast_if_short(new, news)))
+        carried = others.join(broadcast_if_short(met, met.count()), "ssn").where(carries <= F.col("end_date")).select(
+            "room_num", "since", carries.alias("day"), unknown)
+        number += 1
+        reached = earliest_days(days.withColumn("known", F.col("day")).unionByName(carried), number)
 
 
 def trace_contacts(spark: SparkSession, base_dir: str, ssn: int | None = None,
