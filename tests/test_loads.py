@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import threading
 from decimal import Decimal
 
 import pytest
 
 from tests.serial import serial_employees, serial_room_services
-from wardbook.plans.loads import Loader, decide
+from wardbook.plans.loads import LOAD_ORDER, Loader, decide
 from wardbook.sources.tables import TABLES
 
 
@@ -246,3 +247,21 @@ def test_only_keys_leave_their_place(spark, capsys, monkeypatch, longest):
             spark.conf.set(n, value)
     joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
     assert joins and all(("BroadcastHashJoin" in line) == (longest > 0) for line in joins)
+
+
+def test_jobs_wait_only_for_their_own_parents():
+    admissions_done, ran = threading.Event(), []
+
+    class Order(Loader):
+        def run(self, table):
+            if table == "employee":  # slow: many rounds over the hierarchy
+                assert admissions_done.wait(20)
+            ran.append(table)
+            if table == "admission":
+                admissions_done.set()
+
+    Order(None, "", "out").run_all()
+    assert sorted(ran) == sorted(LOAD_ORDER) and ran.index("admission") < ran.index("employee")
+    ran.clear()
+    Order(None, "", "out").run_all("stay_in")
+    assert sorted(ran) == ["admission", "patient", "room", "stay_in"] and ran[-1] == "stay_in"

@@ -7,6 +7,8 @@ writes its tables to a new folder and returns what it decided.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -114,14 +116,19 @@ def retry_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = N
         rows = rows.where(retried).drop("rule", "error_code").withColumn("table_name", F.lit(table))
         again = rows if again is None else again.unionByName(rows, allowMissingColumns=True)
     third = Loader(spark, base_dir, f"{out_dir}/third", append_to=runs, mixed=again)
-    decided = None
-    for table, rows in refused.items():
+    third.run_all(*refused)
+
+    def settle(table: str) -> DataFrame:
+        """Write what is still refused of ``table``; return the new decisions."""
+        rows = refused[table]
         batches = rows.where(retried).select("seq", "batch").distinct()
         (third.quarantine(table).join(batches, "seq").unionByName(rows.where(~retried))
          .write.parquet(f"{out_dir}/quarantine/{table}"))
-        found = third.decisions(table).join(batches, "seq").select(
+        return third.decisions(table).join(batches, "seq").select(
             F.lit(table).alias("table_name"), "batch", "seq", "accepted", "rule", "error_code")
-        decided = found if decided is None else decided.unionByName(found)
+
+    with ThreadPoolExecutor() as pool:
+        decided = reduce(DataFrame.unionByName, pool.map(settle, refused))
     _schedule_visits(third)
     return decided
 

@@ -441,14 +441,27 @@ class Loader:
             self.spark.read.parquet(self.path(table, "stored")).limit(0).write.parquet(self.path(table, "changed"))
         self._done.add(table)
 
-    def run_all(self) -> None:
-        """Run every load job, those that don't wait for each other at the same time."""
-        waiting = [t for t in LOAD_ORDER if t not in self._done]
-        with ThreadPoolExecutor() as pool:
-            while waiting:
-                list(pool.map(self.run, [t for t in waiting if all(
-                    parent in self._done for _, parent in PARENTS.get(t, ()))]))
-                waiting = [t for t in waiting if t not in self._done]
+    def run_all(self, *tables: str) -> None:
+        """Run the load jobs of ``tables`` (of every table if none is named) and of their parents.
+
+        Each starts as soon as its own parents are stored, whatever else is still running.
+        """
+        wanted, jobs = set(tables or LOAD_ORDER), {}
+        for table in reversed(LOAD_ORDER):
+            if table in wanted:
+                wanted.update(parent for _, parent in PARENTS.get(table, ()))
+
+        def after_parents(table: str) -> None:
+            for _, parent in PARENTS.get(table, ()):
+                jobs[parent].result()
+            self.run(table)
+
+        with ThreadPoolExecutor(len(wanted)) as pool:
+            for table in LOAD_ORDER:
+                if table in wanted:
+                    jobs[table] = pool.submit(after_parents, table)
+        for job in jobs.values():
+            job.result()
 
 
 def load_table(spark: SparkSession, base_dir: str, table: str,
