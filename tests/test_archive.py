@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import as_multiset
 from wardbook.plans import archive
+from wardbook.plans.loads import Loader
 
 TABLES = ("patient", "admission", "stay_in", "examine")
 
@@ -37,3 +38,21 @@ def test_a_later_date_archives_no_fewer(spark, sf_tiny, tmp_path):
     early, late = ({r.ssn for r in archive.archive_patients(
         spark, sf_tiny, dt.date(year, 1, 1), f"{tmp_path}/{year}").collect()} for year in (2012, 2020))
     assert early < late
+
+
+def test_tables_stay_in_place(spark, sf_tiny, tmp_path, monkeypatch):
+    """A short list of archived keys goes to the rows, however low the limit for other joins is."""
+    monkeypatch.setattr(archive, "Loader", lambda *args: stored)
+    stored = Loader(spark, sf_tiny, f"{tmp_path}/load")
+    stored.run_all("stay_in", "examine")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        report = archive.archive_patients(spark, sf_tiny, out_dir=f"{tmp_path}/archive")
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("BroadcastHashJoin") == 2  # stays and examinations with their patients

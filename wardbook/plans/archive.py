@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.config import new_output_dir
+from wardbook.operators.keys import broadcast_if_short
 from wardbook.plans.loads import Loader
 
 
@@ -18,9 +19,11 @@ def archive_patients(spark: SparkSession, base_dir: str, before: dt.date = dt.da
     Their admissions, stays and examinations go with them. Patients without admissions
     stay. Each of the four tables is written once, to ``<out_dir>/<table>``, in the
     partitions ``archived=true`` and ``archived=false``, so no row can be in both or neither.
+    A short list of what is archived goes to the rows of the tables, which stay in place.
     """
     out_dir = out_dir or new_output_dir(spark, "archive")
     loader = Loader(spark, base_dir, f"{out_dir}/load")
+    loader.run_all("stay_in", "examine")
     past = (F.col("admission_date") < F.lit(before)) & (F.col("leave_date") < F.lit(before))
     gone = (loader.stored("admission").where("ssn is not null").groupBy("ssn")
             .agg(F.every(F.coalesce(past, F.lit(False))).alias("archived"),
@@ -28,6 +31,7 @@ def archive_patients(spark: SparkSession, base_dir: str, before: dt.date = dt.da
             .where("archived"))
     gone.write.parquet(f"{out_dir}/archived_patients")
     gone = spark.read.schema(gone.schema).parquet(f"{out_dir}/archived_patients")
+    gone = broadcast_if_short(gone, gone.count())
 
     def split(table: str, key: str, archived: DataFrame) -> DataFrame:
         """Write ``table`` in two partitions; return its archived rows."""
@@ -39,6 +43,7 @@ def archive_patients(spark: SparkSession, base_dir: str, before: dt.date = dt.da
 
     split("patient", "ssn", gone)
     admissions = split("admission", "ssn", gone).select("admission_num", "ssn")
+    admissions = broadcast_if_short(admissions, admissions.count())
     report = gone.select("ssn", "admissions", "last_leave_date")
     for table, name in (("stay_in", "stays"), ("examine", "examinations")):
         counts = split(table, "admission_num", admissions).groupBy("admission_num").count()
