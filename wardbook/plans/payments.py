@@ -117,6 +117,7 @@ def build_admission_snapshot(spark: SparkSession, base_dir: str,
     """
     out_dir = out_dir or new_output_dir(spark, "snapshot")
     loader = loader or Loader(spark, base_dir, f"{out_dir}/load")
+    loader.run_all("stay_in", "room_service")
     admissions = loader.stored("admission").select(*ADMISSION_COLUMNS)
     stays = loader.stored("stay_in").select("admission_num", "room_num", "start_date", "seq")
     services = loader.stored("room_service")
